@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) stating what each query returns, for testing.
+
+Each ``<query>.sql`` file here reads the landed tables registered as views under their table
+names and computes the query's result independently of the Spark code, e.g. the previous day
+as a self-join rather than a window and the Sunday week with ``strftime('%U')``.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name to SQL text, one per ``.sql`` file in this package."""
+    out = {}
+    for entry in resources.files(__package__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
