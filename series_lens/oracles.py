@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("series_lens.sources", "series_lens.operators", "series_lens.plans")
+_PACKAGES = ("series_lens.sources", "series_lens.operators", "series_lens.plans",
+             "series_lens.streaming")
 
 
 def oracle_queries() -> dict[str, str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from decimal import Decimal
 
@@ -23,7 +24,15 @@ def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return list(rel.columns), rel.fetchall()
 
 
+def _plain(v):
+    """Aware timestamps as naive UTC, so DuckDB's and Spark's forms compare equal."""
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _canon(v):
+    v = _plain(v)
     if v is None:
         return (0, "")
     if isinstance(v, float):
@@ -36,6 +45,9 @@ def _canon(v):
 
 
 def _same(a, b, rel: float) -> bool:
+    a, b = _plain(a), _plain(b)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, rel) for x, y in zip(a, b))
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, (float, Decimal)) or isinstance(b, (float, Decimal)):
@@ -67,3 +79,28 @@ def assert_same_rows(got_cols, got_rows, want_cols, want_rows, rel: float = 1e-9
 
 def spark_rows(df):
     return df.columns, [tuple(r) for r in df.collect()]
+
+
+def _frozen(v):
+    """JSON value as a hashable, comparable structure; numbers as floats."""
+    if isinstance(v, list):
+        return tuple(_frozen(x) for x in v)
+    if isinstance(v, dict):
+        return tuple((k, _frozen(x)) for k, x in v.items())
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        return float(v)
+    return v
+
+
+def parse_json_column(rows, pos: int):
+    """Rows with the JSON text at ``pos`` replaced by its parsed, flattened values."""
+    import json
+
+    out = []
+    for r in rows:
+        parsed = _frozen(json.loads(r[pos]))
+        flat = []
+        for element in parsed:
+            flat.extend(element)
+        out.append(tuple(r[:pos]) + (tuple(flat),) + tuple(r[pos + 1:]))
+    return out

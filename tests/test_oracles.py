@@ -10,12 +10,14 @@ import pytest
 
 from series_lens import jobs
 from series_lens.oracles import oracle_queries
-from tests.compare import assert_same_rows, duck_rows, spark_rows
+from tests.compare import assert_same_rows, duck_rows, parse_json_column, spark_rows
 
 ORACLES = oracle_queries()
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
 ORDERED = {"list_territories", "compare_report", "compare_report_index_once",
-           "compare_report_relative"}
+           "compare_report_relative", "country_compare_report"}
+# Results holding JSON text compare as parsed JSON.
+JSON_COLUMNS = {"report_json_series": "series"}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -24,4 +26,7 @@ def test_query_matches_reference_sql(spark, root, folder, name):
     tables = f"{root}/{folder}"
     got_cols, got = spark_rows(getattr(jobs, name)(spark, tables))
     want_cols, want = duck_rows(tables, ORACLES[name])
+    if name in JSON_COLUMNS:
+        pos = got_cols.index(JSON_COLUMNS[name])
+        got, want = parse_json_column(got, pos), parse_json_column(want, pos)
     assert_same_rows(got_cols, got, want_cols, want, ordered=name in ORDERED)
