@@ -7,7 +7,6 @@ worth of form submissions is answered as one job instead of one call each.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,46 +80,54 @@ def popular_territories(requests: DataFrame) -> DataFrame:
     return names.groupBy("name").agg(F.count("*").cast("long").alias("requests"))
 
 
-def _serve_segment(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Resolve hits inside one burst of identical requests, in submission order.
+_DECISION = "array<struct<request_id:bigint,hit:boolean,served_by:bigint>>"
 
-    The first request opens an entry; a later one is a hit while it falls less than the
-    lifetime after the entry's opening, otherwise it opens a new entry. Hits never extend it.
-    """
-    pdf = pdf.sort_values(["t", "request_id"], kind="mergesort")
-    hits, served = [], []
-    open_t, open_id = None, None
-    for t, rid in zip(pdf["t"].to_numpy(), pdf["request_id"].to_numpy()):
-        if open_t is not None and t - open_t < CACHE_SECONDS * 1_000_000:
-            hits.append(True)
-            served.append(open_id)
-        else:
-            open_t, open_id = t, rid
-            hits.append(False)
-            served.append(rid)
-    return pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "hit": hits,
-                         "served_by": served})
+
+def _resolve_in_order(items: F.Column, ttl_micros: int) -> F.Column:
+    """Walk ``(t, request_id)`` items in order: a request is a hit while it falls less than the
+    lifetime after the current entry's opening, otherwise it opens a new entry. Hits never
+    extend an entry. Runs as a JVM fold over the (sorted) items of one burst."""
+    init = F.struct(F.lit(None).cast("long").alias("ot"), F.lit(None).cast("long").alias("oid"),
+                    F.array().cast(_DECISION).alias("out"))
+
+    def step(acc, x):
+        hit = acc["ot"].isNotNull() & ((x["t"] - acc["ot"]) < F.lit(ttl_micros))
+        oid = F.when(hit, acc["oid"]).otherwise(x["request_id"])
+        decided = F.struct(x["request_id"].alias("request_id"), hit.alias("hit"),
+                           oid.alias("served_by"))
+        return F.struct(F.when(hit, acc["ot"]).otherwise(x["t"]).alias("ot"), oid.alias("oid"),
+                        F.concat(acc["out"], F.array(decided)).alias("out"))
+
+    return F.aggregate(items, init, step)["out"]
 
 
 def reuse_fresh_reports(requests: DataFrame, ttl_seconds: int = CACHE_SECONDS) -> DataFrame:
     """Which valid requests a result cache of ``ttl_seconds`` would have served.
 
-    Requests are grouped by request key and split into bursts at gaps of at least the
-    lifetime: a request arriving that long after the previous identical one is always a miss,
-    so bursts are independent and are resolved in parallel, each by a short sequential scan.
+    Requests are grouped by request key, ordered by submission time (ties by id), and split
+    into bursts at gaps of at least the lifetime: such a request is always a miss, so bursts
+    are independent. Inside a burst, every request less than the lifetime after the burst's
+    first request is a hit served by it -- plain window columns settle these. Only the rest of
+    a burst that outlasts the lifetime is walked in order, by a fold over that remainder.
     """
-    if ttl_seconds != CACHE_SECONDS:
-        raise ValueError("only the 300-second lifetime is supported")
-    keyed = request_keys(requests).join(
-        requests.select("request_id", "submitted_at"), "request_id")
-    t = F.unix_micros(F.col("submitted_at"))
-    w = Window.partitionBy("request_key").orderBy("t", "request_id")
-    starts = keyed.select("request_key", "request_id", t.alias("t")).withColumn(
-        "new_burst",
-        F.coalesce((F.col("t") - F.lag("t").over(w)) >= F.lit(ttl_seconds * 1_000_000),
-                   F.lit(True)).cast("int"))
-    bursts = starts.withColumn("burst", F.sum("new_burst").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (bursts.select("request_key", "burst", "request_id", "t")
+    ttl = ttl_seconds * 1_000_000
+    rows = valid_requests(requests).select(
+        key_column().alias("request_key"), "request_id",
+        F.unix_micros(F.col("submitted_at")).alias("t"))
+    by_key = Window.partitionBy("request_key").orderBy("t", "request_id")
+    gap = F.col("t") - F.lag("t").over(by_key)
+    rows = rows.withColumn("new_burst", F.coalesce(gap >= F.lit(ttl), F.lit(True)).cast("int"))
+    rows = rows.withColumn("burst", F.sum("new_burst").over(
+        by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    by_burst = Window.partitionBy("request_key", "burst").orderBy("t", "request_id")
+    opener = F.first(F.struct("t", "request_id")).over(by_burst)
+    rows = rows.withColumn("_first", opener)
+    first_entry = (F.col("t") - F.col("_first.t")) < F.lit(ttl)
+    settled = rows.where(first_entry).select(
+        "request_id", (F.col("request_id") != F.col("_first.request_id")).alias("hit"),
+        F.col("_first.request_id").alias("served_by"))
+    rest = (rows.where(~first_entry)
             .groupBy("request_key", "burst")
-            .applyInPandas(_serve_segment, "request_id long, hit boolean, served_by long"))
+            .agg(F.array_sort(F.collect_list(F.struct("t", "request_id"))).alias("items"))
+            .select(F.inline(_resolve_in_order(F.col("items"), ttl))))
+    return settled.unionByName(rest)
