@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from series_lens.functions.columns import round_outward
+from series_lens.operators.joins import skew_split_join
 from series_lens.plans.report import REPORT_COLUMNS, report_rows
 from series_lens.plans.requests import request_specs, valid_requests
 
@@ -18,11 +19,12 @@ BATCH_COLUMNS = ["request_id", *REPORT_COLUMNS]
 
 
 def compare_report_batch(panel: DataFrame, index: DataFrame, requests: DataFrame,
-                         index_once: bool = False) -> DataFrame:
+                         index_once: bool = False, **hot_options) -> DataFrame:
     """Report rows for every valid request, keyed by (request_id, year, period).
 
     Each request gets exactly the rows the single report gives for its own range, names,
-    measure (deaths when missing), relative flag and grain.
+    measure (deaths when missing), relative flag and grain. A spec shared by a large share of
+    requests is fanned out to them through a broadcast of its (few) report rows.
     """
     with_spec = request_specs(requests)
     specs = with_spec.select("spec_id", "start", "end", "metric", "grain").dropDuplicates(
@@ -30,9 +32,12 @@ def compare_report_batch(panel: DataFrame, index: DataFrame, requests: DataFrame
     spec_entities = (with_spec.select("spec_id", F.explode(F.array_distinct("entities"))
                                       .alias("country"))
                      .where(F.col("country").isNotNull()).distinct())
-    rows = report_rows(panel, index, specs, spec_entities, index_once=index_once)
+    rows = report_rows(panel, index, specs, spec_entities, index_once=index_once,
+                       **hot_options).withColumnRenamed("spec_id", "_spec")
     owners = with_spec.select("request_id", "spec_id")
-    return owners.join(rows, "spec_id").select(*BATCH_COLUMNS)
+    fanned = skew_split_join(owners, rows, "spec_id", lambda a, b: a["spec_id"] == b["_spec"],
+                             small_key="_spec", **hot_options)
+    return fanned.select(*BATCH_COLUMNS)
 
 
 def _bounds_window() -> Window:

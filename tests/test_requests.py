@@ -7,13 +7,15 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from series_lens import jobs
+from series_lens.operators.joins import hot_keys
 from series_lens.operators.basket import build_basket_index
 from series_lens.operators.panel import build_case_panel
 from series_lens.plans.batch import compare_report_batch, report_json_series
 from series_lens.plans.report import compare_report
-from series_lens.plans.requests import reuse_fresh_reports, validate_requests
+from series_lens.plans.requests import request_specs, reuse_fresh_reports, validate_requests
 from series_lens.sources.tables import typed_case_rows, typed_quote_rows
 from tests import fixtures
+from tests.compare import assert_same_rows, spark_rows
 
 D = dt.date
 T0 = dt.datetime(2021, 3, 1, 12, 0, 0)
@@ -78,3 +80,15 @@ def test_batch_answers_equal_single_reports(spark):
 def test_saved_report_names_include_coded_territories(spark, root):
     names = {r.country for r in jobs._report_names(spark, f"{root}/sf0.01").collect()}
     assert {"velkarad", "Unknown land 12", "Velkarad"} <= names
+
+
+def test_hot_names_split_gives_the_plain_answer(spark, root):
+    tables = f"{root}/sf0.01"
+    panel = jobs.build_case_panel(spark, tables)
+    index = jobs.build_basket_index(spark, tables)
+    reqs = jobs._requests(spark, tables)
+    plain = compare_report_batch(panel, index, reqs, min_rows=10**12)
+    split = compare_report_batch(panel, index, reqs, min_rows=1, fraction=0.02)
+    assert_same_rows(*spark_rows(split), *spark_rows(plain))
+    pairs = request_specs(reqs).select(F.explode("entities").alias("country"))
+    assert "Velkarad" in hot_keys(pairs, "country", min_rows=1)
