@@ -39,6 +39,17 @@ def parse_iso_date(c) -> Column:
     return F.when(c.rlike(_ISO_LOOSE), F.try_to_date(c, "yyyy-M-d"))
 
 
+def previous_date(c, days: int = 1) -> Column:
+    """The calendar date ``days`` before ``c``."""
+    return F.date_sub(as_column(c), days)
+
+
+def year_month(c) -> Column:
+    """``struct(year, month)`` of a date, month 1-based."""
+    d = as_column(c)
+    return F.struct(F.year(d).alias("year"), F.month(d).alias("month"))
+
+
 def sunday_week(c) -> Column:
     """Week of the year 0-53 where weeks start on Sunday.
 

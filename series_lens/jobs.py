@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from series_lens.operators import basket, merge, panel, quality, stats, totals
+from series_lens.operators import basket, filters, merge, panel, quality, stats, totals
 from series_lens.operators.joins import join_daily_index
 from series_lens.plans import batch, history, landing, overview, refresh, report, requests
 from series_lens.plans.snapshots import INDEX_TABLE, PANEL_TABLE, read_serving, write_snapshot
@@ -127,13 +127,12 @@ def typed_quote_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def continent_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed case rows of the panel's continent, exact match."""
-    return _typed_cases(spark, tables_dir).where(F.col("continent") == F.lit(PANEL_CONTINENT))
+    return filters.filter_region(_typed_cases(spark, tables_dir), PANEL_CONTINENT)
 
 
 def exclude_territory_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed case rows without the excluded names; rows without a name are kept."""
-    c = F.col("country")
-    return _typed_cases(spark, tables_dir).where(c.isNull() | ~c.isin(EXCLUDED_NAMES))
+    return filters.exclude_entities(_typed_cases(spark, tables_dir), EXCLUDED_NAMES)
 
 
 def previous_day_join(spark: SparkSession, tables_dir: str) -> DataFrame:

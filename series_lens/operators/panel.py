@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from series_lens.functions.columns import relative_change
+from series_lens.operators.filters import filter_region
 
 PANEL_COLUMNS = [
     "date", "cases", "deaths", "country", "continent", "cases_prev", "dead_prev",
@@ -68,7 +69,7 @@ def case_panel_from_daily(daily: DataFrame, continent: str = "Europe") -> DataFr
     Keep the continent (exact match), pair each day with the previous calendar day, compute the
     relative changes, and only then set unknown counts and changes to 0.
     """
-    region = daily.where(F.col("continent") == F.lit(continent))
+    region = filter_region(daily, continent)
     paired = with_previous_day(region)
     ratios = paired.select(
         "date", "cases", "deaths", "country", "continent", "cases_prev", "dead_prev",
@@ -95,7 +96,7 @@ def build_case_panel(typed: DataFrame, continent: str = "Europe") -> DataFrame:
 
     The continent filter is applied before deduplication so it reaches the Parquet scan.
     """
-    region = typed.where(F.col("continent") == F.lit(continent))
+    region = filter_region(typed, continent)
     return case_panel_from_daily(daily_case_rows(region), continent)
 
 

@@ -11,6 +11,21 @@ from series_lens.operators.joins import join_daily_index
 from series_lens.plans.report import MOVE_TYPE
 
 
+def running_total(report: DataFrame, column: str, by: list[str] | None = None,
+                  order: list[str] | None = None, name: str | None = None) -> DataFrame:
+    """Add the running total of ``column`` in ``order`` within each ``by`` group; NULL adds 0.
+
+    Meant for report-sized inputs (one row per period); with ``by`` empty the whole input is one
+    ordered series in one task.
+    """
+    w = Window.orderBy(*(order or ["year", "period"]))
+    if by:
+        w = Window.partitionBy(*by).orderBy(*(order or ["year", "period"]))
+    w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return report.withColumn(name or f"{column}_running",
+                             F.sum(F.coalesce(F.col(column), F.lit(0))).over(w))
+
+
 def list_territories(panel: DataFrame) -> DataFrame:
     """Distinct territory names of the panel, ascending by code point (Spark compares UTF-8
     bytes, which orders like code points)."""

@@ -44,15 +44,18 @@ def _convert(name: str, type_name: str):
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";",
-                   types: Mapping[str, str] | None = None) -> DataFrame:
+                   types: Mapping[str, str] | None = None,
+                   infer_types: bool = False) -> DataFrame:
     """Read a header CSV folder, binding columns by header name.
 
     With ``types`` the result has exactly those columns, in that order, converted by name; a
     column missing from the header is an error. Without ``types`` every header column is
-    returned as text. Empty fields read as NULL.
+    returned as text, or with inferred types when ``infer_types`` (an extra pass over the
+    data). Empty fields read as NULL.
     """
     raw = (spark.read.option("header", True).option("sep", sep).option("encoding", "UTF-8")
-           .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
+           .option("inferSchema", infer_types and types is None).option("mode", "PERMISSIVE")
+           .csv(path))
     if types is None:
         return raw
     missing = [n for n in types if n not in raw.columns]

@@ -75,3 +75,26 @@ def document_records(documents: DataFrame, with_position: bool = False) -> DataF
     if with_position:
         cols.append(F.col("record_pos").cast("long").alias("record_pos"))
     return exploded.select(*cols)
+
+
+# Record members of the case feed, as read from JSON envelope files.
+CASE_RECORD_MEMBERS = {**{m: "string" for m in TEXT_MEMBERS},
+                       **{m: "bigint" for m in COUNT_MEMBERS}}
+
+
+def read_json_records(spark, path: str, field: str = "records",
+                      members: dict[str, str] | None = None) -> DataFrame:
+    """One flat row per element of the ``field`` array of every JSON file under ``path``.
+
+    Each file is one UTF-8 JSON document (e.g. a fetched feed response) and is read whole, so
+    the work spreads by file. Members are read with declared types (text members keep numbers
+    as text, count members accept numbers and numeric strings); files that are not JSON or lack
+    the array contribute no rows. ``source`` names the file each row came from.
+    """
+    members = members or CASE_RECORD_MEMBERS
+    files = spark.read.option("wholetext", True).text(path).select(
+        F.input_file_name().alias("source"), F.try_parse_json("value").alias("doc"))
+    recs = files.select("source", F.explode(
+        F.try_variant_get(F.col("doc"), f"$.{field}", "array<variant>")).alias("rec"))
+    return recs.select("source", *[_member(F.col("rec"), m, t).alias(m)
+                                   for m, t in members.items()])

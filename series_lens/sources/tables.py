@@ -79,3 +79,32 @@ def full_quote_rows(share_quotes: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(name).cast("double").alias(name))
     return share_quotes.select(*cols)
+
+
+def union_tagged(frames: dict[str, DataFrame], tag: str = "Share") -> DataFrame:
+    """Stack per-origin tables by column name, tagging each row with its origin.
+
+    Duplicates are kept and missing columns become NULL. For many origins, prefer one scan of a
+    folder partitioned by the tag (see ``read_quotes``): one plan instead of a union per origin.
+    """
+    tagged = [df.withColumn(tag, F.lit(name)) for name, df in frames.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def read_quotes(spark: SparkSession, path: str, symbols, start, end,
+                fmt: str = "parquet") -> DataFrame:
+    """Landed quotes of the given symbols within ``start..end`` (inclusive), all columns typed.
+
+    ``path`` is a quote landing; when it is partitioned by ``Share`` (``Share=<symbol>/``) the
+    symbol filter prunes whole folders. ``symbols`` is a list, or a DataFrame with ``Share``.
+    """
+    raw = spark.read.format(fmt).load(path)
+    if isinstance(symbols, DataFrame):
+        raw = raw.join(symbols.select("Share").distinct(), "Share", "left_semi")
+    else:
+        raw = raw.where(F.col("Share").isin(list(symbols)))
+    rows = full_quote_rows(raw)
+    return rows.where(F.col("Date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))

@@ -92,3 +92,26 @@ def test_hot_names_split_gives_the_plain_answer(spark, root):
     assert_same_rows(*spark_rows(split), *spark_rows(plain))
     pairs = request_specs(reqs).select(F.explode("entities").alias("country"))
     assert "Velkarad" in hot_keys(pairs, "country", min_rows=1)
+
+
+def test_stored_reports_are_reused_only_while_fresh(spark):
+    from series_lens.plans.batch import serve_with_stored_reports, store_reports
+
+    panel = build_case_panel(typed_case_rows(fixtures.case_records(spark)))
+    index = build_basket_index(typed_quote_rows(fixtures.share_quotes(spark)))
+    reqs = _requests(spark, [
+        (1, T0, D(2020, 3, 5), D(2020, 3, 11), "cases", False, ["France", "Germany"]),
+        (2, T0, D(2020, 3, 1), D(2020, 3, 31), "deaths", False, ["Germany"]),
+    ])
+    answered = compare_report_batch(panel, index, reqs)
+    stored = store_reports(answered.where("request_id = 1"), reqs, T0).cache()
+    later = _requests(spark, [
+        (3, T0, D(2020, 3, 5), D(2020, 3, 11), "cases", False, ["Germany", "France"]),
+        (4, T0, D(2020, 3, 1), D(2020, 3, 31), "deaths", False, ["Germany"]),
+    ])
+    for age, reused in ((299, {3: True, 4: False}), (301, {3: False, 4: False})):
+        got = serve_with_stored_reports(panel, index, later, stored,
+                                        T0 + dt.timedelta(seconds=age))
+        assert {r.request_id: r.reused for r in got.collect()} == reused
+        fresh = compare_report_batch(panel, index, later)
+        assert_same_rows(*spark_rows(got.drop("reused")), *spark_rows(fresh))
