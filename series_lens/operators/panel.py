@@ -44,10 +44,12 @@ def one_row_per_key(rows: DataFrame, keys: list[str], rank: list[str],
 def daily_case_rows(typed: DataFrame) -> DataFrame:
     """One row per (date, country) of typed case rows with both keys present.
 
-    Of repeated reports the one with the most cases, then the most deaths, stays.
+    Of repeated reports the one with the most cases, then the most deaths, stays. Rows without
+    a key are grouped too and their groups dropped afterwards, so the parsed date is computed
+    once per row instead of once for a filter and again for the grouping.
     """
-    usable = typed.where(F.col("date").isNotNull() & F.col("country").isNotNull())
-    return one_row_per_key(usable, ["date", "country"], ["cases", "deaths"], ["continent"])
+    daily = one_row_per_key(typed, ["date", "country"], ["cases", "deaths"], ["continent"])
+    return daily.where(F.col("date").isNotNull() & F.col("country").isNotNull())
 
 
 def with_previous_day(daily: DataFrame, key: str = "country",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from series_lens.operators.merge import case_updates, merge_case_updates
 from series_lens.operators.panel import PANEL_COLUMNS, build_case_panel, case_panel_from_daily
-from series_lens.sources.documents import document_records, rejected_documents
+from series_lens.sources.documents import document_records, parsed_documents, rejected_documents
 from series_lens.sources.tables import typed_case_rows
 from series_lens.workspace import cut_lineage
 
@@ -38,9 +38,14 @@ def read_partitioned(spark, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
-def document_updates(documents: DataFrame) -> DataFrame:
+def document_updates(documents: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Usable update rows of all readable documents (with record positions)."""
-    return case_updates(document_records(documents, with_position=True))
+    return case_updates(document_records(documents, with_position=True, parsed=parsed))
+
+
+def parse_once(documents: DataFrame) -> DataFrame:
+    """Parsed documents, materialised so records and rejects share one parse."""
+    return cut_lineage(parsed_documents(documents.select("doc_id", "fetched_at", "body")))
 
 
 def merge_documents_into_history(case_records: DataFrame, documents: DataFrame,
@@ -50,9 +55,10 @@ def merge_documents_into_history(case_records: DataFrame, documents: DataFrame,
     Returns the merged rows as written. Rerunning with the same documents writes the same
     table. Unreadable documents are written to ``rejects_path``.
     """
-    rejected_documents(documents).write.mode("overwrite").parquet(rejects_path)
+    parsed = parse_once(documents)
+    rejected_documents(documents, parsed=parsed).write.mode("overwrite").parquet(rejects_path)
     merged = cut_lineage(merge_case_updates(typed_case_rows(case_records),
-                                            document_updates(documents)))
+                                            document_updates(documents, parsed=parsed)))
     write_partitioned(merged, history_path, replace_all=True)
     return merged
 

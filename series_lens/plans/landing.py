@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from series_lens.operators.joins import small_side
 from series_lens.sources.delimited import write_landing
-from series_lens.sources.documents import RECORD_COLUMNS, document_records, rejected_documents
+from series_lens.sources.documents import (
+    RECORD_COLUMNS,
+    document_records,
+    parsed_documents,
+    rejected_documents,
+)
 from series_lens.sources.tables import CASE_COLUMNS, QUOTE_COLUMNS, full_quote_rows
 from series_lens.workspace import cut_lineage
 
@@ -27,11 +32,12 @@ def ingest_case_documents(documents: DataFrame, landing_path: str,
                           rejects_path: str) -> DataFrame:
     """Land every record of every readable document; quarantine the unreadable ones.
 
-    The parsed records are checkpointed once, then written as the landing and returned, so
-    bodies are parsed a single time. Returns the landed records.
+    Bodies are parsed once (the parsed documents are checkpointed), and the records are
+    checkpointed before being written as the landing and returned. Returns the landed records.
     """
-    records = cut_lineage(document_records(documents).select(*RECORD_COLUMNS))
-    rejected_documents(documents).write.mode("overwrite").parquet(rejects_path)
+    parsed = cut_lineage(parsed_documents(documents.select("doc_id", "fetched_at", "body")))
+    records = cut_lineage(document_records(documents, parsed=parsed).select(*RECORD_COLUMNS))
+    rejected_documents(documents, parsed=parsed).write.mode("overwrite").parquet(rejects_path)
     write_landing(records, landing_path)
     return records
 

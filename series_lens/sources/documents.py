@@ -35,33 +35,40 @@ def _member(rec: Column, name: str, type_name: str) -> Column:
 
 
 def parsed_documents(documents: DataFrame, body: str = "body") -> DataFrame:
-    """Documents with ``doc``, the parsed body, and ``records``, the records array or NULL."""
+    """Documents with ``doc``, the parsed body, and ``records``, the records array or NULL.
+
+    The body text itself is dropped once parsed.
+    """
     doc = F.try_parse_json(F.col(body))
-    return (documents.withColumn("doc", doc)
+    return (documents.withColumn("doc", doc).drop(body)
             .withColumn("records", F.try_variant_get(F.col("doc"), "$.records", "array<variant>")))
 
 
-def rejected_documents(documents: DataFrame) -> DataFrame:
+def rejected_documents(documents: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """``doc_id, fetched_at, reason`` for bodies that cannot be landed.
 
     ``invalid_json`` when the body is not JSON text (for example cut short); otherwise
     ``no_records`` when the records member is missing, NULL or not an array. An empty records
-    array is a valid document with nothing to land.
+    array is a valid document with nothing to land. ``parsed`` reuses ``parsed_documents``.
     """
-    p = parsed_documents(documents.select("doc_id", "fetched_at", "body"))
+    p = parsed if parsed is not None else parsed_documents(
+        documents.select("doc_id", "fetched_at", "body"))
     reason = (F.when(F.col("doc").isNull(), F.lit(INVALID_JSON))
               .when(F.col("records").isNull(), F.lit(NO_RECORDS)))
     return (p.select("doc_id", "fetched_at", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
-def document_records(documents: DataFrame, with_position: bool = False) -> DataFrame:
+def document_records(documents: DataFrame, with_position: bool = False,
+                     parsed: DataFrame | None = None) -> DataFrame:
     """One typed row per record of every readable document, repeats kept.
 
     With ``with_position`` a ``record_pos`` column gives each record's place in its document,
-    so later records of the same document can win over earlier ones.
+    so later records of the same document can win over earlier ones. ``parsed`` reuses
+    ``parsed_documents`` so bodies are parsed once for records and rejects alike.
     """
-    p = parsed_documents(documents.select("doc_id", "fetched_at", "body"))
+    p = parsed if parsed is not None else parsed_documents(
+        documents.select("doc_id", "fetched_at", "body"))
     exploded = p.select("doc_id", "fetched_at",
                         F.posexplode("records").alias("record_pos", "rec"))
     cols = []

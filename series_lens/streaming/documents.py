@@ -19,7 +19,12 @@ from series_lens.operators.merge import (
     base_history,
     merge_into_history,
 )
-from series_lens.plans.history import PART_COLUMN, document_updates, write_partitioned
+from series_lens.plans.history import (
+    PART_COLUMN,
+    document_updates,
+    parse_once,
+    write_partitioned,
+)
 from series_lens.sources.documents import rejected_documents
 from series_lens.sources.tables import typed_case_rows
 from series_lens.workspace import cut_lineage, path_exists
@@ -48,9 +53,10 @@ def start_history(case_records: DataFrame, history_path: str) -> None:
 def merge_batch(spark: SparkSession, documents: DataFrame, history_path: str,
                 rejects_path: str, batch_id: int) -> None:
     """Quarantine and merge one batch of documents into the stored history."""
-    rejected_documents(documents).write.mode("overwrite").parquet(
+    parsed = parse_once(documents)
+    rejected_documents(documents, parsed=parsed).write.mode("overwrite").parquet(
         f"{rejects_path}/batch_id={batch_id}")
-    updates = cut_lineage(document_updates(documents))
+    updates = cut_lineage(document_updates(documents, parsed=parsed))
     months = sorted(r[0] for r in updates.select(
         F.date_format("date", "yyyy-MM")).distinct().collect())
     if not months:
