@@ -483,3 +483,16 @@ def stream_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         _table_stream(spark, tables_dir, T.REPORT_REQUESTS), p, i, f"{run}/reports",
         f"{run}/rejected", f"{run}/checkpoint")
     return request_stream.answered_reports(spark, f"{run}/reports")
+
+
+# Queries of the comparison domain beyond the served tables ---------------------------------
+
+def share_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which shares drive the basket: weekly contribution of each share to the index move."""
+    return basket.share_contributions(_typed_quotes(spark, tables_dir))
+
+
+def lagged_index_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lead-lag relation: correlation of each territory's cases with earlier index moves."""
+    return stats.lagged_index_correlation(_panel(spark, tables_dir),
+                                          _served_index(spark, tables_dir))

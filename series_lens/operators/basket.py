@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from series_lens.functions.columns import intraday_move
+from series_lens.functions.dates import sunday_week
+from series_lens.operators.joins import small_side
 
 INDEX_COLUMNS = ["date", "open", "close", "diff"]
 INDEX_TYPES = {"date": "date", "open": "decimal(28,4)", "close": "decimal(28,4)",
@@ -44,3 +46,27 @@ def to_serving_names(index: DataFrame) -> DataFrame:
     renames = {"Date": "date", "open_sum": "open", "close_sum": "close", "abs_diff": "diff"}
     present = {k: v for k, v in renames.items() if k in index.columns}
     return index.withColumnsRenamed(present) if present else index
+
+
+def share_contributions(typed_quotes: DataFrame) -> DataFrame:
+    """Per share, calendar year and Sunday week: how much the share moved the basket.
+
+    ``contribution`` is the share's sum of closes minus its sum of opens over the week's
+    distinct quotes (NULL prices skipped), so contributions of all shares add up to the basket's
+    weekly ``sum(close) - sum(open)``; ``weight`` is the contribution's fraction of that weekly
+    total (NULL when the total is 0). The weekly total comes from the per-share rows with one
+    more aggregation and a join on (year, week), a table of at most 54 rows per year.
+    """
+    q = distinct_quotes(typed_quotes)
+    per_share = q.groupBy("share", F.year("date").alias("year"),
+                          sunday_week("date").alias("week")).agg(
+        F.count("*").alias("quotes"),
+        (F.coalesce(F.sum("close"), F.lit(0)) - F.coalesce(F.sum("open"), F.lit(0)))
+        .alias("contribution"))
+    weekly = per_share.groupBy("year", "week").agg(F.sum("contribution").alias("_total"))
+    joined = per_share.join(small_side(weekly), ["year", "week"])
+    return joined.select(
+        "share", F.col("year").cast("int"), F.col("week").cast("int"),
+        F.col("quotes").cast("long"), F.col("contribution").cast("decimal(38,4)"),
+        F.try_divide(F.col("contribution").cast("double"), F.col("_total").cast("double"))
+        .alias("weight"))
