@@ -16,6 +16,7 @@ from series_lens.operators.merge import case_updates, merge_case_updates
 from series_lens.operators.panel import PANEL_COLUMNS, build_case_panel, case_panel_from_daily
 from series_lens.sources.documents import document_records, parsed_documents, rejected_documents
 from series_lens.sources.tables import typed_case_rows
+from series_lens.sources.versions import write_version
 from series_lens.workspace import cut_lineage
 
 PART_COLUMN = "month"
@@ -27,11 +28,17 @@ def with_month(df: DataFrame) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, replace_all: bool = False) -> None:
-    """Write month partitions; only the months present in ``df`` are replaced unless
-    ``replace_all``."""
-    mode = "static" if replace_all else "dynamic"
-    (with_month(df).write.mode("overwrite").option("partitionOverwriteMode", mode)
-     .partitionBy(PART_COLUMN).parquet(path))
+    """Write a month-partitioned table.
+
+    ``replace_all`` creates the table (the folder must not exist yet). Otherwise the table is
+    updated in place: only the months present in ``df`` are replaced (dynamic partition
+    overwrite, committed per job), every other month stays untouched.
+    """
+    out = with_month(df).write.partitionBy(PART_COLUMN)
+    if replace_all:
+        out.mode("errorifexists").parquet(path)
+    else:
+        out.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def read_partitioned(spark, path: str, columns: list[str]) -> DataFrame:
@@ -52,11 +59,14 @@ def merge_documents_into_history(case_records: DataFrame, documents: DataFrame,
                                  history_path: str, rejects_path: str) -> DataFrame:
     """Merge the documents into the landed rows and write the result as the case history.
 
-    Returns the merged rows as written. Rerunning with the same documents writes the same
-    table. Unreadable documents are written to ``rejects_path``.
+    ``history_path`` must be a new folder. Returns the merged rows as written; rerunning with
+    the same documents gives the same table. Unreadable documents are written, as a new
+    version, to ``rejects_path``.
     """
     parsed = parse_once(documents)
-    rejected_documents(documents, parsed=parsed).write.mode("overwrite").parquet(rejects_path)
+    rejects = rejected_documents(documents, parsed=parsed)
+    write_version(documents.sparkSession, rejects_path,
+                  lambda target: rejects.write.mode("errorifexists").parquet(target))
     merged = cut_lineage(merge_case_updates(typed_case_rows(case_records),
                                             document_updates(documents, parsed=parsed)))
     write_partitioned(merged, history_path, replace_all=True)

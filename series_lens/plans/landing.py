@@ -22,6 +22,7 @@ from series_lens.sources.documents import (
     rejected_documents,
 )
 from series_lens.sources.tables import CASE_COLUMNS, QUOTE_COLUMNS, full_quote_rows
+from series_lens.sources.versions import write_version
 from series_lens.workspace import cut_lineage
 
 NOTICE_TOPIC = "spark_notification"
@@ -37,7 +38,9 @@ def ingest_case_documents(documents: DataFrame, landing_path: str,
     """
     parsed = cut_lineage(parsed_documents(documents.select("doc_id", "fetched_at", "body")))
     records = cut_lineage(document_records(documents, parsed=parsed).select(*RECORD_COLUMNS))
-    rejected_documents(documents, parsed=parsed).write.mode("overwrite").parquet(rejects_path)
+    rejects = rejected_documents(documents, parsed=parsed)
+    write_version(documents.sparkSession, rejects_path,
+                  lambda target: rejects.write.mode("errorifexists").parquet(target))
     write_landing(records, landing_path)
     return records
 

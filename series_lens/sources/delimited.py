@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from series_lens.functions.dates import parse_iso_date
 from series_lens.sources.tables import CASE_COLUMNS, PRICE_TYPE, QUOTE_COLUMNS
+from series_lens.sources.versions import resolve, write_version
 
 # Declared types of the landed case feed, by header name.
 CASE_TYPES = {
@@ -48,6 +49,8 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";",
                    infer_types: bool = False) -> DataFrame:
     """Read a header CSV folder, binding columns by header name.
 
+    A versioned output (see ``sources.versions``) is read at its current version.
+
     With ``types`` the result has exactly those columns, in that order, converted by name; a
     column missing from the header is an error. Without ``types`` every header column is
     returned as text, or with inferred types when ``infer_types`` (an extra pass over the
@@ -55,7 +58,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";",
     """
     raw = (spark.read.option("header", True).option("sep", sep).option("encoding", "UTF-8")
            .option("inferSchema", infer_types and types is None).option("mode", "PERMISSIVE")
-           .csv(path))
+           .csv(resolve(spark, path)))
     if types is None:
         return raw
     missing = [n for n in types if n not in raw.columns]
@@ -74,20 +77,26 @@ def read_landed_quotes(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, ";", {n: QUOTE_TYPES[n] for n in QUOTE_COLUMNS})
 
 
-def write_landing(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
-    """Replace a feed landing with ``;``-separated UTF-8 CSV part files with headers."""
+def write_landing(df: DataFrame, path: str, columns: list[str] | None = None) -> str:
+    """Replace a feed landing with ``;``-separated UTF-8 CSV part files with headers.
+
+    The landing is versioned: the new files go to a new version folder that is published once
+    complete, so readers switch from the old landing to the whole new one at once and nothing
+    is deleted. Returns the version id.
+    """
     out = df.select(*columns) if columns else df
-    (out.write.mode("overwrite").option("header", True).option("sep", ";")
-     .option("encoding", "UTF-8").csv(path))
+    return write_version(df.sparkSession, path, lambda target: (
+        out.write.mode("errorifexists").option("header", True).option("sep", ";")
+        .option("encoding", "UTF-8").csv(target)))
 
 
 def write_result(df: DataFrame, path: str, single_file: bool = False,
-                 sort_by: list[str] | None = None, parts: int | None = None) -> None:
-    """Write a comma-separated result folder with headers, replacing its contents.
+                 sort_by: list[str] | None = None, parts: int | None = None) -> str:
+    """Write a comma-separated result folder with headers, replacing its current contents.
 
     ``single_file`` gathers the rows into one part file, sorted by ``sort_by``; use it only for
     tables with a bounded row count such as the daily index. ``parts`` spreads a large table
-    over at least that many part files.
+    over at least that many part files. Like landings, results are versioned; returns the id.
     """
     out = df
     if single_file:
@@ -96,7 +105,8 @@ def write_result(df: DataFrame, path: str, single_file: bool = False,
             out = out.sortWithinPartitions(*sort_by)
     elif parts:
         out = out.repartition(parts)
-    out.write.mode("overwrite").option("header", True).option("sep", ",").csv(path)
+    return write_version(df.sparkSession, path, lambda target: (
+        out.write.mode("errorifexists").option("header", True).option("sep", ",").csv(target)))
 
 
 def read_result(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:

@@ -13,6 +13,7 @@ from series_lens.plans import refresh
 from series_lens.plans.snapshots import current_snapshot, read_serving, write_snapshot
 from series_lens.sources.delimited import read_landed_cases, write_landing
 from series_lens.sources.tables import read_table, typed_case_rows, typed_quote_rows
+from series_lens.sources.versions import published_versions, resolve
 from tests import fixtures
 from tests.compare import assert_same_rows, spark_rows
 
@@ -25,17 +26,19 @@ def served(spark, root):
     return panel.cache(), index.cache()
 
 
-def _parts(path):
-    return [f for f in os.listdir(path) if f.startswith("part-")]
+def _parts(spark, path):
+    current = resolve(spark, path)
+    return [f for f in os.listdir(current) if f.startswith("part-")]
 
 
 def test_result_folders_round_trip(spark, served, scratch):
     panel, index = served
-    for _ in range(2):  # writing again replaces the folder contents
+    for _ in range(2):  # writing again replaces what readers see, deleting nothing
         refresh.write_result_folders(panel, index, f"{scratch}/corona", f"{scratch}/dax",
                                      panel_parts=3)
-    assert len(_parts(f"{scratch}/corona")) >= 3
-    assert len(_parts(f"{scratch}/dax")) == 1
+    assert len(published_versions(spark, f"{scratch}/corona")) == 2
+    assert len(_parts(spark, f"{scratch}/corona")) >= 3
+    assert len(_parts(spark, f"{scratch}/dax")) == 1
     back = refresh.read_panel_result(spark, f"{scratch}/corona")
     assert_same_rows(*spark_rows(back), *spark_rows(panel))
     dates = [r.date for r in refresh.read_index_result(spark, f"{scratch}/dax").collect()]
