@@ -102,24 +102,55 @@ def build_case_panel(typed: DataFrame, continent: str = "Europe") -> DataFrame:
     return case_panel_from_daily(daily_case_rows(region), continent)
 
 
+# Repeated rows are re-expanded in place up to this many output rows per distinct pair; larger
+# multiplicities are cut into chunks of this size and spread over tasks first.
+EXPAND_CHUNK_ROWS = 100_000
+
+
+def expand_counts(df: DataFrame, count: str, chunk_rows: int = EXPAND_CHUNK_ROWS) -> DataFrame:
+    """Repeat each row ``count`` times (then drop ``count``).
+
+    Rows with a small count are repeated where they are. A row whose count exceeds
+    ``chunk_rows`` is first split into chunks of at most ``chunk_rows`` repetitions, and the
+    chunks are spread over tasks before being expanded, so no single task writes a huge group.
+    """
+    cols = [c for c in df.columns if c != count]
+    small = df.where(F.col(count) <= chunk_rows).select(
+        *cols, F.explode(F.array_repeat(F.lit(0), F.col(count).cast("int"))).alias("_r"))
+    big = df.where(F.col(count) > chunk_rows)
+    chunks = big.select(*cols, F.col(count), F.explode(F.sequence(
+        F.lit(0).cast("long"), ((F.col(count) - 1) / chunk_rows).cast("long"))).alias("_chunk"))
+    size = F.least(F.lit(chunk_rows).cast("long"),
+                   F.col(count) - F.col("_chunk") * chunk_rows).cast("int")
+    spread = chunks.repartition(*cols[:2], "_chunk").select(
+        *cols, F.explode(F.array_repeat(F.lit(0), size)).alias("_r"))
+    return small.unionByName(spread).drop("_r")
+
+
 def previous_day_join(typed: DataFrame, continent: str = "Europe") -> DataFrame:
     """Pair every row of a continent with every row of the same territory one day earlier.
 
     Repeated rows are kept on both sides, so a (date, country) held twice yields two rows for
     each row of the next day; a row without a partner appears once with NULL previous values.
-    Nothing is filled with 0. This is an equi-join on (country, date), so each shuffle key holds
-    only one territory-day.
+    Nothing is filled with 0.
+
+    Copies never cross a shuffle: identical rows are first counted (a partial aggregation that
+    collapses them where they are read), distinct rows are joined on (country, date), and each
+    result is then repeated ``copies x partner copies`` times (see ``expand_counts``).
     """
     rows = typed.where((F.col("continent") == F.lit(continent))
                        & F.col("date").isNotNull() & F.col("country").isNotNull())
-    cur = rows.select("date", "country", "cases", "deaths",
-                      F.date_sub("date", 1).alias("_prev_date"))
-    prev = rows.select(F.col("date").alias("_p_date"), F.col("country").alias("_p_country"),
-                       F.col("cases").alias("cases_prev"), F.col("deaths").alias("dead_prev"))
+    counted = rows.groupBy("date", "country", "cases", "deaths").agg(F.count("*").alias("_n"))
+    cur = counted.select("date", "country", "cases", "deaths", "_n",
+                         F.date_sub("date", 1).alias("_prev_date"))
+    prev = counted.select(F.col("date").alias("_p_date"), F.col("country").alias("_p_country"),
+                          F.col("cases").alias("cases_prev"), F.col("deaths").alias("dead_prev"),
+                          F.col("_n").alias("_m"))
     joined = cur.join(prev, (cur["country"] == prev["_p_country"])
                       & (cur["_prev_date"] == prev["_p_date"]), "left")
-    return joined.select(
+    pairs = joined.select(
         "date", "country", "cases", "deaths", "cases_prev", "dead_prev",
         relative_change("cases", "cases_prev").alias("cases_rel_diff"),
         relative_change("deaths", "dead_prev").alias("deaths_rel_diff"),
-    )
+        (F.col("_n") * F.coalesce(F.col("_m"), F.lit(1))).alias("_copies"))
+    return expand_counts(pairs, "_copies")

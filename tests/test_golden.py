@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from series_lens.operators.basket import build_basket_index
-from series_lens.operators.panel import build_case_panel, previous_day_join
+from series_lens.operators.panel import build_case_panel, expand_counts, previous_day_join
 from series_lens.plans.batch import scaled_report_batch, series_bounds
 from series_lens.plans.report import compare_report
 from series_lens.sources.tables import typed_case_rows, typed_quote_rows
@@ -150,3 +150,18 @@ def test_broken_dates_read_as_null_without_error(spark):
             ("00/00/0000", 1, 0, "Germany", "Europe"), ("n/a", 1, 0, "Germany", "Europe")]
     dates = [r.date for r in typed_case_rows(fixtures.case_records(spark, rows)).collect()]
     assert dates == [None, None, D(2020, 3, 5), None, None, None]
+
+
+def test_expand_counts_spreads_large_groups(spark):
+    df = spark.createDataFrame([("a", "x", 3), ("b", "y", 25), ("c", "z", 1)],
+                               "k string, v string, n long")
+    got = expand_counts(df, "n", chunk_rows=10).groupBy("k").count()
+    assert {r.k: r["count"] for r in got.collect()} == {"a": 3, "b": 25, "c": 1}
+
+
+def test_previous_day_join_with_many_copies(spark):
+    rows = [("05/03/2020", 1, 0, "Germany", "Europe")] * 30 + \
+        [("06/03/2020", 2, 0, "Germany", "Europe")] * 4
+    joined = previous_day_join(typed_case_rows(fixtures.case_records(spark, rows)))
+    got = {r.date: r["count"] for r in joined.groupBy("date").count().collect()}
+    assert got == {D(2020, 3, 5): 30, D(2020, 3, 6): 120}
