@@ -32,7 +32,8 @@ def compare_report_batch(panel: DataFrame, index: DataFrame, requests: DataFrame
     spec_entities = (with_spec.select("spec_id", F.explode(F.array_distinct("entities"))
                                       .alias("country"))
                      .where(F.col("country").isNotNull()).distinct())
-    rows = report_rows(panel, index, specs, spec_entities, index_once=index_once,
+    pairs = spec_entities.join(specs, "spec_id")
+    rows = report_rows(panel, index, pairs, index_once=index_once,
                        **hot_options).withColumnRenamed("spec_id", "_spec")
     owners = with_spec.select("request_id", "spec_id")
     fanned = skew_split_join(owners, rows, "spec_id", lambda a, b: a["spec_id"] == b["_spec"],

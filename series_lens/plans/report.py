@@ -44,15 +44,14 @@ def metric_value(metric) -> F.Column:
     return expr.cast("double")
 
 
-def report_rows(panel: DataFrame, index: DataFrame, specs: DataFrame, spec_entities: DataFrame,
+def report_rows(panel: DataFrame, index: DataFrame, pairs: DataFrame,
                 index_once: bool = False, index_span_days: int | None = None,
                 hot_names: list | None = None, **hot_options) -> DataFrame:
     """Report rows for many specs.
 
-    ``specs``: ``spec_id, start, end, metric, grain``, one row per spec.
-    ``spec_entities``: ``spec_id, country``, one row per spec and distinct name.
-    Returns ``spec_id`` and the report columns; specs whose names or range join no panel row
-    give no rows.
+    ``pairs``: ``spec_id, country, start, end, metric, grain``, one row per spec and distinct
+    name. Returns ``spec_id`` and the report columns; specs whose names or range join no panel
+    row give no rows.
 
     With ``index_once`` the index move of a period sums each date once, however many
     territories joined it; otherwise it sums over joined rows (once per territory).
@@ -60,7 +59,6 @@ def report_rows(panel: DataFrame, index: DataFrame, specs: DataFrame, spec_entit
     Names asked for by a large share of specs are found first (``hot_names=None``; pass ``[]``
     to skip) and joined against a broadcast slice of the panel, see ``skew_split_join``.
     """
-    pairs = spec_entities.join(specs, "spec_id")
     p = panel.select("date", F.col("country").alias("_name"), *METRICS)
 
     def cond(a: DataFrame, b: DataFrame):
@@ -116,14 +114,13 @@ def compare_report(panel: DataFrame, index: DataFrame, start, end,
     if measure not in ("cases", "deaths"):
         raise ValueError(f"measure must be 'cases' or 'deaths', not {measure!r}")
     g = F.lit(grain) if grain else choose_grain(F.lit(start), F.lit(end))
-    specs = spark.range(1).select(
-        F.lit(0).cast("long").alias("spec_id"), F.lit(start).alias("start"),
+    names = entity_frame(spark, entities).where(F.col("country").isNotNull()).distinct()
+    pairs = names.select(
+        F.lit(0).cast("long").alias("spec_id"), "country", F.lit(start).alias("start"),
         F.lit(end).alias("end"),
         metric_name(F.lit(measure), F.lit(relative)).alias("metric"), g.alias("grain"))
-    names = entity_frame(spark, entities).where(F.col("country").isNotNull()).distinct()
-    spec_entities = names.select(F.lit(0).cast("long").alias("spec_id"), "country")
     in_range = F.col("date").between(F.lit(start), F.lit(end))
     span = max((end - start).days + 1, 0)
-    rows = report_rows(panel.where(in_range), index.where(in_range), specs, spec_entities,
+    rows = report_rows(panel.where(in_range), index.where(in_range), pairs,
                        index_once=index_once, index_span_days=span, hot_names=[])
     return rows.select(*REPORT_COLUMNS).orderBy("year", "period")
