@@ -6,6 +6,8 @@ self-join, Sunday weeks with ``strftime('%U')``, deduplication with ``row_number
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from series_lens import jobs
@@ -13,7 +15,7 @@ from series_lens.oracles import oracle_queries
 from tests.compare import assert_same_rows, duck_rows, parse_json_column, spark_rows
 
 ORACLES = oracle_queries()
-FOLDERS = ["sf0.001", "sf0.01", "odd"]
+FOLDERS = os.environ.get("ORACLE_FOLDERS", "sf0.001,sf0.01,odd").split(",")
 ORDERED = {"list_territories", "compare_report", "compare_report_index_once",
            "compare_report_relative", "country_compare_report"}
 # Results holding JSON text compare as parsed JSON.
