@@ -4,7 +4,7 @@ Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds the lan
 ``<name>.parquet`` (``case_records``, ``feed_documents``, ``share_list``, ``share_quotes``,
 ``report_requests``, ``notices``), and returns a DataFrame. Jobs that publish or land data write
 below a fresh folder inside the session's shared checkpoint folder (``spark.checkpoint.dir``)
-and return what they wrote, read back where the contract is the written result.
+and return what they wrote, read back from where they wrote it when that is the result.
 
 Saved report definitions (date ranges, names, measures) are module constants, so a scheduled
 run always asks the same question of new data.
@@ -35,7 +35,7 @@ PANEL_CONTINENT = "Europe"
 EXCLUDED_NAMES = ["Reports_from_transit_vessels", "Velkarad"]
 # Date range of the quote landing.
 QUOTE_START, QUOTE_END = "2020-01-01", "2021-12-31"
-# Last day of the landed case feed, the reference day for staleness.
+# Last day of the landed case feed; staleness is counted from this day.
 FEED_AS_OF = "2021-11-30"
 # The flagship saved report: weekly cases of the hot country's territories.
 REPORT_START, REPORT_END = "2020-09-01", "2021-02-28"
