@@ -45,6 +45,8 @@ REPORT_NAMES = ["velkarad", "Unknown land 12"]
 ONCE_START, ONCE_END = "2021-01-04", "2021-01-22"
 # Month-grain report of relative daily change of deaths.
 RELATIVE_START, RELATIVE_END = "2020-03-01", "2020-12-31"
+# Continent-level saved report: continents as listed (exact match).
+CONTINENTS = ["Europe", "Asia"]
 # Country-level saved report: parent-country codes as listed (exact match).
 COUNTRY_CODES = ["VLK", "vlk"]
 # Parameters of the saved SQL query run against the serving tables.
@@ -391,58 +393,72 @@ def period_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Profiles and totals -----------------------------------------------------------------------
 
 def weekly_territory_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly case and death totals for every territory on all continents."""
     return totals.weekly_territory_totals(_daily(spark, tables_dir))
 
 
 def country_rollup_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Territories rolled up to their parent country per day, with the previous day."""
     return totals.country_rollup_panel(_table(spark, tables_dir, T.CASE_RECORDS))
 
 
 def continent_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily case and death totals per continent across all territories."""
     return totals.continent_daily_totals(_daily(spark, tables_dir))
 
 
 def cumulative_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running case and death totals for every territory and day."""
     return totals.cumulative_cases(_daily(spark, tables_dir))
 
 
 def latest_territory_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each territory's latest report, totals to date and days since it."""
     return totals.latest_territory_status(_daily(spark, tables_dir), FEED_AS_OF)
 
 
 def territory_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each territory's reporting span and the calendar days missing inside it."""
     return quality.territory_gaps(_daily(spark, tables_dir))
 
 
 def duplicate_case_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Territory-days reported more than once, exact repeats told from conflicts."""
     return quality.duplicate_case_keys(_table(spark, tables_dir, T.CASE_RECORDS))
 
 
 def quarantine_case_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed case rows the refresh cannot use, with the reason."""
     return quality.quarantine_case_records(_table(spark, tables_dir, T.CASE_RECORDS))
 
 
 def quote_quality_by_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quote feed profile per symbol: coverage, missing prices, repeats, weekends."""
     return quality.quote_quality_by_share(_table(spark, tables_dir, T.SHARE_QUOTES))
 
 
 def index_coverage_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how many shares contributed an open, a close and both."""
     return quality.index_coverage_by_date(_typed_quotes(spark, tables_dir))
 
 
 def territory_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One attribute row per territory code: name, country code, continent, population."""
     return quality.territory_directory(_table(spark, tables_dir, T.CASE_RECORDS))
 
 
 def territory_index_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per served territory, correlation of daily cases with the index move."""
     return stats.territory_index_correlation(align_on_date(spark, tables_dir))
 
 
 def approx_reporting_territories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated reporting territories per continent and week (sketch-based)."""
     return stats.approx_reporting_territories(_typed_cases(spark, tables_dir))
 
 
 def approx_change_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated weekly median and 90th percentile of day-over-day case change."""
     return stats.approx_change_quantiles(_panel(spark, tables_dir))
 
 
@@ -496,3 +512,14 @@ def lagged_index_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lead-lag relation: correlation of each territory's cases with earlier index moves."""
     return stats.lagged_index_correlation(_panel(spark, tables_dir),
                                           _served_index(spark, tables_dir))
+
+
+def continent_compare_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved weekly report at continent level: daily continent case totals (all reporting
+    territories) beside the index move and its running total."""
+    daily = totals.continent_daily_totals(_daily(spark, tables_dir))
+    as_panel = daily.select("date", F.col("continent").alias("country"), "cases", "deaths",
+                            F.lit(None).cast("double").alias("cases_rel_diff"),
+                            F.lit(None).cast("double").alias("deaths_rel_diff"))
+    return report.compare_report(as_panel, _index(spark, tables_dir), REPORT_START, REPORT_END,
+                                 CONTINENTS, measure="cases", relative=False)

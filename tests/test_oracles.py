@@ -17,7 +17,7 @@ from tests.compare import assert_same_rows, duck_rows, parse_json_column, spark_
 ORACLES = oracle_queries()
 FOLDERS = os.environ.get("ORACLE_FOLDERS", "sf0.001,sf0.01,odd").split(",")
 ORDERED = {"list_territories", "compare_report", "compare_report_index_once",
-           "compare_report_relative", "country_compare_report"}
+           "compare_report_relative", "country_compare_report", "continent_compare_report"}
 # Results holding JSON text compare as parsed JSON.
 JSON_COLUMNS = {"report_json_series": "series"}
 
