@@ -138,8 +138,10 @@ def test_previous_day_join_multiplies_repeated_rows(spark):
 
 
 def test_repeated_day_keeps_most_cases_then_most_deaths(spark):
-    rows = [("05/03/2020", 10, 1, "Germany", "Europe"), ("05/03/2020", 12, 0, "Germany", "Europe"),
-            ("05/03/2020", 12, 3, "Germany", "Europe"), ("05/03/2020", None, 9, "Germany", "Europe")]
+    rows = [("05/03/2020", 10, 1, "Germany", "Europe"),
+            ("05/03/2020", 12, 0, "Germany", "Europe"),
+            ("05/03/2020", 12, 3, "Germany", "Europe"),
+            ("05/03/2020", None, 9, "Germany", "Europe")]
     panel = build_case_panel(typed_case_rows(fixtures.case_records(spark, rows)))
     assert [(r.cases, r.deaths) for r in panel.collect()] == [(12, 3)]
 
