@@ -14,6 +14,7 @@ from series_lens.functions.columns import round_outward
 from series_lens.operators.joins import skew_split_join
 from series_lens.plans.report import REPORT_COLUMNS, report_rows
 from series_lens.plans.requests import request_specs, valid_requests
+from series_lens.workspace import cut_lineage
 
 BATCH_COLUMNS = ["request_id", *REPORT_COLUMNS]
 
@@ -26,7 +27,8 @@ def compare_report_batch(panel: DataFrame, index: DataFrame, requests: DataFrame
     measure (deaths when missing), relative flag and grain. A spec shared by a large share of
     requests is fanned out to them through a broadcast of its (few) report rows.
     """
-    with_spec = request_specs(requests)
+    # Keys and name lists are computed once; specs, names, owners and hot-key counts reuse them.
+    with_spec = cut_lineage(request_specs(requests))
     specs = with_spec.select("spec_id", "start", "end", "metric", "grain").dropDuplicates(
         ["spec_id"])
     spec_entities = (with_spec.select("spec_id", F.explode(F.array_distinct("entities"))
