@@ -104,29 +104,40 @@ def _resolve_in_order(items: F.Column, ttl_micros: int) -> F.Column:
 def reuse_fresh_reports(requests: DataFrame, ttl_seconds: int = CACHE_SECONDS) -> DataFrame:
     """Which valid requests a result cache of ``ttl_seconds`` would have served.
 
-    Requests are grouped by request key, ordered by submission time (ties by id), and split
-    into bursts at gaps of at least the lifetime: such a request is always a miss, so bursts
-    are independent. Inside a burst, every request less than the lifetime after the burst's
-    first request is a hit served by it -- plain window columns settle these. Only the rest of
-    a burst that outlasts the lifetime is walked in order, by a fold over that remainder.
+    Requests are grouped by request key and taken in submission order (ties by id). A request
+    arriving at least the lifetime after the previous identical one starts a *burst* and is
+    always a miss, so bursts are independent.
+
+    Time is cut into buckets as long as the lifetime. Consecutive requests less than the
+    lifetime apart lie in the same or adjacent buckets, so a burst can only start at the first
+    request of a bucket, and whether it does follows from the previous non-empty bucket's last
+    request. Bursts are therefore found from one summary row per (key, bucket) -- a window
+    whose size per key is bounded by the time span divided by the lifetime, however many
+    requests share a key. Every request less than the lifetime after its burst's first request
+    is a hit served by it (an equi-join on (key, bucket)). Only the rest of a burst that
+    outlasts the lifetime is walked in order, by a fold over that remainder.
     """
     ttl = ttl_seconds * 1_000_000
     rows = valid_requests(requests).select(
         key_column().alias("request_key"), "request_id",
         F.unix_micros(F.col("submitted_at")).alias("t"))
-    by_key = Window.partitionBy("request_key").orderBy("t", "request_id")
-    gap = F.col("t") - F.lag("t").over(by_key)
-    rows = rows.withColumn("new_burst", F.coalesce(gap >= F.lit(ttl), F.lit(True)).cast("int"))
-    rows = rows.withColumn("burst", F.sum("new_burst").over(
-        by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    by_burst = Window.partitionBy("request_key", "burst").orderBy("t", "request_id")
-    opener = F.first(F.struct("t", "request_id")).over(by_burst)
-    rows = rows.withColumn("_first", opener)
-    first_entry = (F.col("t") - F.col("_first.t")) < F.lit(ttl)
-    settled = rows.where(first_entry).select(
-        "request_id", (F.col("request_id") != F.col("_first.request_id")).alias("hit"),
-        F.col("_first.request_id").alias("served_by"))
-    rest = (rows.where(~first_entry)
+    rows = rows.withColumn("bucket", F.floor(F.col("t") / F.lit(ttl)).cast("long"))
+    summary = rows.groupBy("request_key", "bucket").agg(
+        F.min(F.struct("t", "request_id")).alias("first"), F.max("t").alias("last_t"))
+    by_key = Window.partitionBy("request_key").orderBy("bucket")
+    upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap = F.col("first.t") - F.lag("last_t").over(by_key)
+    starts = F.coalesce(gap >= F.lit(ttl), F.lit(True))
+    summary = summary.select(
+        "request_key", "bucket",
+        F.sum(starts.cast("int")).over(upto).alias("burst"),
+        F.last(F.when(starts, F.col("first")), ignorenulls=True).over(upto).alias("opener"))
+    placed = rows.join(summary, ["request_key", "bucket"])
+    first_entry = (F.col("t") - F.col("opener.t")) < F.lit(ttl)
+    settled = placed.where(first_entry).select(
+        "request_id", (F.col("request_id") != F.col("opener.request_id")).alias("hit"),
+        F.col("opener.request_id").alias("served_by"))
+    rest = (placed.where(~first_entry)
             .groupBy("request_key", "burst")
             .agg(F.array_sort(F.collect_list(F.struct("t", "request_id"))).alias("items"))
             .select(F.inline(_resolve_in_order(F.col("items"), ttl))))

@@ -115,3 +115,20 @@ def test_stored_reports_are_reused_only_while_fresh(spark):
         assert {r.request_id: r.reused for r in got.collect()} == reused
         fresh = compare_report_batch(panel, index, later)
         assert_same_rows(*spark_rows(got.drop("reused")), *spark_rows(fresh))
+
+
+def test_reuse_across_bucket_edges_and_long_bursts(spark):
+    same = (D(2020, 3, 1), D(2020, 3, 31), "cases", False, ["Germany"])
+    base = dt.datetime(2021, 3, 1, 12, 4, 59)  # one second before a 300-second boundary
+    offsets = [0, 2, 250, 299, 300, 301, 550, 599, 600, 899, 900, 1300, 1301, 1601, 2000]
+    reqs = _requests(spark, [(100 + i, base + dt.timedelta(seconds=o), *same)
+                             for i, o in enumerate(offsets)])
+    got = {r.request_id: (r.hit, r.served_by) for r in reuse_fresh_reports(reqs).collect()}
+    want, open_t, open_id = {}, None, None
+    for i, o in enumerate(offsets):  # walk the cache by hand
+        if open_t is not None and o - open_t < 300:
+            want[100 + i] = (True, open_id)
+        else:
+            open_t, open_id = o, 100 + i
+            want[100 + i] = (False, 100 + i)
+    assert got == want
