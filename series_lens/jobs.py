@@ -143,13 +143,15 @@ def previous_day_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_case_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The served case panel."""
-    return _panel(spark, tables_dir)
+    """The served case panel, published as serving table infects."""
+    return refresh.serve_table(_panel(spark, tables_dir), new_run_dir(spark, "serving"),
+                               PANEL_TABLE)
 
 
 def build_basket_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The served basket index."""
-    return _index(spark, tables_dir)
+    """The served basket index, published as serving table dax."""
+    return refresh.serve_table(_index(spark, tables_dir), new_run_dir(spark, "serving"),
+                               INDEX_TABLE)
 
 
 def align_on_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,8 +351,12 @@ def country_compare_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every valid submitted request answered in one job."""
-    return _batch_reports(spark, tables_dir)
+    """Every valid submitted request answered in one job, written as a report table keyed by
+    request_id, with rejected requests kept as a side output."""
+    run = new_run_dir(spark, "reports")
+    return batch.run_report_batch(_panel(spark, tables_dir), _served_index(spark, tables_dir),
+                                  _requests(spark, tables_dir), f"{run}/reports",
+                                  f"{run}/rejected")
 
 
 def series_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:

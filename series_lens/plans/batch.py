@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from series_lens.functions.columns import round_outward
 from series_lens.operators.joins import skew_split_join
 from series_lens.plans.report import REPORT_COLUMNS, report_rows
-from series_lens.plans.requests import request_specs, valid_requests
+from series_lens.plans.requests import rejected_requests, request_specs, valid_requests
+from series_lens.sources.versions import resolve, write_version
 from series_lens.workspace import cut_lineage
 
 BATCH_COLUMNS = ["request_id", *REPORT_COLUMNS]
@@ -81,6 +82,26 @@ def serve_with_stored_reports(panel: DataFrame, index: DataFrame, requests: Data
     return reused.unionByName(computed)
 
 
+def run_report_batch(panel: DataFrame, index: DataFrame, requests: DataFrame,
+                     reports_path: str, rejects_path: str) -> DataFrame:
+    """Answer a request table and write the answers as a table keyed by ``request_id``.
+
+    Reports are clustered by ``request_id`` (all rows of a request in one file, ordered by
+    year and period) and published as a new version of ``reports_path``; rejected requests are
+    written with their reason, as a side output, to ``rejects_path``. Rejected requests never
+    fail the job. Returns the published reports.
+    """
+    spark = requests.sparkSession
+    reports = (compare_report_batch(panel, index, requests)
+               .repartition("request_id").sortWithinPartitions("request_id", "year", "period"))
+    write_version(spark, reports_path,
+                  lambda target: reports.write.mode("errorifexists").parquet(target))
+    rejected = rejected_requests(requests)
+    write_version(spark, rejects_path,
+                  lambda target: rejected.write.mode("errorifexists").parquet(target))
+    return spark.read.parquet(resolve(spark, reports_path))
+
+
 def _bounds_window() -> Window:
     return Window.partitionBy("request_id")
 

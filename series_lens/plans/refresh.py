@@ -23,6 +23,7 @@ from series_lens.sources.delimited import (
 )
 from series_lens.sources.jdbc import conform, differing_rows, read_sql_table, replace_table
 from series_lens.sources.tables import typed_case_rows, typed_quote_rows
+from series_lens.sources.versions import resolve, write_version
 
 
 def read_landed(spark: SparkSession, path: str, kind: str, fmt: str = "parquet") -> DataFrame:
@@ -61,6 +62,15 @@ def refresh_serving_snapshot(spark: SparkSession, cases_path: str, quotes_path:
     return counts[0].unionByName(counts[1])
 
 
+def serve_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Publish ``df`` as serving table ``name`` below ``root`` (a new version replacing the
+    previous one) and return the table as published."""
+    spark = df.sparkSession
+    path = f"{root.rstrip('/')}/{name}"
+    write_version(spark, path, lambda target: df.write.mode("errorifexists").parquet(target))
+    return spark.read.parquet(resolve(spark, path))
+
+
 def write_result_folders(panel: DataFrame, index: DataFrame, panel_path: str,
                          index_path: str, panel_parts: int | None = None) -> None:
     """Write the panel as a CSV folder of part files and the index as one date-ordered file.

@@ -8,6 +8,9 @@ import re
 import pytest
 
 from series_lens import jobs
+from series_lens.operators.panel import build_case_panel
+from series_lens.plans.batch import compare_report_batch
+from series_lens.sources.tables import read_table, typed_case_rows
 
 JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
               if not name.startswith("_") and fn.__module__ == jobs.__name__)
@@ -29,7 +32,8 @@ def test_plan_has_no_python_and_no_all_pairs_join(spark, root, name):
 
 
 def test_case_scans_read_only_needed_columns(spark, root):
-    plan = _plan(jobs.build_case_panel(spark, f"{root}/sf0.001"))
+    cases = read_table(spark, f"{root}/sf0.001", "case_records")
+    plan = _plan(build_case_panel(typed_case_rows(cases)))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("notification_rate_14d" not in s and "geoId" not in s
                            for s in schemas)
@@ -39,3 +43,16 @@ def test_case_scans_read_only_needed_columns(spark, root):
 def test_single_report_broadcasts_only_the_bounded_index(spark, root):
     plan = _plan(jobs.compare_report(spark, f"{root}/sf0.001"))
     assert "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("build", ["panel", "index", "batch"])
+def test_written_tables_are_planned_without_python_or_all_pairs(spark, root, build):
+    tables = f"{root}/sf0.001"
+    df = {"panel": lambda: jobs._panel(spark, tables),
+          "index": lambda: jobs._index(spark, tables),
+          "batch": lambda: compare_report_batch(jobs._panel(spark, tables),
+                                                jobs._index(spark, tables),
+                                                jobs._requests(spark, tables))}[build]()
+    plan = _plan(df)
+    for marker in FORBIDDEN:
+        assert marker not in plan, f"{build} plans {marker}"
