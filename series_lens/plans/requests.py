@@ -74,10 +74,11 @@ def request_specs(requests: DataFrame) -> DataFrame:
 
 
 def popular_territories(requests: DataFrame) -> DataFrame:
-    """Per distinct requested name (exact), the number of valid requests naming it."""
+    """Per distinct requested name (exact), the number of valid requests naming it; a NULL
+    element of a name list is not a name."""
     names = valid_requests(requests).select(
         "request_id", F.explode(F.array_distinct("entities")).alias("name"))
-    return names.groupBy("name").agg(F.count("*").cast("long").alias("requests"))
+    return names.where(F.col("name").isNotNull()).groupBy("name").agg(F.count("*").cast("long").alias("requests"))
 
 
 _DECISION = "array<struct<request_id:bigint,hit:boolean,served_by:bigint>>"

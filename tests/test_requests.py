@@ -12,7 +12,12 @@ from series_lens.operators.basket import build_basket_index
 from series_lens.operators.panel import build_case_panel
 from series_lens.plans.batch import compare_report_batch, report_json_series
 from series_lens.plans.report import compare_report
-from series_lens.plans.requests import request_specs, reuse_fresh_reports, validate_requests
+from series_lens.plans.requests import (
+    popular_territories,
+    request_specs,
+    reuse_fresh_reports,
+    validate_requests,
+)
 from series_lens.sources.tables import typed_case_rows, typed_quote_rows
 from tests import fixtures
 from tests.compare import assert_same_rows, spark_rows
@@ -132,3 +137,13 @@ def test_reuse_across_bucket_edges_and_long_bursts(spark):
             open_t, open_id = o, 100 + i
             want[100 + i] = (False, 100 + i)
     assert got == want
+
+
+def test_popular_names_count_each_request_once(spark):
+    reqs = _requests(spark, [
+        (1, T0, D(2020, 3, 1), D(2020, 3, 9), None, False, ["A", "A", None, "b"]),
+        (2, T0, D(2020, 3, 1), D(2020, 3, 9), None, False, ["A"]),
+        (3, T0, None, D(2020, 3, 9), None, False, ["A"]),
+    ])
+    got = {r.name: r.requests for r in popular_territories(reqs).collect()}
+    assert got == {"A": 2, "b": 1}
