@@ -1,9 +1,13 @@
 """Joins against small sides, broadcasting only behind a size check, and skew-aware joins.
 
-The index holds at most one row per calendar day. When a date range bounds it, that bound is
-proof enough to broadcast; otherwise its row count is checked with one small job (cheap when the
-index is materialised) and, beyond the limit, the join falls back to a shuffled equi-join, which
-adaptive execution can still turn into a broadcast at run time.
+Broadcasts: the daily index holds at most one row per calendar day. When a date range bounds
+it, that bound is proof enough to broadcast; otherwise its row count is checked with one small
+job (cheap when the index is materialised) and, beyond the limit, the join stays a shuffled
+equi-join. Other small sides (symbol lists, hot-key slices) go through the same check.
+
+Skew: ``skew_split_join`` finds keys holding a large share of the big side (at most a bounded
+number of them) and joins their rows against a broadcast slice of the small side, leaving only
+the remaining keys to the shuffled join.
 """
 
 from __future__ import annotations

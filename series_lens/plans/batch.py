@@ -2,7 +2,9 @@
 
 Identical requests (same range, metric, grain and set of names, in any order) are answered once:
 the heavy panel join runs per distinct spec, and the rows are then attached to every request
-that asked for them. Rejected requests are skipped, never fatal.
+that asked for them. Rejected requests are skipped, never fatal, and kept as a side output by
+``run_report_batch``. Bounds, 0-1 scaling and the chart's JSON are shaped from the report rows
+with per-request windows and aggregates, each bounded by the request's number of periods.
 """
 
 from __future__ import annotations

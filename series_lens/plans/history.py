@@ -3,8 +3,9 @@
 The merged history and the served panel are stored as Parquet folders partitioned by month of
 ``date``. An update rewrites only the months it touches (dynamic partition overwrite), so a
 batch of late corrections costs the size of the affected months, not of the whole history.
-New content is always computed from the sources (landed rows plus documents), never read back
-from the folder being overwritten, and every rewrite is idempotent.
+New content is always computed from the sources (landed rows plus documents) or materialised
+before it replaces what it was read from, and every rewrite is idempotent. A table is created
+once (the folder must be new) and afterwards only updated in place, month by month.
 """
 
 from __future__ import annotations
