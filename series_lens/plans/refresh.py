@@ -97,7 +97,8 @@ def export_sql_tables(panel: DataFrame, index: DataFrame, url: str,
     spark = panel.sparkSession
     replace_table(index.select("date", "open", "close", "diff"), url, INDEX_TABLE, properties)
     replace_table(panel, url, PANEL_TABLE, properties)
-    return conform(read_sql_table(spark, url, PANEL_TABLE, properties), panel)
+    return conform(read_sql_table(spark, url, PANEL_TABLE, properties, partition_column="date"),
+                   panel)
 
 
 def reconcile_sql_export(panel: DataFrame, index: DataFrame, url: str,
@@ -110,7 +111,7 @@ def reconcile_sql_export(panel: DataFrame, index: DataFrame, url: str,
     spark = panel.sparkSession
     parts = []
     for name, fresh in ((PANEL_TABLE, panel), (INDEX_TABLE, index)):
-        exported = read_sql_table(spark, url, name, properties)
+        exported = read_sql_table(spark, url, name, properties, partition_column="date")
         diff = differing_rows(fresh, exported)
         cols = [c for c in diff.columns if c != "side"]
         parts.append(diff.select(F.lit(name).alias("table_name"), "side",

@@ -12,6 +12,7 @@ from series_lens.operators.panel import build_case_panel
 from series_lens.plans import refresh
 from series_lens.plans.snapshots import current_snapshot, read_serving, write_snapshot
 from series_lens.sources.delimited import read_landed_cases, write_landing
+from series_lens.sources.jdbc import read_sql_table
 from series_lens.sources.tables import read_table, typed_case_rows, typed_quote_rows
 from series_lens.sources.versions import published_versions, resolve
 from tests import fixtures
@@ -109,3 +110,12 @@ def test_run_sql_binds_parameters(spark, served):
     out = refresh.run_sql(spark, "SELECT COUNT(*) AS n FROM infects WHERE country = :c",
                           {"infects": panel, "dax": index}, {"c": "no such place'; --"})
     assert out.collect()[0].n == 0
+
+
+def test_sql_read_back_is_split_by_date(spark, served):
+    panel, index = served
+    url = "jdbc:derby:memory:series_lens_test_split;create=true"
+    refresh.export_sql_tables(panel, index, url)
+    back = read_sql_table(spark, url, "infects", partition_column="date", max_connections=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert back.count() == panel.count()
