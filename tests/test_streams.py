@@ -10,6 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from series_lens import jobs
+from series_lens.plans import refresh as refresh_plan
+from series_lens.plans.snapshots import read_serving
 from series_lens.streaming import documents as doc_stream
 from series_lens.streaming import notices as notice_stream
 from series_lens.streaming import quotes as quote_stream
@@ -116,3 +118,34 @@ def test_refresh_on_notice_triggers_exactly(spark, tables, tmp_path):
                          & (F.col("value") == F.lit(b"new_data_available"))).select(
         "partition", "offset", "timestamp").distinct()
     assert_same_rows(*spark_rows(got), *spark_rows(want))
+
+
+def test_documents_arriving_after_a_restart(spark, tables, tmp_path):
+    src, state = str(tmp_path / "src"), str(tmp_path / "state")
+    docs = read_table(spark, tables, "feed_documents")
+    _drop_files(docs, src + "-all", 3, "doc_id")
+    cases = read_table(spark, tables, "case_records")
+    for i in (1, 2, 3):  # one new file per run; each run resumes from the checkpoint
+        shutil.copytree(f"{src}-all/slice-{i:03d}", f"{src}/slice-{i:03d}")
+        doc_stream.stream_case_documents(_stream(spark, src, docs.schema), cases,
+                                         f"{state}/history", f"{state}/rejected",
+                                         f"{state}/checkpoint")
+    got = doc_stream.merged_history(spark, f"{state}/history")
+    assert_same_rows(*spark_rows(got), *spark_rows(jobs.merge_case_updates(spark, tables)))
+
+
+def test_notice_refresh_publishes_the_serving_tables(spark, tables, tmp_path):
+    notices = read_table(spark, tables, "notices")
+    src, state, root = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "serve")
+    notices.coalesce(1).write.parquet(f"{src}/slice-001")
+
+    def rebuild() -> None:
+        refresh_plan.refresh_serving_snapshot(spark, f"{tables}/case_records.parquet",
+                                              f"{tables}/share_quotes.parquet", root)
+
+    notice_stream.refresh_on_notice(_stream(spark, src, notices.schema), rebuild, state,
+                                    f"{state}/checkpoint")
+    panel = jobs._panel(spark, tables)
+    assert_same_rows(*spark_rows(read_serving(spark, root, "infects")), *spark_rows(panel))
+    index = jobs._index(spark, tables)
+    assert_same_rows(*spark_rows(read_serving(spark, root, "dax")), *spark_rows(index))
