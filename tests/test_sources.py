@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from series_lens.operators.filters import exclude_entities, filter_date_range, filter_entities
 from series_lens.plans.overview import running_total
 from series_lens.sources.delimited import read_delimited
-from series_lens.sources.documents import read_json_records
+from series_lens.sources.documents import document_records, read_json_records
 from series_lens.sources.tables import read_quotes, read_table, union_tagged
 from tests import fixtures
 
@@ -81,3 +81,17 @@ def test_delimited_reader_without_types(spark, scratch):
     inferred = read_delimited(spark, f"{scratch}/land", infer_types=True)
     assert dict(text.dtypes)["cases"] == "string"
     assert dict(inferred.dtypes)["cases"] in ("int", "bigint")
+
+
+def test_json_envelope_files_round_trip_the_document_table(spark, root, scratch):
+    docs = read_table(spark, f"{root}/sf0.01", "feed_documents")
+    os.makedirs(f"{scratch}/fetched")
+    for row in docs.select("doc_id", "body").collect():
+        with open(f"{scratch}/fetched/doc-{row.doc_id}.json", "w", encoding="utf-8") as f:
+            f.write(row.body)
+    cols = ["dateRep", "cases", "deaths", "countriesAndTerritories", "continentExp", "geoId",
+            "countryterritoryCode", "popData2019", "day", "month", "year"]
+    from_files = read_json_records(spark, f"{scratch}/fetched").select(*cols)
+    from_table = document_records(docs).select(*cols)
+    assert from_files.exceptAll(from_table).count() == 0
+    assert from_table.exceptAll(from_files).count() == 0
