@@ -529,3 +529,9 @@ def continent_compare_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                             F.lit(None).cast("double").alias("deaths_rel_diff"))
     return report.compare_report(as_panel, _index(spark, tables_dir), REPORT_START, REPORT_END,
                                  CONTINENTS, measure="cases", relative=False)
+
+
+def request_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report-service load per day: requests, rejections, cache hits and misses, distinct
+    reports asked for."""
+    return requests.request_traffic(_requests(spark, tables_dir))

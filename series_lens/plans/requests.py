@@ -143,3 +143,24 @@ def reuse_fresh_reports(requests: DataFrame, ttl_seconds: int = CACHE_SECONDS) -
             .agg(F.array_sort(F.collect_list(F.struct("t", "request_id"))).alias("items"))
             .select(F.inline(_resolve_in_order(F.col("items"), ttl))))
     return settled.unionByName(rest)
+
+
+def request_traffic(requests: DataFrame, ttl_seconds: int = CACHE_SECONDS) -> DataFrame:
+    """Per submission day (UTC): requests, rejected ones, cache hits and misses among the valid
+    ones, and the distinct reports asked for -- the load a report service sees.
+
+    Hits and misses come from ``reuse_fresh_reports``; all counts combine partially per day.
+    """
+    day = F.date_from_unix_date(
+        F.floor(F.unix_seconds(F.col("submitted_at")) / 86400).cast("int"))
+    base = requests.select("request_id", day.alias("day"),
+                           reject_reason().isNotNull().cast("int").alias("rejected"),
+                           F.when(reject_reason().isNull(), key_column()).alias("key"))
+    decisions = reuse_fresh_reports(requests, ttl_seconds)
+    joined = base.join(decisions, "request_id", "left")
+    return joined.groupBy("day").agg(
+        F.count("*").cast("long").alias("requests"),
+        F.sum("rejected").cast("long").alias("rejected"),
+        F.count(F.when(F.col("hit"), 1)).cast("long").alias("hits"),
+        F.count(F.when(~F.col("hit"), 1)).cast("long").alias("misses"),
+        F.count_distinct("key").cast("long").alias("distinct_reports"))
