@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from series_lens import jobs
 from series_lens.__main__ import job_names, main
 from series_lens.sources.versions import published_versions, resolve
 
@@ -19,3 +20,8 @@ def test_run_writes_a_version(spark, root, scratch):
         assert main(["run", "compare_report", f"{root}/sf0.001", target]) == 0
     assert len(published_versions(spark, target)) == 2
     assert spark.read.parquet(resolve(spark, target)).count() > 0
+
+
+def test_every_job_says_what_it_does():
+    missing = [name for name in job_names() if not (getattr(jobs, name).__doc__ or "").strip()]
+    assert missing == []
