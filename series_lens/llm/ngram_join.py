@@ -169,7 +169,8 @@ def group_documents(documents: DataFrame) -> DataFrame:
         lambda k: F.least(k, F.col("part")) * F.col("parts") + F.greatest(k, F.col("part"))))
     placed = (members.join(sizes, "component").withColumn("part", part)
               .select("doc", "text_key", F.xxhash64("component").alias("block_key"), F.explode(tiles).alias("tile")))
-    texts = (keyed.select("doc", "text_key", "text").join(placed, ["doc", "text_key"])
+    # The members grow with the documents, so they are never broadcast, however few they are.
+    texts = (keyed.select("doc", "text_key", "text").join(placed.hint("merge"), ["doc", "text_key"])
              .select("block_key", "tile", "text").repartition("block_key", "tile")
              .sortWithinPartitions("block_key", "tile"))
     groups = components(texts.mapInArrow(_link_tiles, "a binary, b binary"))
