@@ -139,8 +139,11 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.length("text").cast("long").alias("n_chars"), fingerprints.fingerprint("text").alias("print")),
         "prints")), "next-documents")
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    insertions = documents.withColumnRenamed("doc_id", "next_id").join(links, "next_id").select(
-        "doc_id", "n_chars", "print", "next_print", F.substring("text", F.lit(1), half).alias("inserted"))
+    # Both joins read the texts dealt by doc_id in the same way, so they are shuffled once.
+    followed = links.withColumnRenamed("doc_id", "before_id").withColumnRenamed("next_id", "doc_id")
+    insertions = documents.join(followed, "doc_id").select(
+        F.col("before_id").alias("doc_id"), "n_chars", "print", "next_print",
+        F.substring("text", F.lit(1), half).alias("inserted"))
     edited = documents.join(insertions, "doc_id").withColumn("edited", F.concat(
         F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), "inserted"))
     return (edited.select("doc_id", "n_chars", "print", "next_print", _text_digest("edited").alias("edited_sha256"),
