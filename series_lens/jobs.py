@@ -243,7 +243,7 @@ def result_folder_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     panel folder back."""
     run = new_run_dir(spark, "results")
     refresh.write_result_folders(_panel(spark, tables_dir), _index(spark, tables_dir),
-                                 f"{run}/corona", f"{run}/dax", panel_parts=4)
+                                 f"{run}/corona", f"{run}/dax")
     return refresh.read_panel_result(spark, f"{run}/corona")
 
 
@@ -471,10 +471,10 @@ def approx_change_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streams -----------------------------------------------------------------------------------
 
 def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A landed table read as a file stream (new files in the folder arrive as batches)."""
+    """A landed table, one file or a folder of part files, read as a file stream."""
     schema = _table(spark, tables_dir, name).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(tables_dir))
+    # A pattern, even one that fits only this path, lets the source take a file as well as a folder.
+    return spark.readStream.schema(schema).parquet(f"{tables_dir}/{name}.parque[t]")
 
 
 def stream_case_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from series_lens.operators.merge import case_updates, merge_case_updates
 from series_lens.operators.panel import PANEL_COLUMNS, build_case_panel, case_panel_from_daily
 from series_lens.sources.documents import document_records, parsed_documents, rejected_documents
 from series_lens.sources.tables import typed_case_rows
-from series_lens.sources.versions import write_version
+from series_lens.sources.versions import version_path, write_version
 from series_lens.workspace import cut_lineage
 
 PART_COLUMN = "month"
@@ -60,18 +60,19 @@ def merge_documents_into_history(case_records: DataFrame, documents: DataFrame,
                                  history_path: str, rejects_path: str) -> DataFrame:
     """Merge the documents into the landed rows and write the result as the case history.
 
-    ``history_path`` must be a new folder. Returns the merged rows as written; rerunning with
-    the same documents gives the same table. Unreadable documents are written, as a new
+    The history is published as a new version of ``history_path``, month by month, so a rerun
+    replaces what readers see with the same table. Returns the rows as written. Unreadable documents are written, as a new
     version, to ``rejects_path``.
     """
     parsed = parse_once(documents)
     rejects = rejected_documents(documents, parsed=parsed)
     write_version(documents.sparkSession, rejects_path,
                   lambda target: rejects.write.mode("errorifexists").parquet(target))
-    merged = cut_lineage(merge_case_updates(typed_case_rows(case_records),
-                                            document_updates(documents, parsed=parsed)))
-    write_partitioned(merged, history_path, replace_all=True)
-    return merged
+    merged = merge_case_updates(typed_case_rows(case_records), document_updates(documents, parsed=parsed))
+    spark = documents.sparkSession
+    version = write_version(spark, history_path,
+                            lambda target: write_partitioned(merged, target, replace_all=True))
+    return read_partitioned(spark, version_path(history_path, version), merged.columns)
 
 
 def affected_months(updates: DataFrame) -> list[str]:

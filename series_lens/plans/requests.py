@@ -57,17 +57,29 @@ def key_column() -> F.Column:
                        choose_grain("start_date", "end_date"))
 
 
+def spec_column() -> F.Column:
+    """What tells reports apart: the range, the metric, the set of names and the grain.
+
+    Unlike the published key text it keeps the names apart, so a name holding a comma is never
+    taken for two names.
+    """
+    names = F.array_sort(F.array_distinct(F.array_compact("entities")))
+    return F.to_json(F.struct("start_date", "end_date",
+                              metric_name("measure", "relative").alias("metric"), names.alias("names"),
+                              choose_grain("start_date", "end_date").alias("grain")))
+
+
 def request_keys(requests: DataFrame) -> DataFrame:
     """``request_id, request_key`` for valid requests; name order and repeats do not matter."""
     return valid_requests(requests).select("request_id", key_column().alias("request_key"))
 
 
 def request_specs(requests: DataFrame) -> DataFrame:
-    """Valid requests with the report spec they ask for: ``spec_id`` (the request key),
+    """Valid requests with the report spec they ask for: ``spec_id`` (see ``spec_column``),
     ``start, end, metric, grain``. Identical requests share a ``spec_id``."""
     return valid_requests(requests).select(
         "request_id", "entities",
-        key_column().alias("spec_id"),
+        spec_column().alias("spec_id"),
         F.col("start_date").alias("start"), F.col("end_date").alias("end"),
         metric_name("measure", "relative").alias("metric"),
         choose_grain("start_date", "end_date").alias("grain"))
@@ -120,7 +132,7 @@ def reuse_fresh_reports(requests: DataFrame, ttl_seconds: int = CACHE_SECONDS) -
     """
     ttl = ttl_seconds * 1_000_000
     rows = valid_requests(requests).select(
-        key_column().alias("request_key"), "request_id",
+        spec_column().alias("request_key"), "request_id",
         F.unix_micros(F.col("submitted_at")).alias("t"))
     rows = rows.withColumn("bucket", F.floor(F.col("t") / F.lit(ttl)).cast("long"))
     summary = rows.groupBy("request_key", "bucket").agg(
@@ -155,7 +167,7 @@ def request_traffic(requests: DataFrame, ttl_seconds: int = CACHE_SECONDS) -> Da
         F.floor(F.unix_seconds(F.col("submitted_at")) / 86400).cast("int"))
     base = requests.select("request_id", day.alias("day"),
                            reject_reason().isNotNull().cast("int").alias("rejected"),
-                           F.when(reject_reason().isNull(), key_column()).alias("key"))
+                           F.when(reject_reason().isNull(), spec_column()).alias("key"))
     decisions = reuse_fresh_reports(requests, ttl_seconds)
     joined = base.join(decisions, "request_id", "left")
     return joined.groupBy("day").agg(

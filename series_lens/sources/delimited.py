@@ -34,9 +34,16 @@ QUOTE_TYPES = {
 }
 
 
-def _convert(name: str, type_name: str):
+# Quotes are doubled inside quoted values, and text is neither trimmed nor cut at line breaks.
+_EMPTY = "\0"  # stands for a quoted empty text while reading, as Spark takes "" for NULL
+_EXACT_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def _convert(name: str, type_name: str, empty_is_missing: bool):
     c = F.col(f"`{name}`")
-    c = F.when(c != "", c)  # an empty field is a missing value, quoted or not
+    if type_name == "string" and not empty_is_missing:
+        return F.when(c == _EMPTY, "").otherwise(c).alias(name)
+    c = F.when(c != "", c)
     if type_name == "string":
         return c.alias(name)
     if type_name == "date":
@@ -46,7 +53,7 @@ def _convert(name: str, type_name: str):
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";",
                    types: Mapping[str, str] | None = None,
-                   infer_types: bool = False) -> DataFrame:
+                   infer_types: bool = False, empty_is_missing: bool = True) -> DataFrame:
     """Read a header CSV folder, binding columns by header name.
 
     A versioned output (see ``sources.versions``) is read at its current version.
@@ -54,17 +61,19 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";",
     With ``types`` the result has exactly those columns, in that order, converted by name; a
     column missing from the header is an error. Without ``types`` every header column is
     returned as text, or with inferred types when ``infer_types`` (an extra pass over the
-    data). Empty fields read as NULL.
+    data). Empty fields read as NULL; without ``empty_is_missing`` a quoted empty text stays. A
+    value may hold line breaks, so each file is read by one task.
     """
     raw = (spark.read.option("header", True).option("sep", sep).option("encoding", "UTF-8")
            .option("inferSchema", infer_types and types is None).option("mode", "PERMISSIVE")
+           .options(multiLine=True, emptyValue="" if empty_is_missing else _EMPTY, **_EXACT_TEXT)
            .csv(resolve(spark, path)))
     if types is None:
         return raw
     missing = [n for n in types if n not in raw.columns]
     if missing:
         raise ValueError(f"columns {missing} are not in the header of {path}")
-    return raw.select(*[_convert(n, t) for n, t in types.items()])
+    return raw.select(*[_convert(n, t, empty_is_missing) for n, t in types.items()])
 
 
 def read_landed_cases(spark: SparkSession, path: str) -> DataFrame:
@@ -87,7 +96,7 @@ def write_landing(df: DataFrame, path: str, columns: list[str] | None = None) ->
     out = df.select(*columns) if columns else df
     return write_version(df.sparkSession, path, lambda target: (
         out.write.mode("errorifexists").option("header", True).option("sep", ";")
-        .option("encoding", "UTF-8").csv(target)))
+        .option("encoding", "UTF-8").options(**_EXACT_TEXT).csv(target)))
 
 
 def write_result(df: DataFrame, path: str, single_file: bool = False,
@@ -96,7 +105,7 @@ def write_result(df: DataFrame, path: str, single_file: bool = False,
 
     ``single_file`` gathers the rows into one part file, sorted by ``sort_by``; use it only for
     tables with a bounded row count such as the daily index. ``parts`` spreads a large table
-    over at least that many part files. Like landings, results are versioned; returns the id.
+    over that many part files; otherwise they follow the table's own partitions. Like landings, results are versioned; returns the id.
     """
     out = df
     if single_file:
@@ -106,9 +115,10 @@ def write_result(df: DataFrame, path: str, single_file: bool = False,
     elif parts:
         out = out.repartition(parts)
     return write_version(df.sparkSession, path, lambda target: (
-        out.write.mode("errorifexists").option("header", True).option("sep", ",").csv(target)))
+        out.write.mode("errorifexists").option("header", True).option("sep", ",")
+        .options(**_EXACT_TEXT).csv(target)))
 
 
 def read_result(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read every part of a result folder (marker files are skipped) with declared types."""
-    return read_delimited(spark, path, ",", types)
+    return read_delimited(spark, path, ",", types, empty_is_missing=False)
