@@ -53,10 +53,16 @@ def _dominated(filling: tuple[int, ...], waste: int, others: int) -> bool:
 def undominated_fillings(lengths: list[int], counts: dict[int, int], room: int) -> list[tuple[int, ...]]:
     """Fillings of ``room`` from the available lengths (ascending), tightest first.
 
-    The search takes larger pieces first and stops after ``MAX_TRIALS`` steps or ``MAX_FILLINGS``
-    fillings without waste.
+    The first filling takes the largest piece that fits, again and again. The search for tighter ones
+    stops after ``MAX_TRIALS`` steps or ``MAX_FILLINGS`` fillings without waste.
     """
-    found: list[tuple[int, tuple[int, ...]]] = []
+    left, at, largest_first = room, bisect_right(lengths, room) - 1, ()
+    while at >= 0:
+        taken = min(counts[lengths[at]], left // lengths[at])
+        largest_first += (lengths[at],) * taken
+        left -= taken * lengths[at]
+        at = min(at, bisect_right(lengths, left)) - 1
+    found = [(left, largest_first)]
     stack = [(room, bisect_right(lengths, room) - 1, ())]
     tight = 0
     for _ in range(MAX_TRIALS):

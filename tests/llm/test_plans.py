@@ -45,6 +45,12 @@ def test_plans_use_the_fewest_sequences():
     assert plan_sequences({}, 10) == []
 
 
+def test_many_small_pieces_fill_sequences():
+    counts = {1: 5000, 3: 4001, 7: 900, 1500: 3}
+    plan = plan_sequences(counts, 2048)
+    assert sum(times for _, times in plan) == -(-sum(x * n for x, n in counts.items()) // 2048)
+
+
 def test_rebalancing_evens_sizes_and_moves_few_slots():
     rng = random.Random(7)
     sizes = [rng.randint(0, 1000) for _ in range(512)]
