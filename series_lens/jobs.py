@@ -535,3 +535,14 @@ def request_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report-service load per day: requests, rejections, cache hits and misses, distinct
     reports asked for."""
     return requests.request_traffic(_requests(spark, tables_dir))
+
+
+def territory_compare_report_scaled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved comparison report with its bounds and both curves scaled to 0-1, for one chart."""
+    return batch.scaled_report(compare_report(spark, tables_dir))
+
+
+def report_request_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How old the snapshot was that answered each valid request."""
+    return requests.report_request_latency(_requests(spark, tables_dir),
+                                           _table(spark, tables_dir, "refresh_runs"))

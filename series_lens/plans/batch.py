@@ -141,12 +141,23 @@ def scaled_report_batch(reports: DataFrame) -> DataFrame:
 
     A scale is NULL when its two bounds are equal (for example a one-row report's metric).
     """
-    b = with_series_bounds(reports)
+    return _scaled(with_series_bounds(reports)).select(*BATCH_COLUMNS, "scaled_metric", "scaled_index")
+
+
+def scaled_report(report: DataFrame) -> DataFrame:
+    """A single report with its bounds in every row and both curves scaled onto 0..1."""
+    b = with_series_bounds(report.withColumn("request_id", F.lit(0)))
+    bounds = [F.col(c).cast("double").alias(c) for c in ("metric_min", "metric_max", "index_min", "index_max")]
+    return _scaled(b).select(*REPORT_COLUMNS, *bounds, "scaled_metric", "scaled_index")
+
+
+def _scaled(b: DataFrame) -> DataFrame:
+    """Rows with bounds, and their metric and running index scaled by them."""
     scaled_metric = F.try_divide(F.col("metric") - F.col("metric_min"),
                                  F.col("metric_max") - F.col("metric_min"))
     scaled_index = F.try_divide(F.col("index_running").cast("double") - F.col("index_min"),
                                 F.col("index_max") - F.col("index_min"))
-    return b.select(*BATCH_COLUMNS, scaled_metric.cast("double").alias("scaled_metric"),
+    return b.select("*", scaled_metric.cast("double").alias("scaled_metric"),
                     scaled_index.cast("double").alias("scaled_index"))
 
 

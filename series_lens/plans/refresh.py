@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from series_lens.operators.basket import INDEX_TYPES, build_basket_index
 from series_lens.operators.panel import PANEL_TYPES, build_case_panel
-from series_lens.plans.snapshots import INDEX_TABLE, PANEL_TABLE, snapshot_dir, write_snapshot
+from series_lens.plans.snapshots import (
+    INDEX_TABLE,
+    PANEL_TABLE,
+    read_serving,
+    snapshot_dir,
+    write_snapshot,
+)
 from series_lens.sources.delimited import (
     read_landed_cases,
     read_landed_quotes,
@@ -128,3 +134,14 @@ def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame],
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(text, args=dict(args) if args else None)
+
+
+def refresh_from_landings(spark: SparkSession, cases_path: str, quotes_path: str,
+                          snapshot_root: str) -> DataFrame:
+    """Publish both serving tables from landed ``;``-separated files.
+
+    Returns the published panel, each row with the published index of its date.
+    """
+    refresh_serving_snapshot(spark, cases_path, quotes_path, snapshot_root, fmt="csv")
+    panel, index = (read_serving(spark, snapshot_root, t) for t in (PANEL_TABLE, INDEX_TABLE))
+    return panel.join(index, "date", "left")

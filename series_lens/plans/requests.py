@@ -176,3 +176,31 @@ def request_traffic(requests: DataFrame, ttl_seconds: int = CACHE_SECONDS) -> Da
         F.count(F.when(F.col("hit"), 1)).cast("long").alias("hits"),
         F.count(F.when(~F.col("hit"), 1)).cast("long").alias("misses"),
         F.count_distinct("key").cast("long").alias("distinct_reports"))
+
+
+def report_request_latency(requests: DataFrame, refresh_runs: DataFrame) -> DataFrame:
+    """Per valid request, the newest snapshot published by then and its age in seconds.
+
+    Requests and publications are put in order within each day. What a day starts with comes from
+    one summary row per day, so no task orders the whole history. Failed runs publish nothing.
+    """
+    def day(time: str) -> F.Column:
+        return F.floor(F.unix_micros(time) / 86_400_000_000)
+
+    run = F.struct("published_at", "run_id")
+    published = refresh_runs.where(F.col("published_at").isNotNull()).select(
+        day("published_at").alias("day"), F.col("published_at").alias("time"), run.alias("run"))
+    asked = valid_requests(requests).select(
+        day("submitted_at").alias("day"), F.col("submitted_at").alias("time"), "request_id")
+    events = asked.unionByName(published, allowMissingColumns=True)
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("day").agg(F.max("run").alias("last_run")).select(
+        "day", F.max("last_run").over(earlier).alias("carried"))
+    # Publications come before requests of the same moment.
+    so_far = (Window.partitionBy("day").orderBy("time", F.col("request_id").asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    answered = (events.withColumn("run", F.max("run").over(so_far)).where(F.col("request_id").isNotNull())
+                .join(carried, "day").withColumn("run", F.coalesce("run", "carried")))
+    age = (F.unix_micros("time") - F.unix_micros("run.published_at")) / 1_000_000
+    return answered.select("request_id", F.col("time").alias("submitted_at"), "run.run_id", "run.published_at",
+                           age.alias("age_seconds"))
