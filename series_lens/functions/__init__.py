@@ -5,7 +5,6 @@ from series_lens.functions.columns import (
     intraday_move,
     relative_change,
     round_outward,
-    running_sum,
 )
 from series_lens.functions.dates import (
     GERMAN_MONTHS,
@@ -27,5 +26,5 @@ __all__ = [
     "GERMAN_MONTHS", "as_column", "canonical_entities", "choose_grain", "day_label",
     "intraday_move", "metric_name", "month_label", "parse_day_first", "parse_iso_date",
     "period_label", "period_of", "previous_date", "relative_change", "request_key",
-    "round_outward", "running_sum", "sunday_week", "unpadded_date", "week_label", "year_month",
+    "round_outward", "sunday_week", "unpadded_date", "week_label", "year_month",
 ]

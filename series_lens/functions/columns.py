@@ -27,13 +27,3 @@ def round_outward(lo, hi, step: int = 10):
     lo, hi = as_column(lo).cast("double"), as_column(hi).cast("double")
     return ((F.floor(lo / step) * step).cast("double"),
             (F.ceil(hi / step) * step).cast("double"))
-
-
-def sum_or_null(c) -> Column:
-    """SUM that skips NULLs and is NULL only when every input is NULL (Spark's default)."""
-    return F.sum(as_column(c))
-
-
-def running_sum(c) -> Column:
-    """Addend for a running total in which NULL adds nothing."""
-    return F.coalesce(as_column(c), F.lit(0))

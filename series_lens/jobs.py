@@ -109,8 +109,20 @@ def _report_names(spark, tables_dir) -> DataFrame:
     return coded.unionByName(listed).where(F.col("country").isNotNull()).distinct()
 
 
+def _saved_report(spark, tables_dir, start: str, end: str, measure: str, relative: bool = False,
+                  index_once: bool = False) -> DataFrame:
+    """A report on the saved names. Only their rows of the range, and of the day before it for the
+    changes of its first day, go into the panel."""
+    names = cut_lineage(_report_names(spark, tables_dir))
+    day_before = F.date_sub(F.lit(start).cast("date"), 1)
+    rows = filters.filter_entities(_typed_cases(spark, tables_dir), names)
+    rows = filters.filter_date_range(rows, day_before, end)
+    return report.compare_report(panel.build_case_panel(rows, PANEL_CONTINENT), _index(spark, tables_dir),
+                                 start, end, names, measure=measure, relative=relative, index_once=index_once)
+
+
 def _batch_reports(spark, tables_dir) -> DataFrame:
-    return batch.compare_report_batch(_panel(spark, tables_dir),
+    return batch.compare_report_batch(build_case_panel(spark, tables_dir),
                                       _served_index(spark, tables_dir),
                                       _requests(spark, tables_dir))
 
@@ -320,23 +332,17 @@ def reuse_fresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved weekly comparison report of the hot country's territories."""
-    return report.compare_report(_panel(spark, tables_dir), _index(spark, tables_dir),
-                                 REPORT_START, REPORT_END, _report_names(spark, tables_dir),
-                                 measure="cases", relative=False)
+    return _saved_report(spark, tables_dir, REPORT_START, REPORT_END, "cases")
 
 
 def compare_report_index_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved daily report with the index move counted once per date."""
-    return report.compare_report(_panel(spark, tables_dir), _index(spark, tables_dir),
-                                 ONCE_START, ONCE_END, _report_names(spark, tables_dir),
-                                 measure="cases", relative=False, index_once=True)
+    return _saved_report(spark, tables_dir, ONCE_START, ONCE_END, "cases", index_once=True)
 
 
 def compare_report_relative(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved monthly report of summed daily relative changes of deaths."""
-    return report.compare_report(_panel(spark, tables_dir), _index(spark, tables_dir),
-                                 RELATIVE_START, RELATIVE_END, _report_names(spark, tables_dir),
-                                 measure="deaths", relative=True)
+    return _saved_report(spark, tables_dir, RELATIVE_START, RELATIVE_END, "deaths", relative=True)
 
 
 def country_compare_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -354,11 +360,17 @@ def compare_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid submitted request answered in one job, written as a report table keyed by
     request_id, with rejected requests kept as a side output."""
     run = new_run_dir(spark, "reports")
-    return batch.run_report_batch(_panel(spark, tables_dir), _served_index(spark, tables_dir),
+    return batch.run_report_batch(build_case_panel(spark, tables_dir), _served_index(spark, tables_dir),
                                   _requests(spark, tables_dir), f"{run}/reports",
                                   f"{run}/rejected")
 
 
+def serve_stored_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid request's report rows, served from a stored report while an identical one is fresh."""
+    return batch.serve_stored_reports(build_case_panel(spark, tables_dir), _served_index(spark, tables_dir),
+                                      _requests(spark, tables_dir), f"{new_run_dir(spark, 'stored-reports')}/reports")
+
+
 def series_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Axis bounds of every answered request."""
     return batch.series_bounds(_batch_reports(spark, tables_dir))

@@ -1,21 +1,14 @@
-"""Joins against small sides, broadcasting only behind a size check, and skew-aware joins.
+"""Joins against small sides, broadcasting only behind a size check.
 
-Broadcasts: the daily index holds at most one row per calendar day. When a date range bounds
-it, that bound is proof enough to broadcast; otherwise its row count is checked with one small
-job (cheap when the index is materialised) and, beyond the limit, the join stays a shuffled
-equi-join. Other small sides (symbol lists, hot-key slices) go through the same check.
-
-Skew: ``skew_split_join`` finds keys holding a large share of the big side (at most a bounded
-number of them) and joins their rows against a broadcast slice of the small side, leaving only
-the remaining keys to the shuffled join.
+The daily index holds at most one row per calendar day. When a date range bounds it, that bound is
+proof enough to broadcast; otherwise its row count is checked with one small job (cheap when the
+index is materialised) and, beyond the limit, the join stays a shuffled equi-join. Other small sides
+(lists of names or symbols) go through the same check.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest index broadcast to every task: 200,000 days, over five centuries of daily rows.
@@ -45,52 +38,3 @@ def join_daily_index(rows: DataFrame, index: DataFrame, columns: list[str] | Non
     cols = columns or ["open", "close", "diff"]
     idx = index.select("date", *cols)
     return rows.join(small_side(idx, known_rows=span_days), "date", how)
-
-
-# A key is hot when it holds at least this share of the big side's rows...
-HOT_FRACTION = 0.01
-# ...and at least this many rows; smaller inputs are joined plainly.
-HOT_MIN_ROWS = 100_000
-# At most 1 / HOT_FRACTION keys can be hot, which bounds the broadcast slice.
-HOT_MAX_KEYS = 100
-
-
-def hot_keys(big: DataFrame, key: str, fraction: float = HOT_FRACTION,
-             min_rows: int = HOT_MIN_ROWS, max_keys: int = HOT_MAX_KEYS) -> list:
-    """Keys holding at least ``fraction`` of ``big``'s rows (and ``min_rows``).
-
-    Two small jobs: a row count and a partially aggregated count per key. At most
-    ``1 / fraction`` keys can qualify, so the returned list is bounded whatever the data size.
-    """
-    total = big.count()
-    threshold = max(min_rows, math.ceil(fraction * total))
-    if total < threshold:
-        return []
-    counts = (big.groupBy(key).count().where(F.col("count") >= threshold)
-              .orderBy(F.desc("count")).limit(max_keys).collect())
-    return [r[key] for r in counts if r[key] is not None]
-
-
-def skew_split_join(big: DataFrame, small: DataFrame, key: str,
-                    condition: Callable[[DataFrame, DataFrame], Column],
-                    small_key: str | None = None, hot: list | None = None,
-                    **hot_options) -> DataFrame:
-    """Inner join of ``big`` with ``small`` on ``condition`` (an equi-join of ``big.key`` with
-    ``small.small_key`` plus any extra terms), splitting keys that would overload one task.
-    The two sides must not share column names.
-
-    Rows of hot keys (see ``hot_keys``) are joined against a broadcast of ``small``'s slice for
-    those keys, so they stay where they are and spread over all tasks; the slice holds at most
-    ``HOT_MAX_KEYS`` keys and its size is checked before broadcasting. All other keys use the
-    ordinary shuffled join. The result equals the plain join.
-    """
-    hot = hot_keys(big, key, **hot_options) if hot is None else hot
-    if not hot:
-        return big.join(small, condition(big, small))
-    sk = small_key or key
-    big_hot, big_cold = big.where(F.col(key).isin(hot)), big.where(~F.col(key).isin(hot))
-    small_hot = small.where(F.col(sk).isin(hot))
-    small_cold = small.where(~F.col(sk).isin(hot))
-    hot_part = big_hot.join(small_side(small_hot), condition(big_hot, small_hot))
-    cold_part = big_cold.join(small_cold, condition(big_cold, small_cold))
-    return hot_part.unionByName(cold_part)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from series_lens.functions.dates import parse_day_first
+from series_lens.workspace import cut_lineage
 
 MERGED_COLUMNS = ["date", "country", "continent", "cases", "deaths", "doc_id"]
 # A stored history keeps the winner's priority too, so later documents merge correctly.
@@ -103,10 +104,12 @@ def feed_revisions(typed: DataFrame, updates: DataFrame) -> DataFrame:
     A NULL differs from any number; two NULLs are equal. Days only present in updates are new
     days, not revisions, and are not listed.
     """
-    base = _winners(_base_candidates(typed)).select(
+    won = cut_lineage(winning_updates(updates))
+    # Only landed rows of updated days are ranked.
+    updated = typed.join(won.select("date", "country"), ["date", "country"], "left_semi")
+    base = _winners(_base_candidates(updated)).select(
         "date", "country", F.col("cases").alias("landed_cases"),
         F.col("deaths").alias("landed_deaths"))
-    won = winning_updates(updates)
     joined = base.join(won, ["date", "country"], "inner")
     same = (joined["landed_cases"].eqNullSafe(joined["cases"])
             & joined["landed_deaths"].eqNullSafe(joined["deaths"]))

@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from series_lens.functions.columns import round_outward
-from series_lens.operators.joins import skew_split_join
 from series_lens.plans.report import REPORT_COLUMNS, report_rows
-from series_lens.plans.requests import rejected_requests, request_specs, valid_requests
+from series_lens.plans.requests import (
+    CACHE_SECONDS,
+    rejected_requests,
+    request_specs,
+    reuse_fresh_reports,
+    valid_requests,
+)
 from series_lens.sources.versions import resolve, write_version
 from series_lens.workspace import cut_lineage
 
@@ -23,14 +28,15 @@ BATCH_COLUMNS = ["request_id", *REPORT_COLUMNS]
 
 
 def compare_report_batch(panel: DataFrame, index: DataFrame, requests: DataFrame,
-                         index_once: bool = False, **hot_options) -> DataFrame:
+                         index_once: bool = False) -> DataFrame:
     """Report rows for every valid request, keyed by (request_id, year, period).
 
     Each request gets exactly the rows the single report gives for its own range, names,
-    measure (deaths when missing), relative flag and grain. A spec shared by a large share of
-    requests is fanned out to them through a broadcast of its (few) report rows.
+    measure (deaths when missing), relative flag and grain. Pass ``panel`` as read from a published
+    table: it is then scanned once, and adaptive execution can split names and specs that a large
+    share of the requests has in common.
     """
-    # Keys and name lists are computed once; specs, names, owners and hot-key counts reuse them.
+    # Keys and name lists are computed once; specs, names and owners reuse them.
     with_spec = cut_lineage(request_specs(requests))
     specs = with_spec.select("spec_id", "start", "end", "metric", "grain").dropDuplicates(
         ["spec_id"])
@@ -38,12 +44,8 @@ def compare_report_batch(panel: DataFrame, index: DataFrame, requests: DataFrame
                                       .alias("country"))
                      .where(F.col("country").isNotNull()).distinct())
     pairs = spec_entities.join(specs, "spec_id")
-    rows = report_rows(panel, index, pairs, index_once=index_once,
-                       **hot_options).withColumnRenamed("spec_id", "_spec")
-    owners = with_spec.select("request_id", "spec_id")
-    fanned = skew_split_join(owners, rows, "spec_id", lambda a, b: a["spec_id"] == b["_spec"],
-                             small_key="_spec", **hot_options)
-    return fanned.select(*BATCH_COLUMNS)
+    rows = report_rows(panel, index, pairs, index_once=index_once)
+    return with_spec.select("request_id", "spec_id").join(rows, "spec_id").select(*BATCH_COLUMNS)
 
 
 STORED_COLUMNS = ["request_key", "computed_at", *REPORT_COLUMNS]
@@ -84,6 +86,24 @@ def serve_with_stored_reports(panel: DataFrame, index: DataFrame, requests: Data
     return reused.unionByName(computed)
 
 
+def serve_stored_reports(panel: DataFrame, index: DataFrame, requests: DataFrame, reports_path: str,
+                         ttl_seconds: int = CACHE_SECONDS) -> DataFrame:
+    """Answer a history of requests, computing only reports that no fresh stored one answers.
+
+    A request is served by an identical one that had its report computed less than ``ttl_seconds``
+    before (see ``reuse_fresh_reports``). Computed reports are stored below ``reports_path`` with the
+    time of their request. Returns the batch columns with ``served_by``, the request whose report it is.
+    """
+    spark = requests.sparkSession
+    served = cut_lineage(reuse_fresh_reports(requests, ttl_seconds))
+    computing = requests.join(served.where(~F.col("hit")), "request_id", "left_semi")
+    computed = (compare_report_batch(panel, index, computing)
+                .join(computing.select("request_id", F.col("submitted_at").alias("computed_at")), "request_id"))
+    write_version(spark, reports_path, lambda target: computed.write.mode("errorifexists").parquet(target))
+    stored = spark.read.parquet(resolve(spark, reports_path)).withColumnRenamed("request_id", "served_by")
+    return served.join(stored, "served_by").select("request_id", "served_by", *REPORT_COLUMNS)
+
+
 def run_report_batch(panel: DataFrame, index: DataFrame, requests: DataFrame,
                      reports_path: str, rejects_path: str) -> DataFrame:
     """Answer a request table and write the answers as a table keyed by ``request_id``.

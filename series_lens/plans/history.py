@@ -10,6 +10,8 @@ once (the folder must be new) and afterwards only updated in place, month by mon
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,21 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(PART_COLUMN, F.date_format("date", "yyyy-MM"))
 
 
-def write_partitioned(df: DataFrame, path: str, replace_all: bool = False) -> None:
+def write_partitioned(df: DataFrame, path: str, replace_all: bool = False, months: Sequence[str] = ()) -> None:
     """Write a month-partitioned table.
 
     ``replace_all`` creates the table (the folder must not exist yet). Otherwise the table is
-    updated in place: only the months present in ``df`` are replaced (dynamic partition
-    overwrite, committed per job), every other month stays untouched.
+    updated in place: only the months present in ``df`` and those of ``months`` are replaced (dynamic
+    partition overwrite, committed per job), every other month stays untouched. One of ``months``
+    that has no rows left gets a row without a date, which ``read_partitioned`` skips.
     """
-    out = with_month(df).write.partitionBy(PART_COLUMN)
+    rows = with_month(df)
+    if months:
+        listed = df.sparkSession.createDataFrame([(m,) for m in months], f"{PART_COLUMN} string")
+        emptied = listed.join(rows.select(PART_COLUMN).distinct(), PART_COLUMN, "left_anti")
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
+    # Rows of a month go to few tasks, so that it gets few files; adaptive execution splits large months.
+    out = rows.hint("rebalance", F.col(PART_COLUMN)).write.partitionBy(PART_COLUMN)
     if replace_all:
         out.mode("errorifexists").parquet(path)
     else:
@@ -43,7 +52,8 @@ def write_partitioned(df: DataFrame, path: str, replace_all: bool = False) -> No
 
 
 def read_partitioned(spark, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    """The rows of a month-partitioned table."""
+    return spark.read.parquet(path).where(F.col("date").isNotNull()).select(*columns)
 
 
 def document_updates(documents: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
@@ -61,8 +71,8 @@ def merge_documents_into_history(case_records: DataFrame, documents: DataFrame,
     """Merge the documents into the landed rows and write the result as the case history.
 
     The history is published as a new version of ``history_path``, month by month, so a rerun
-    replaces what readers see with the same table. Returns the rows as written. Unreadable documents are written, as a new
-    version, to ``rejects_path``.
+    replaces what readers see with the same table. Returns the rows as written. Unreadable
+    documents are written, as a new version, to ``rejects_path``.
     """
     parsed = parse_once(documents)
     rejects = rejected_documents(documents, parsed=parsed)
@@ -100,7 +110,7 @@ def upsert_case_panel(case_records: DataFrame, documents: DataFrame,
 
     For every month an update touches (or whose first day follows an updated day) the panel
     rows are recomputed from the merged history of that month and the day before it, then
-    those month partitions are replaced; other months are left as they are. Applying the same
+    those month partitions are replaced, also by nothing; other months are left as they are. Applying the same
     documents again rewrites the same rows with the same values. Returns the rewritten rows.
     """
     updates = cut_lineage(document_updates(documents))
@@ -114,5 +124,5 @@ def upsert_case_panel(case_records: DataFrame, documents: DataFrame,
     merged = merge_case_updates(typed, updates.where(in_scope))
     recomputed = case_panel_from_daily(merged).where(month_of.isin(months))
     fresh = cut_lineage(recomputed.select(*PANEL_COLUMNS))
-    write_partitioned(fresh, panel_path)
+    write_partitioned(fresh, panel_path, months=months)
     return fresh

@@ -6,11 +6,8 @@ One engine answers any number of specs at once; a single report is a batch of on
 Plan shape, per batch:
 
 1. spec-entity pairs (one row per spec and distinct name) join the panel on ``country`` with the
-   date range as an extra condition. The panel leaves its window already hash-partitioned by
-   ``country``, so only the pair side is shuffled. A name requested by a large share of specs
-   would make one join partition heavy; such hot names are joined instead against a broadcast
-   of their panel rows (at most 100 names, one row per name and day), so their pairs never
-   shuffle and spread over all tasks.
+   date range as an extra condition. Batches read the panel from a published table, so both sides
+   are shuffled and adaptive execution can split a name that many specs ask for.
 2. The joined rows take the day's index move from the index, broadcast when its row count is
    bounded (see ``join_daily_index``); dates without an index row drop out.
 3. One grouped aggregation per (spec, year, period), then a running total in a window
@@ -27,7 +24,7 @@ from pyspark.sql import functions as F
 
 from series_lens.functions.dates import choose_grain, period_label, period_of
 from series_lens.functions.keys import metric_name
-from series_lens.operators.joins import join_daily_index, skew_split_join
+from series_lens.operators.joins import join_daily_index
 
 REPORT_COLUMNS = ["grain", "year", "period", "label", "metric", "index_move", "index_running"]
 MOVE_TYPE = "decimal(38,4)"
@@ -45,8 +42,7 @@ def metric_value(metric) -> F.Column:
 
 
 def report_rows(panel: DataFrame, index: DataFrame, pairs: DataFrame,
-                index_once: bool = False, index_span_days: int | None = None,
-                hot_names: list | None = None, **hot_options) -> DataFrame:
+                index_once: bool = False, index_span_days: int | None = None) -> DataFrame:
     """Report rows for many specs.
 
     ``pairs``: ``spec_id, country, start, end, metric, grain``, one row per spec and distinct
@@ -55,17 +51,11 @@ def report_rows(panel: DataFrame, index: DataFrame, pairs: DataFrame,
 
     With ``index_once`` the index move of a period sums each date once, however many
     territories joined it; otherwise it sums over joined rows (once per territory).
-
-    Names asked for by a large share of specs are found first (``hot_names=None``; pass ``[]``
-    to skip) and joined against a broadcast slice of the panel, see ``skew_split_join``.
     """
     p = panel.select("date", F.col("country").alias("_name"), *METRICS)
 
-    def cond(a: DataFrame, b: DataFrame):
-        return (a["country"] == b["_name"]) & (b["date"] >= a["start"]) & (b["date"] <= a["end"])
-
-    joined = skew_split_join(pairs, p, "country", cond, small_key="_name", hot=hot_names,
-                             **hot_options).select(
+    asked = ((pairs["country"] == p["_name"]) & (p["date"] >= pairs["start"]) & (p["date"] <= pairs["end"]))
+    joined = pairs.join(p, asked).select(
         "spec_id", "grain", "date", metric_value(F.col("metric")).alias("value"))
     joined = join_daily_index(joined, index, ["diff"], span_days=index_span_days)
     period = period_of(F.col("grain"), F.col("date")).alias("period")
@@ -122,5 +112,5 @@ def compare_report(panel: DataFrame, index: DataFrame, start, end,
     in_range = F.col("date").between(F.lit(start), F.lit(end))
     span = max((end - start).days + 1, 0)
     rows = report_rows(panel.where(in_range), index.where(in_range), pairs,
-                       index_once=index_once, index_span_days=span, hot_names=[])
+                       index_once=index_once, index_span_days=span)
     return rows.select(*REPORT_COLUMNS).orderBy("year", "period")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from series_lens.functions.dates import choose_grain
 from series_lens.functions.keys import metric_name, request_key
+from series_lens.workspace import cut_lineage
 
 MISSING_DATES = "missing_dates"
 NO_ENTITIES = "no_entities"
@@ -93,68 +94,88 @@ def popular_territories(requests: DataFrame) -> DataFrame:
     return names.where(F.col("name").isNotNull()).groupBy("name").agg(F.count("*").cast("long").alias("requests"))
 
 
-_DECISION = "array<struct<request_id:bigint,hit:boolean,served_by:bigint>>"
+def _later_entries(rows: DataFrame, summary: DataFrame, ttl: int) -> DataFrame:
+    """Requests that open a further entry in bursts that outlast the first: ``request_key, entry``.
 
-
-def _resolve_in_order(items: F.Column, ttl_micros: int) -> F.Column:
-    """Walk ``(t, request_id)`` items in order: a request is a hit while it falls less than the
-    lifetime after the current entry's opening, otherwise it opens a new entry. Hits never
-    extend an entry. Runs as a JVM fold over the (sorted) items of one burst."""
-    init = F.struct(F.lit(None).cast("long").alias("ot"), F.lit(None).cast("long").alias("oid"),
-                    F.array().cast(_DECISION).alias("out"))
-
-    def step(acc, x):
-        hit = acc["ot"].isNotNull() & ((x["t"] - acc["ot"]) < F.lit(ttl_micros))
-        oid = F.when(hit, acc["oid"]).otherwise(x["request_id"])
-        decided = F.struct(x["request_id"].alias("request_id"), hit.alias("hit"),
-                           oid.alias("served_by"))
-        return F.struct(F.when(hit, acc["ot"]).otherwise(x["t"]).alias("ot"), oid.alias("oid"),
-                        F.concat(acc["out"], F.array(decided)).alias("out"))
-
-    return F.aggregate(items, init, step)["out"]
+    Every request is linked to the first one at least the lifetime after it. Starting from the
+    bursts' first requests, the links are followed by repeated doubling: each round joins the
+    entries found so far with links twice as long, so a burst of n entries takes log2(n) rounds.
+    """
+    by_key = Window.partitionBy("request_key").orderBy("bucket")
+    of_burst = Window.partitionBy("request_key", "burst")
+    # A burst leaves no bucket empty, so its second next bucket is the second next row.
+    long = summary.select(
+        "request_key", "bucket", "burst", "opener",
+        F.when(F.lead("burst", 2).over(by_key) == F.col("burst"), F.lead("first", 2).over(by_key)).alias("after"),
+        F.max("last_t").over(of_burst).alias("burst_end"),
+    ).where(F.col("burst_end") - F.col("opener.t") >= ttl)
+    moments = (rows.join(long, ["request_key", "bucket"])
+               .groupBy("request_key", "burst", "bucket", "t").agg(
+                   F.min(F.struct("t", "request_id")).alias("entry"), F.first("after").alias("after")))
+    # A request's successor lies in the next bucket at or after the same place, or opens the one after.
+    asking = moments.select("request_key", "burst", (F.col("bucket") + 1).alias("bucket"), (F.col("t") + ttl).alias("t"),
+                            F.col("t").alias("asked_by"), "after")
+    backwards = (Window.partitionBy("request_key", "burst", "bucket")
+                 .orderBy(F.desc("t"), F.asc_nulls_first("asked_by"))
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    links = (moments.drop("after").unionByName(asking, allowMissingColumns=True)
+             .withColumn("next", F.coalesce(F.last("entry", ignorenulls=True).over(backwards), "after"))
+             .where(F.col("asked_by").isNotNull() & F.col("next").isNotNull())
+             .select("request_key", F.col("asked_by").alias("t"), "next"))
+    links = cut_lineage(links)
+    found = long.select("request_key", F.col("opener").alias("entry")).distinct()
+    entries = found.limit(0)
+    while not links.isEmpty():
+        found = found.withColumn("t", F.col("entry.t"))
+        reached = cut_lineage(found.join(links, ["request_key", "t"]).select("request_key", F.col("next").alias("entry")))
+        entries = entries.unionByName(reached)
+        found = found.drop("t").unionByName(reached)
+        following = links.select("request_key", F.col("t").alias("via"), F.col("next").alias("beyond"))
+        links = cut_lineage(links.withColumn("via", F.col("next.t")).join(following, ["request_key", "via"])
+                            .select("request_key", "t", F.col("beyond").alias("next")))
+    return entries
 
 
 def reuse_fresh_reports(requests: DataFrame, ttl_seconds: int = CACHE_SECONDS) -> DataFrame:
     """Which valid requests a result cache of ``ttl_seconds`` would have served.
 
-    Requests are grouped by request key and taken in submission order (ties by id). A request
-    arriving at least the lifetime after the previous identical one starts a *burst* and is
-    always a miss, so bursts are independent.
+    Requests for the same report are taken in submission order (ties by id). A request arriving at
+    least the lifetime after the previous identical one starts a *burst* and is always a miss, so
+    bursts are independent.
 
     Time is cut into buckets as long as the lifetime. Consecutive requests less than the
     lifetime apart lie in the same or adjacent buckets, so a burst can only start at the first
     request of a bucket, and whether it does follows from the previous non-empty bucket's last
     request. Bursts are therefore found from one summary row per (key, bucket) -- a window
     whose size per key is bounded by the time span divided by the lifetime, however many
-    requests share a key. Every request less than the lifetime after its burst's first request
-    is a hit served by it (an equi-join on (key, bucket)). Only the rest of a burst that
-    outlasts the lifetime is walked in order, by a fold over that remainder.
+    requests share a key. Further entries of long bursts come from ``_later_entries``. A bucket holds
+    at most one entry's opening, so a request is served by that of its own bucket or of the one before.
     """
     ttl = ttl_seconds * 1_000_000
     rows = valid_requests(requests).select(
         spec_column().alias("request_key"), "request_id",
         F.unix_micros(F.col("submitted_at")).alias("t"))
-    rows = rows.withColumn("bucket", F.floor(F.col("t") / F.lit(ttl)).cast("long"))
+    rows = cut_lineage(rows.withColumn("bucket", F.floor(F.col("t") / F.lit(ttl)).cast("long")))
     summary = rows.groupBy("request_key", "bucket").agg(
         F.min(F.struct("t", "request_id")).alias("first"), F.max("t").alias("last_t"))
     by_key = Window.partitionBy("request_key").orderBy("bucket")
     upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     gap = F.col("first.t") - F.lag("last_t").over(by_key)
-    starts = F.coalesce(gap >= F.lit(ttl), F.lit(True))
-    summary = summary.select(
-        "request_key", "bucket",
-        F.sum(starts.cast("int")).over(upto).alias("burst"),
-        F.last(F.when(starts, F.col("first")), ignorenulls=True).over(upto).alias("opener"))
-    placed = rows.join(summary, ["request_key", "bucket"])
-    first_entry = (F.col("t") - F.col("opener.t")) < F.lit(ttl)
-    settled = placed.where(first_entry).select(
-        "request_id", (F.col("request_id") != F.col("opener.request_id")).alias("hit"),
-        F.col("opener.request_id").alias("served_by"))
-    rest = (placed.where(~first_entry)
-            .groupBy("request_key", "burst")
-            .agg(F.array_sort(F.collect_list(F.struct("t", "request_id"))).alias("items"))
-            .select(F.inline(_resolve_in_order(F.col("items"), ttl))))
-    return settled.unionByName(rest)
+    summary = summary.withColumn("starts", F.coalesce(gap >= F.lit(ttl), F.lit(True)))
+    summary = cut_lineage(summary.select(
+        "request_key", "bucket", "first", "last_t", "starts",
+        F.sum(F.col("starts").cast("int")).over(upto).alias("burst"),
+        F.last(F.when(F.col("starts"), F.col("first")), ignorenulls=True).over(upto).alias("opener")))
+    entries = (summary.where("starts").select("request_key", F.col("first").alias("entry"))
+               .unionByName(_later_entries(rows, summary, ttl)))
+    bucket = F.floor(F.col("entry.t") / F.lit(ttl)).cast("long")
+    serving = entries.select("request_key", "entry", F.explode(F.array(bucket, bucket + 1)).alias("bucket"),
+                             bucket.alias("opened")).groupBy("request_key", "bucket").agg(
+        F.max(F.when(F.col("opened") == F.col("bucket"), F.col("entry"))).alias("own"),
+        F.max(F.when(F.col("opened") < F.col("bucket"), F.col("entry"))).alias("before"))
+    served_by = F.when(F.col("own.t") <= F.col("t"), F.col("own.request_id")).otherwise(F.col("before.request_id"))
+    return (rows.join(serving, ["request_key", "bucket"]).withColumn("served_by", served_by)
+            .select("request_id", (F.col("request_id") != F.col("served_by")).alias("hit"), "served_by"))
 
 
 def request_traffic(requests: DataFrame, ttl_seconds: int = CACHE_SECONDS) -> DataFrame:

@@ -1,10 +1,10 @@
 """Feed documents: JSON envelopes ``{"records": [...]}`` turned into flat, typed rows.
 
-Each body is parsed once into a VARIANT with ``try_parse_json``; unreadable text becomes NULL
-instead of failing the job. Record members are then read with ``try_variant_get`` against a
-declared type per member, so ``7`` and ``"7"`` both give 7, while ``""``, null, a missing member or
-other text give NULL. Parsing is per row, so the work spreads over all tasks however the
-documents are distributed; no document passes through the driver.
+Each body is read once with ``from_json`` against a declared schema that takes every member as
+text, so documents of any size are read and unreadable text gives NULL instead of failing the job.
+Counts are then taken from the text: ``7``, ``7.0`` and ``"7"`` all give 7, while ``""``, null, a missing
+member, a fraction or other text give NULL. Of a member given twice the last counts. Parsing is per
+row, so the work spreads over all tasks however the documents are distributed.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ TEXT_MEMBERS = [
 # Count members of a case record, landed as integers.
 COUNT_MEMBERS = ["cases", "deaths", "popData2019"]
 
+# Types of all members that are read.
+CASE_RECORD_MEMBERS = {**{m: "string" for m in TEXT_MEMBERS}, **{m: "bigint" for m in COUNT_MEMBERS}}
+
 # Column order of landed feed records.
 RECORD_COLUMNS = [
     "doc_id", "fetched_at", "dateRep", "cases", "deaths", "countriesAndTerritories",
@@ -30,32 +33,60 @@ INVALID_JSON = "invalid_json"
 NO_RECORDS = "no_records"
 
 
-def _member(rec: Column, name: str, type_name: str) -> Column:
-    return F.try_variant_get(rec, f"$.{name}", type_name)
+# What follows a body when it is parsed, to show that the text ends where its JSON value does.
+_END = '{"end_of_text":true}'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parsed_documents(documents: DataFrame, body: str = "body") -> DataFrame:
-    """Documents with ``doc``, the parsed body, and ``records``, the records array or NULL.
+def _with_records(texts: DataFrame, body: str, field: str, members: dict[str, str]) -> DataFrame:
+    """Replace the JSON text ``body`` by ``reject_reason`` and ``records``.
 
-    The body text itself is dropped once parsed.
+    ``records`` holds the objects of the ``field`` array, with the given members as text. It is NULL
+    exactly where ``reject_reason`` is set: ``invalid_json`` for text that is not one JSON value,
+    ``no_records`` for other values without an array of objects.
     """
-    doc = F.try_parse_json(F.col(body))
-    return (documents.withColumn("doc", doc).drop(body)
-            .withColumn("records", F.try_variant_get(F.col("doc"), "$.records", "array<variant>")))
+    framed = F.concat(F.lit("["), F.col(body), F.lit(f",{_END}]"))
+    record = ", ".join(f"`{m}`: string" for m in members)
+    envelope = f"array<struct<`{field}`: array<struct<{record}>>, end_of_text: boolean>>"
+    parsed = texts.withColumn("_parsed", F.from_json(framed, envelope, _STRICT))
+    # Values other than objects do not fit the envelope; a plain reading tells whether they are JSON.
+    values = F.from_json(framed, "array<string>", _STRICT)
+    is_envelope = (F.size("_parsed") == 2) & F.get("_parsed", F.lit(1))["end_of_text"]
+    is_json = (F.size(values) == 2) & (F.get(values, F.lit(1)) == _END)
+    records = F.get("_parsed", F.lit(0))[field]
+    usable = records.isNotNull() & ~F.exists(records, lambda r: r.isNull())
+    reason = (F.when(F.coalesce(is_envelope, F.lit(False)), F.when(~F.coalesce(usable, F.lit(False)), NO_RECORDS))
+              .when(F.coalesce(is_json, F.lit(False)), NO_RECORDS).otherwise(INVALID_JSON))
+    return (parsed.withColumn("reject_reason", reason)
+            .withColumn("records", F.when(F.col("reject_reason").isNull(), records)).drop(body, "_parsed"))
+
+
+def _member(name: str, type_name: str) -> Column:
+    """A record's member, counts as whole numbers."""
+    text = F.col(f"rec.{name}")
+    if type_name != "bigint":
+        return text.cast(type_name).alias(name)
+    number = text.try_cast("decimal(38,9)")
+    whole = F.when(number == F.floor(number), number).try_cast("bigint")
+    return F.coalesce(text.try_cast("bigint"), whole).alias(name)
+
+
+def parsed_documents(documents: DataFrame, body: str = "body") -> DataFrame:
+    """Documents with ``records``, their case records as text, and ``reject_reason``, NULL for
+    documents that can be landed. The body text itself is dropped once parsed."""
+    return _with_records(documents, body, "records", CASE_RECORD_MEMBERS)
 
 
 def rejected_documents(documents: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """``doc_id, fetched_at, reason`` for bodies that cannot be landed.
 
     ``invalid_json`` when the body is not JSON text (for example cut short); otherwise
-    ``no_records`` when the records member is missing, NULL or not an array. An empty records
-    array is a valid document with nothing to land. ``parsed`` reuses ``parsed_documents``.
+    ``no_records`` when the records member is missing, NULL or not an array of objects. An empty
+    records array is a valid document with nothing to land. ``parsed`` reuses ``parsed_documents``.
     """
     p = parsed if parsed is not None else parsed_documents(
         documents.select("doc_id", "fetched_at", "body"))
-    reason = (F.when(F.col("doc").isNull(), F.lit(INVALID_JSON))
-              .when(F.col("records").isNull(), F.lit(NO_RECORDS)))
-    return (p.select("doc_id", "fetched_at", reason.alias("reason"))
+    return (p.select("doc_id", "fetched_at", F.col("reject_reason").alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
@@ -71,24 +102,13 @@ def document_records(documents: DataFrame, with_position: bool = False,
         documents.select("doc_id", "fetched_at", "body"))
     exploded = p.select("doc_id", "fetched_at",
                         F.posexplode("records").alias("record_pos", "rec"))
-    cols = []
-    for name in RECORD_COLUMNS:
-        if name in ("doc_id", "fetched_at"):
-            cols.append(F.col(name))
-        elif name in COUNT_MEMBERS:
-            cols.append(_member(F.col("rec"), name, "bigint").alias(name))
-        else:
-            cols.append(_member(F.col("rec"), name, "string").alias(name))
+    cols = [_member(c, CASE_RECORD_MEMBERS[c]) if c in CASE_RECORD_MEMBERS else F.col(c)
+            for c in RECORD_COLUMNS]
     if with_position:
         cols.append(F.col("record_pos").cast("long").alias("record_pos"))
     return exploded.select(*cols)
 
 
-# Record members of the case feed, as read from JSON envelope files.
-CASE_RECORD_MEMBERS = {**{m: "string" for m in TEXT_MEMBERS},
-                       **{m: "bigint" for m in COUNT_MEMBERS}}
-
-
 def read_json_records(spark, path: str, field: str = "records",
                       members: dict[str, str] | None = None) -> DataFrame:
     """One flat row per element of the ``field`` array of every JSON file under ``path``.
@@ -96,12 +116,10 @@ def read_json_records(spark, path: str, field: str = "records",
     Each file is one UTF-8 JSON document (e.g. a fetched feed response) and is read whole, so
     the work spreads by file. Members are read with declared types (text members keep numbers
     as text, count members accept numbers and numeric strings); files that are not JSON or lack
-    the array contribute no rows. ``source`` names the file each row came from.
+    an array of objects contribute no rows. ``source`` names the file each row came from.
     """
     members = members or CASE_RECORD_MEMBERS
     files = spark.read.option("wholetext", True).text(path).select(
-        F.input_file_name().alias("source"), F.try_parse_json("value").alias("doc"))
-    recs = files.select("source", F.explode(
-        F.try_variant_get(F.col("doc"), f"$.{field}", "array<variant>")).alias("rec"))
-    return recs.select("source", *[_member(F.col("rec"), m, t).alias(m)
-                                   for m, t in members.items()])
+        F.input_file_name().alias("source"), "value")
+    recs = _with_records(files, "value", field, members).select("source", F.explode("records").alias("rec"))
+    return recs.select("source", *[_member(m, t) for m, t in members.items()])

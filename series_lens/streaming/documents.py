@@ -27,7 +27,8 @@ from series_lens.plans.history import (
 )
 from series_lens.sources.documents import rejected_documents
 from series_lens.sources.tables import typed_case_rows
-from series_lens.workspace import cut_lineage, path_exists
+from series_lens.sources.versions import current_version, new_version_id, publish
+from series_lens.workspace import cut_lineage
 
 HISTORY_SCHEMA = ("date date, country string, continent string, cases long, deaths long, "
                   "doc_id long, fetched_at timestamp, record_pos long, month string")
@@ -43,11 +44,14 @@ def read_history(spark: SparkSession, history_path: str, months: list[str] | Non
 
 
 def start_history(case_records: DataFrame, history_path: str) -> None:
-    """Write the landed rows as the starting history, unless a history already exists."""
+    """Write the landed rows as the starting history, unless a history already exists.
+
+    A marker is set once the history is complete, so a start that broke off is done again.
+    """
     spark = case_records.sparkSession
-    if not path_exists(spark, f"{history_path}/_SUCCESS"):
-        write_partitioned(base_history(typed_case_rows(case_records)), history_path,
-                          replace_all=True)
+    if current_version(spark, history_path) is None:
+        write_partitioned(base_history(typed_case_rows(case_records)), history_path)
+        publish(spark, history_path, new_version_id())
 
 
 def merge_batch(spark: SparkSession, documents: DataFrame, history_path: str,

@@ -7,14 +7,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from series_lens import jobs
-from series_lens.operators.joins import hot_keys
 from series_lens.operators.basket import build_basket_index
 from series_lens.operators.panel import build_case_panel
 from series_lens.plans.batch import compare_report_batch, report_json_series
 from series_lens.plans.report import compare_report
 from series_lens.plans.requests import (
     popular_territories,
-    request_specs,
     reuse_fresh_reports,
     validate_requests,
 )
@@ -87,16 +85,21 @@ def test_saved_report_names_include_coded_territories(spark, root):
     assert {"velkarad", "Unknown land 12", "Velkarad"} <= names
 
 
-def test_hot_names_split_gives_the_plain_answer(spark, root):
-    tables = f"{root}/sf0.01"
-    panel = jobs.build_case_panel(spark, tables)
-    index = jobs.build_basket_index(spark, tables)
-    reqs = jobs._requests(spark, tables)
-    plain = compare_report_batch(panel, index, reqs, min_rows=10**12)
-    split = compare_report_batch(panel, index, reqs, min_rows=1, fraction=0.02)
-    assert_same_rows(*spark_rows(split), *spark_rows(plain))
-    pairs = request_specs(reqs).select(F.explode("entities").alias("country"))
-    assert "Velkarad" in hot_keys(pairs, "country", min_rows=1)
+def test_stored_reports_answer_like_fresh_ones(spark, root):
+    tables = f"{root}/sf0.001"
+    answered = jobs.serve_stored_reports(spark, tables)
+    assert_same_rows(*spark_rows(answered.drop("served_by")), *spark_rows(jobs.compare_report_batch(spark, tables)))
+    served = answered.select("request_id", "served_by").distinct()
+    decided = jobs.reuse_fresh_reports(spark, tables).select("request_id", "served_by")
+    assert served.count() > 0 and served.exceptAll(decided).isEmpty()
+
+
+def test_a_batch_scans_the_panel_once(spark, root):
+    tables = f"{root}/sf0.001"
+    reports = compare_report_batch(jobs.build_case_panel(spark, tables), jobs._served_index(spark, tables),
+                                   jobs._requests(spark, tables))
+    plan = reports._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("cases_rel_diff#") > 0 and plan.count("parquet") == 1
 
 
 def test_stored_reports_are_reused_only_while_fresh(spark):
@@ -139,6 +142,20 @@ def test_reuse_across_bucket_edges_and_long_bursts(spark):
     assert got == want
 
 
+def test_a_continuously_requested_report(spark):
+    same = (D(2020, 3, 1), D(2020, 3, 31), "cases", False, ["Germany"])
+    steps, seconds = [1, 7, 0, 40, 299, 3, 120, 0, 250, 11], 0
+    reqs, want, opened = [], {}, None
+    for n in range(600):  # made-up requests, never 300 seconds apart, with ties; the cache walked by hand
+        seconds += steps[(n * n) % 10]
+        reqs.append((n, T0 + dt.timedelta(seconds=seconds), *same))
+        if opened is None or seconds - opened[0] >= 300:
+            opened = (seconds, n)
+        want[n] = (n != opened[1], opened[1])
+    got = {r.request_id: (r.hit, r.served_by) for r in reuse_fresh_reports(_requests(spark, reqs)).collect()}
+    assert len({by for _, by in want.values()}) > 50 and got == want
+
+
 def test_popular_names_count_each_request_once(spark):
     reqs = _requests(spark, [
         (1, T0, D(2020, 3, 1), D(2020, 3, 9), None, False, ["A", "A", None, "b"]),
