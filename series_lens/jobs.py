@@ -113,10 +113,10 @@ def _saved_report(spark, tables_dir, start: str, end: str, measure: str, relativ
                   index_once: bool = False) -> DataFrame:
     """A report on the saved names. Only their rows of the range, and of the day before it for the
     changes of its first day, go into the panel."""
-    names = cut_lineage(_report_names(spark, tables_dir))
+    names = _report_names(spark, tables_dir)
     day_before = F.date_sub(F.lit(start).cast("date"), 1)
-    rows = filters.filter_entities(_typed_cases(spark, tables_dir), names)
-    rows = filters.filter_date_range(rows, day_before, end)
+    rows = filters.filter_date_range(_typed_cases(spark, tables_dir), day_before, end)
+    rows = rows.join(names, "country", "left_semi")
     return report.compare_report(panel.build_case_panel(rows, PANEL_CONTINENT), _index(spark, tables_dir),
                                  start, end, names, measure=measure, relative=relative, index_once=index_once)
 
