@@ -1,6 +1,6 @@
 """The served case panel: one row per territory and day with the previous calendar day's counts.
 
-Plan shape: one hash aggregation on (date, country) removes repeated reports (with map-side
+Plan shape: one sort-based aggregation on (date, country) removes repeated reports (with map-side
 partial aggregation, so exact repeats collapse before the shuffle), then one shuffle by country
 feeds a window that reads the previous row. A territory holds at most one row per calendar day,
 so each window partition is bounded by the number of days in the feed, however many territories
