@@ -75,31 +75,49 @@ def with_neighbours(features: np.ndarray, n_lines: np.ndarray) -> np.ndarray:
     return np.concatenate([features, before, after, np.ones((len(features), 1), np.float32)], 1)
 
 
-def forward_backward(odds: np.ndarray, n_lines: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Marginals of (bad, good) per line, expected label pairs, and the log of the total weight.
+def forward_backward(odds: np.ndarray, n_lines: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's probability of being good, and the expected number of label pairs.
 
     ``odds`` are a line's log odds of being good; ``links`` the 2 x 2 log weights of a label after
-    another. All documents advance by one line at a time, longest first.
+    another. All documents advance by one line at a time, longest first, so that the lines of one
+    step lie together.
     """
     order = np.argsort(-n_lines, kind="stable")
     starts = (np.cumsum(n_lines) - n_lines)[order]
     lengths = n_lines[order]
-    weight = np.exp(np.stack([-odds, odds], 1).clip(-60, 60) / 2)
-    step = np.exp(links)
-    ahead, back, scale = np.empty_like(weight), np.ones_like(weight), np.empty(len(weight))
-    active = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), "left")
-    for t, n in enumerate(active):
-        at = starts[:n] + t
-        reached = weight[at] * (ahead[at - 1] @ step if t else 1.0)
-        scale[at] = reached.sum(1)
-        ahead[at] = reached / scale[at, None]
+    active = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), "left").tolist()
+    steps = [slice(end - n, end) for n, end in zip(active, np.cumsum(active, dtype=np.int64).tolist(), strict=True)]
+    place = np.concatenate([np.empty(0, np.int64), *(starts[:n] + t for t, n in enumerate(active))])
+    good = np.exp(odds.clip(-60, 60) / 2)[place]
+    bad = 1 / good
+    (bad_bad, bad_good), (good_bad, good_good) = np.exp(links).tolist()
+    ahead_bad, ahead_good = np.empty_like(good), np.empty_like(good)
+    back_bad, back_good = np.ones_like(good), np.ones_like(good)
+    for t, (n, at) in enumerate(zip(active, steps, strict=True)):
+        if t:
+            before = slice(steps[t - 1].start, steps[t - 1].start + n)
+            b, g = ahead_bad[before], ahead_good[before]
+            reached_bad = bad[at] * (b * bad_bad + g * good_bad)
+            reached_good = good[at] * (b * bad_good + g * good_good)
+        else:
+            reached_bad, reached_good = bad[at], good[at]
+        total = reached_bad + reached_good
+        ahead_bad[at], ahead_good[at] = reached_bad / total, reached_good / total
+        # The way back needs the weights over the step's total.
+        bad[at] /= total
+        good[at] /= total
     pairs = np.zeros((2, 2))
     for t in range(len(active) - 1, 0, -1):
-        at = starts[:active[t]] + t
-        later = weight[at] * back[at] / scale[at, None]
-        pairs += step * (ahead[at - 1].T @ later)
-        back[at - 1] = later @ step.T
-    return ahead * back, pairs, float(np.log(scale).sum())
+        at, before = steps[t], slice(steps[t - 1].start, steps[t - 1].start + active[t])
+        later_bad, later_good = bad[at] * back_bad[at], good[at] * back_good[at]
+        b, g = ahead_bad[before], ahead_good[before]
+        pairs += [[b @ later_bad * bad_bad, b @ later_good * bad_good],
+                  [g @ later_bad * good_bad, g @ later_good * good_good]]
+        back_bad[before] = later_bad * bad_bad + later_good * bad_good
+        back_good[before] = later_bad * good_bad + later_good * good_good
+    marginals = np.empty_like(good)
+    marginals[place] = ahead_good * back_good
+    return marginals, pairs
 
 
 @dataclass
@@ -112,7 +130,7 @@ class LineField:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The length-weighted share of good lines of each text."""
         features, size, n_lines = line_features(texts)
-        good = forward_backward(with_neighbours(features, n_lines) @ self.weights, n_lines, self.links)[0][:, 1]
+        good = forward_backward(with_neighbours(features, n_lines) @ self.weights, n_lines, self.links)[0]
         starts = np.cumsum(n_lines) - n_lines
         weight = np.maximum(size, 1).astype(float)
         return np.clip(np.add.reduceat(good * weight, starts) / np.add.reduceat(weight, starts), 0, 1)
@@ -135,8 +153,10 @@ def fit_field(features: np.ndarray, n_lines: np.ndarray, good: np.ndarray) -> Li
     observed = np.diag([((n_lines - 1) * (1 - good)).sum(), ((n_lines - 1) * good).sum()])
     mean, spread = np.zeros_like(values), np.zeros_like(values)
     for k in range(1, STEPS + 1):
-        marginals, pairs, _ = forward_backward(inputs @ values[:size], n_lines, values[size:].reshape(2, 2))
-        slope = np.concatenate([inputs.T @ (label - marginals[:, 1]), (observed - pairs).ravel()]) / len(label)
+        odds = (inputs @ values[:size].astype(np.float32)).astype(float)
+        marginals, pairs = forward_backward(odds, n_lines, values[size:].reshape(2, 2))
+        missing = (label - marginals).astype(np.float32)
+        slope = np.concatenate([inputs.T @ missing, (observed - pairs).ravel()]) / len(label)
         slope -= PENALTY * values
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.999 * spread + 0.001 * slope ** 2
