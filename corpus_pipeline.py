@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from series_lens.llm import line_dedup, ngram_join, quality_classifier, queries, substring_dedup
 from series_lens.llm.storage import stored
 
+# Near duplicates share at least so many percent of their distinct runs of so many words.
+NEAR_WORDS, NEAR_PERCENT = 5, 80
+
 
 def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
     """The given columns, with ``n_chars`` counted anew."""
@@ -33,7 +36,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates; a document without an id stays."""
-    others = ngram_join.group_documents(docs.select("doc_id", "text")).where("doc_id != component_id")
+    others = ngram_join.group_documents(docs.select("doc_id", "text"), NEAR_WORDS, NEAR_PERCENT).where("doc_id != component_id")
     return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -6,8 +6,8 @@ columns at a time. That gives exact overlap counts; pairs below the overlap that
 are discarded. A block with many documents is cut into tiles of bounded size that meet in pairs, and
 a tile returns no more links than it has documents, enough to keep its documents connected.
 
-Two sets at the required similarity of 0.85 share no band with a probability of 6e-11, and more
-similar sets even less.
+Two sets exactly at a required similarity of 0.85 share no band with a probability of 6e-11, at 0.8
+with one of 5e-8, and more similar sets even less.
 
 Null and empty texts have no n-grams and are linked with nothing. Repeated rows belong to one group.
 Rows without a doc_id take part, but never name a group.
@@ -16,6 +16,7 @@ Rows without a doc_id take part, but never name a group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,17 +39,17 @@ _FACTORS, _SHIFTS = _draw[0] | np.uint64(1), _draw[1]
 _BAND = np.arange(BANDS, dtype=np.uint64)
 
 
-def ngram_sets(texts: pa.Array) -> list[np.ndarray]:
-    """Sorted distinct n-gram hashes of each text; fewer words than ``WORDS`` make one n-gram."""
+def ngram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
+    """Sorted distinct hashes of each text's runs of ``words`` words; a shorter text makes one n-gram."""
     body, offsets = text_bytes(texts)
     starts, ends, before = word_spans(body, offsets)
     hashes = hash_words(body, starts, ends, lower=True)
-    grams = hash_runs(hashes, WORDS)
+    grams = hash_runs(hashes, words)
     out = []
     for first, end in zip(before[:-1], before[1:], strict=True):
         n = end - first
-        if n >= WORDS:
-            out.append(np.unique(grams[first:end - WORDS + 1]))
+        if n >= words:
+            out.append(np.unique(grams[first:end - words + 1]))
         else:
             out.append(hash_runs(hashes[first:end], int(n)) if n else np.empty(0, np.uint64))
     return out
@@ -75,10 +76,10 @@ def hash_rows(values: np.ndarray) -> np.ndarray:
     return total
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            sets = ngram_sets(part.column("text"))
+            sets = ngram_sets(part.column("text"), words)
             keys = np.concatenate([bands(s) if len(s) else np.empty(0, np.uint64) for s in sets] or [np.empty(0, np.uint64)])
             cuts = np.concatenate([[0], np.cumsum([BANDS if len(s) else 0 for s in sets])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -88,7 +89,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "text_key", "n_shingles", "node", "bands"])
 
 
-def links_within(sets: list[np.ndarray]) -> np.ndarray:
+def links_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the smallest index among the sets it is connected with, by exact overlaps."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -103,7 +104,7 @@ def links_within(sets: list[np.ndarray]) -> np.ndarray:
         block = np.zeros((len(sets), min(BLOCK_COLUMNS, int(shared.sum()) - k)), np.float32)
         block[owner[low:high], column[low:high] - k] = 1
         overlap += block @ block.T
-    linked = (100 + PERCENT) * overlap.astype(np.float64) >= PERCENT * (sizes[:, None] + sizes[None, :])
+    linked = (100 + percent) * overlap.astype(np.float64) >= percent * (sizes[:, None] + sizes[None, :])
     np.fill_diagonal(linked, True)
     label = np.arange(len(sets))
     while True:
@@ -113,12 +114,12 @@ def links_within(sets: list[np.ndarray]) -> np.ndarray:
         label = lower
 
 
-def _link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_tiles(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Links within each tile of a partition whose rows are sorted by tile."""
     def links(texts: list[pa.Array]) -> pa.RecordBatch:
-        sets = {set_digest(s): s for part in texts for s in ngram_sets(part)}
+        sets = {set_digest(s): s for part in texts for s in ngram_sets(part, words)}
         names = list(sets)
-        label = links_within(list(sets.values()))
+        label = links_within(list(sets.values()), percent)
         far = np.flatnonzero(label != np.arange(len(names)))
         return pa.RecordBatch.from_arrays([pa.array([names[i] for i in far], pa.binary()),
                                            pa.array([names[label[i]] for i in far], pa.binary())], names=["a", "b"])
@@ -139,14 +140,17 @@ def _link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(held)
 
 
-def group_documents(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id, the smallest doc_id reachable over links, per row."""
+def group_documents(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """doc_id, n_shingles and component_id, the smallest doc_id reachable over links, per row.
+
+    Two documents are linked if they share at least ``percent`` % of their distinct runs of ``words`` words.
+    """
     keyed = documents.select(
         "doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"),
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     rows = stored(keyed.select("doc_id", "text", "text_key").mapInArrow(
-        _describe, f"doc_id {kind}, text_key long, n_shingles long, node binary, bands array<long>"), "ngram-sets")
+        partial(_describe, words=words), f"doc_id {kind}, text_key long, n_shingles long, node binary, bands array<long>"), "ngram-sets")
 
     # One row per distinct set, with the row whose text stands for it.
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc")
@@ -173,7 +177,7 @@ def group_documents(documents: DataFrame) -> DataFrame:
     texts = (keyed.select("doc", "text_key", "text").join(placed.hint("merge"), ["doc", "text_key"])
              .select("block_key", "tile", "text").repartition("block_key", "tile")
              .sortWithinPartitions("block_key", "tile"))
-    groups = components(texts.mapInArrow(_link_tiles, "a binary, b binary"))
+    groups = components(texts.mapInArrow(partial(_link_tiles, words=words, percent=percent), "a binary, b binary"))
 
     named = nodes.select("node", "first_id").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
