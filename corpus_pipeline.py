@@ -35,9 +35,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates; a document without an id stays."""
-    others = ngram_join.group_documents(docs.select("doc_id", "text"), NEAR_WORDS, NEAR_PERCENT).where("doc_id != component_id")
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates, the first by id; rows without an id come last.
+
+    Rows are told apart by a number of their own, so repeated and missing ids are judged like others.
+    Texts without words are in no group and stay.
+    """
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id())
+                  .withColumn("text_key", F.xxhash64("text")), "numbered-documents")
+    groups = ngram_join.group_documents(rows.select(F.col("row").alias("doc_id"), "text"), NEAR_WORDS, NEAR_PERCENT)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "row")
+    firsts = (groups.select(F.col("doc_id").alias("row"), "component_id")
+              .join(rows.select("row", "doc_id", "text_key"), "row")
+              .groupBy("component_id").agg(F.min(order)["row"].alias("row")))
+    return rows.join(firsts, "row", "left_semi").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -19,3 +19,16 @@ def test_a_copy_with_a_fifth_more_words_is_a_near_duplicate(spark, scratch):
     docs = _documents(spark, [(1, _words(0, 200)), (2, _words(0, 240)), (3, _words(1000, 200)), (4, _words(1000, 260))])
     kept = corpus_pipeline.keep_one_near_duplicate(spark, docs, scratch)
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark, scratch):
+    copied, repeated, unnamed = _words(0, 100), _words(1000, 100), _words(2000, 100)
+    docs = _documents(spark, [
+        (1, copied), (2, copied), (2, _words(3000, 100)),
+        (3, repeated), (3, repeated), (3, repeated),
+        (None, unnamed), (None, unnamed), (None, copied),
+        (4, ""), (4, ""), (None, None)])
+    kept = corpus_pipeline.keep_one_near_duplicate(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text or "") for r in kept.collect())) == sorted([
+        (1, copied), (2, _words(3000, 100)), (3, repeated), (0, unnamed), (4, ""), (4, ""), (0, "")])
