@@ -111,40 +111,47 @@ def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _with_next(prints: DataFrame) -> DataFrame:
-    """Add ``next_id`` and ``next_print``, those of the following document by id; after the last, the first.
+    """Add ``next_row`` and ``next_print``, those of the following document; after the last, the first.
 
-    Documents are numbered by ranges of ids. Each range finds followers inside, and only the first
+    Documents follow each other by id, those without one first, and under one id by a hash of the text.
+    They are dealt by ranges of that order. Each range finds followers inside, and only the first
     document of each range, one row per partition, is compared across ranges.
     """
-    ranged = stored(prints.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()), "print-ranges")
-    this = F.struct("doc_id", "print")
+    order = ["doc_id", "text_key", "row"]
+    ranged = stored(prints.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "print-ranges")
+    this = F.struct(*order, "print")
     heads = ranged.groupBy("part").agg(F.min(this).alias("head"))
     whole = Window.orderBy("part")
     after = heads.select("part", F.coalesce(
         F.lead("head").over(whole),
         F.first("head").over(whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("head"))
-    following = F.coalesce(F.lead(this).over(Window.partitionBy("part").orderBy("doc_id")), F.col("head"))
+    following = F.coalesce(F.lead(this).over(Window.partitionBy("part").orderBy(*order)), F.col("head"))
     return (ranged.join(F.broadcast(after), "part").withColumn("following", following)
-            .select("doc_id", "n_chars", "print", F.col("following.doc_id").alias("next_id"),
+            .select("row", "doc_id", "n_chars", "print", F.col("following.row").alias("next_row"),
                     F.col("following.print").alias("next_print")))
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint beside that of an edited text and of the next document.
 
-    The edited text has its last half replaced by the start of the next document.
+    The edited text has its last half replaced by the start of the next document. Each row of the table
+    is a document of its own, also without an id or with another's.
     """
-    documents = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # The place in the table's files names a row alike in every scan, so the texts need no numbering pass.
+    row = F.struct(F.col("_metadata.row_index").alias("place"), F.xxhash64("_metadata.file_path").alias("file"))
+    documents = _table(spark, tables_dir, "documents").select(
+        row.alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     links = stored(_with_next(stored(documents.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), fingerprints.fingerprint("text").alias("print")),
-        "prints")), "next-documents")
+        "row", "doc_id", F.xxhash64("text").alias("text_key"), F.length("text").cast("long").alias("n_chars"),
+        fingerprints.fingerprint("text").alias("print")), "prints")), "next-documents")
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    # Both joins read the texts dealt by doc_id in the same way, so they are shuffled once.
-    followed = links.withColumnRenamed("doc_id", "before_id").withColumnRenamed("next_id", "doc_id")
-    insertions = documents.join(followed, "doc_id").select(
-        F.col("before_id").alias("doc_id"), "n_chars", "print", "next_print",
+    # Both joins read the texts dealt by row in the same way, so they are shuffled once.
+    texts = documents.select("row", "text")
+    followed = links.withColumnRenamed("row", "before_row").withColumnRenamed("next_row", "row")
+    insertions = texts.join(followed, "row").select(
+        F.col("before_row").alias("row"), "doc_id", "n_chars", "print", "next_print",
         F.substring("text", F.lit(1), half).alias("inserted"))
-    edited = documents.join(insertions, "doc_id").withColumn("edited", F.concat(
+    edited = texts.join(insertions, "row").withColumn("edited", F.concat(
         F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), "inserted"))
     return (edited.select("doc_id", "n_chars", "print", "next_print", _text_digest("edited").alias("edited_sha256"),
                           fingerprints.fingerprint("edited").alias("edited_print"))

@@ -159,6 +159,17 @@ def test_fingerprints_estimate_common_word_runs(spark, folder, texts):
     assert found[16]["fingerprint"] == found[19]["fingerprint"]
 
 
+def test_fingerprints_of_missing_and_repeated_ids(spark, scratch):
+    rows = [(None, "no id " * 9), (1, "first one"), (2, "twice the same"), (2, "twice the same"), (2, "twice the same"), (3, "last of all")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{scratch}/documents.parquet")
+    found = queries.fingerprint_documents(spark, scratch).collect()
+    edited = []
+    for (i, text), (_, following) in zip(rows, [*rows[1:], rows[0]], strict=True):
+        half = len(text) // 2
+        edited.append((i or 0, len(text), _sha(text[:len(text) - half] + following[:half])))
+    assert sorted((r.doc_id or 0, r.n_chars, r.edited_sha256) for r in found) == sorted(edited)
+
+
 def test_shards_have_near_equal_sizes_and_gapless_places(spark, folder, texts):
     rows = queries.shard_documents(spark, folder).collect()
     assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == \
