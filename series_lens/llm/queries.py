@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from series_lens.llm import (best_fit_packing, fingerprints, line_dedup, nearest_neighbours, ngram_join,
+from series_lens.llm import (attention_scoring, best_fit_packing, fingerprints, line_dedup, nearest_neighbours, ngram_join,
                              piece_encoding, quality_classifier, sharding, substring_dedup, url_filter)
 from series_lens.llm.storage import stored
 from series_lens.workspace import new_run_dir
@@ -103,6 +103,14 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("score") >= quality_classifier.GOOD_FROM).cast("int").alias("predicted"))
 
 
+def score_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its log10 probability by a model that never saw the held-out fifth, and by word frequencies."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return attention_scoring.score_documents(documents, ~held_out, _tokenizer_file("piece_bpe_32k.model")).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 nearest vectors of every hundredth one, by Euclidean distance."""
     return nearest_neighbours.nearest(
