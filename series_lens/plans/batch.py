@@ -1,8 +1,8 @@
 """Answering a whole table of comparison requests in one job, and shaping the answers.
 
 Identical requests (same range, metric, grain and set of names, in any order) are answered once:
-the heavy panel join runs per distinct spec, and the rows are then attached to every request
-that asked for them. Rejected requests are skipped, never fatal, and kept as a side output by
+periods are added up from a roll-up of panel and index (see ``plans.rollup``) once per distinct spec, and
+the rows are then attached to every request that asked for them. Rejected requests are skipped, never fatal, and kept as a side output by
 ``run_report_batch``. Bounds, 0-1 scaling and the chart's JSON are shaped from the report rows
 with per-request windows and aggregates, each bounded by the request's number of periods.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from series_lens.functions.columns import round_outward
-from series_lens.plans.report import REPORT_COLUMNS, report_rows
+from series_lens.plans.report import REPORT_COLUMNS, finished_rows
 from series_lens.plans.requests import (
     CACHE_SECONDS,
     rejected_requests,
@@ -21,31 +21,42 @@ from series_lens.plans.requests import (
     reuse_fresh_reports,
     valid_requests,
 )
+from series_lens.plans.rollup import covering_cells, period_sums, report_rollup
 from series_lens.sources.versions import resolve, write_version
 from series_lens.workspace import cut_lineage
 
 BATCH_COLUMNS = ["request_id", *REPORT_COLUMNS]
 
 
-def compare_report_batch(panel: DataFrame, index: DataFrame, requests: DataFrame,
-                         index_once: bool = False) -> DataFrame:
+def shared_specs(requests: DataFrame) -> DataFrame:
+    """Valid requests with the spec they ask for (see ``request_specs``) and ``leader``, the first that asks for it."""
+    asked = cut_lineage(request_specs(requests))
+    leaders = asked.groupBy("spec_id").agg(F.min("request_id").alias("leader"))
+    return cut_lineage(asked.join(leaders, "spec_id").drop("spec_id"))
+
+
+def leading_specs(shared: DataFrame) -> DataFrame:
+    """Each distinct spec once, named by its leader."""
+    return (shared.where(F.col("request_id") == F.col("leader")).drop("request_id")
+            .withColumnRenamed("leader", "spec_id").dropDuplicates(["spec_id"]))
+
+
+def answer_requests(rollup: DataFrame, requests: DataFrame) -> DataFrame:
+    """Report rows for every valid request from the roll-up of a panel and an index (see ``report_rollup``)."""
+    shared = shared_specs(requests)
+    rows = finished_rows(period_sums(covering_cells(leading_specs(shared), rollup), rollup))
+    return (shared.select("request_id", F.col("leader").alias("spec_id")).join(rows, "spec_id")
+            .select(*BATCH_COLUMNS))
+
+
+def compare_report_batch(panel: DataFrame, index: DataFrame, requests: DataFrame) -> DataFrame:
     """Report rows for every valid request, keyed by (request_id, year, period).
 
     Each request gets exactly the rows the single report gives for its own range, names,
-    measure (deaths when missing), relative flag and grain. Pass ``panel`` as read from a published
-    table: it is then scanned once, and adaptive execution can split names and specs that a large
-    share of the requests has in common.
+    measure (deaths when missing), relative flag and grain. Panel and index are first rolled up by period;
+    to answer several batches from the same tables, keep the roll-up and call ``answer_requests``.
     """
-    # Keys and name lists are computed once; specs, names and owners reuse them.
-    with_spec = cut_lineage(request_specs(requests))
-    specs = with_spec.select("spec_id", "start", "end", "metric", "grain").dropDuplicates(
-        ["spec_id"])
-    spec_entities = (with_spec.select("spec_id", F.explode(F.array_distinct("entities"))
-                                      .alias("country"))
-                     .where(F.col("country").isNotNull()).distinct())
-    pairs = spec_entities.join(specs, "spec_id")
-    rows = report_rows(panel, index, pairs, index_once=index_once)
-    return with_spec.select("request_id", "spec_id").join(rows, "spec_id").select(*BATCH_COLUMNS)
+    return answer_requests(report_rollup(panel, index), requests)
 
 
 STORED_COLUMNS = ["request_key", "computed_at", *REPORT_COLUMNS]

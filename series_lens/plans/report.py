@@ -68,6 +68,11 @@ def report_rows(panel: DataFrame, index: DataFrame, pairs: DataFrame,
     else:
         grouped = joined.groupBy("spec_id", "grain", year, period).agg(
             F.sum("value").alias("metric"), F.sum("diff").alias("index_move"))
+    return finished_rows(grouped)
+
+
+def finished_rows(grouped: DataFrame) -> DataFrame:
+    """``spec_id`` and the report columns from period totals: adds labels and the running index move."""
     w = (Window.partitionBy("spec_id").orderBy("year", "period")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = F.sum(F.coalesce(F.col("index_move"), F.lit(0).cast(MOVE_TYPE))).over(w)

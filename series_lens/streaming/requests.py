@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from series_lens.plans.batch import BATCH_COLUMNS, compare_report_batch
+from series_lens.plans.batch import BATCH_COLUMNS, answer_requests
+from series_lens.plans.rollup import report_rollup
 from series_lens.plans.requests import rejected_requests
 
 REPORT_SCHEMA = ("request_id long, grain string, year int, period int, label string, "
@@ -24,11 +25,13 @@ def stream_report_requests(requests: DataFrame, panel: DataFrame, index: DataFra
     """Answer a stream of requests (``report_requests`` columns) against a fixed panel and
     index, appending each batch's reports to ``reports_path``."""
 
+    rollup = report_rollup(panel, index)
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         rejected_requests(batch).write.mode("overwrite").parquet(
             f"{rejects_path}/batch_id={batch_id}")
-        (compare_report_batch(panel, index, batch).write.mode("overwrite")
+        (answer_requests(rollup, batch).write.mode("overwrite")
          .parquet(f"{reports_path}/batch_id={batch_id}"))
         batch.unpersist()
 

@@ -8,7 +8,6 @@ outside that subfolder is touched.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,12 +39,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder below the shared folder for one run of one job."""
+    """A fresh, unique folder below the shared folder for one run of one job; its first writer creates it."""
     base = shared_dir(spark)
-    path = f"{base}/series-lens/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{base}/series-lens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -58,6 +54,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and read it back.
+
+    Readers start from the files, so both sides of a join with it are shuffled and adaptive execution
+    can split keys that hold many rows.
+    """
+    path = f"{new_run_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
