@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from series_lens.operators import basket, filters, merge, panel, quality, stats, totals
 from series_lens.operators.joins import join_daily_index
-from series_lens.plans import batch, history, landing, overview, refresh, report, requests
+from series_lens.plans import batch, history, landing, overview, refresh, report, requests, versions
 from series_lens.plans.snapshots import INDEX_TABLE, PANEL_TABLE, read_serving, write_snapshot
 from series_lens.sources import tables as T
 from series_lens.sources.documents import rejected_documents as rejected_docs
@@ -558,3 +558,19 @@ def report_request_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How old the snapshot was that answered each valid request."""
     return requests.report_request_latency(_requests(spark, tables_dir),
                                            _table(spark, tables_dir, "refresh_runs"))
+
+
+# Reports across feed fetches ---------------------------------------------------------------
+
+def report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of submitted reports that later feed documents changed, with old and new values."""
+    return versions.report_corrections(_panel(spark, tables_dir), build_case_panel_merged(spark, tables_dir),
+                                       _served_index(spark, tables_dir), _requests(spark, tables_dir))
+
+
+def reports_as_served(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid request's report from the snapshot that was served when it was submitted."""
+    return versions.reports_as_served(
+        _typed_cases(spark, tables_dir), _updates(spark, tables_dir), _served_index(spark, tables_dir),
+        _requests(spark, tables_dir), _table(spark, tables_dir, "refresh_runs"),
+        f"{new_run_dir(spark, 'served-reports')}/reports")

@@ -19,6 +19,7 @@ from series_lens.plans.requests import (
     rejected_requests,
     request_specs,
     reuse_fresh_reports,
+    spec_column,
     valid_requests,
 )
 from series_lens.plans.rollup import covering_cells, period_sums, report_rollup
@@ -28,11 +29,14 @@ from series_lens.workspace import cut_lineage
 BATCH_COLUMNS = ["request_id", *REPORT_COLUMNS]
 
 
-def shared_specs(requests: DataFrame) -> DataFrame:
-    """Valid requests with the spec they ask for (see ``request_specs``) and ``leader``, the first that asks for it."""
-    asked = cut_lineage(request_specs(requests))
-    leaders = asked.groupBy("spec_id").agg(F.min("request_id").alias("leader"))
-    return cut_lineage(asked.join(leaders, "spec_id").drop("spec_id"))
+def shared_specs(requests: DataFrame, *keep: str) -> DataFrame:
+    """Valid requests with the spec they ask for (see ``request_specs``) and ``leader``, the first that asks for it.
+
+    Requests that differ in a column to keep don't share a spec.
+    """
+    asked = cut_lineage(request_specs(requests, *keep))
+    leaders = asked.groupBy("spec_id", *keep).agg(F.min("request_id").alias("leader"))
+    return cut_lineage(asked.join(leaders, ["spec_id", *keep]).drop("spec_id"))
 
 
 def leading_specs(shared: DataFrame) -> DataFrame:
@@ -41,10 +45,13 @@ def leading_specs(shared: DataFrame) -> DataFrame:
             .withColumnRenamed("leader", "spec_id").dropDuplicates(["spec_id"]))
 
 
-def answer_requests(rollup: DataFrame, requests: DataFrame) -> DataFrame:
-    """Report rows for every valid request from the roll-up of a panel and an index (see ``report_rollup``)."""
-    shared = shared_specs(requests)
-    rows = finished_rows(period_sums(covering_cells(leading_specs(shared), rollup), rollup))
+def answer_requests(rollup: DataFrame, requests: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Report rows for every valid request from the roll-up of a panel and an index (see ``report_rollup``).
+
+    With ``as_of``, a column of the requests, each is answered from what had taken effect by then.
+    """
+    shared = shared_specs(requests, *([as_of] if as_of else []))
+    rows = finished_rows(period_sums(covering_cells(leading_specs(shared), rollup), rollup, as_of))
     return (shared.select("request_id", F.col("leader").alias("spec_id")).join(rows, "spec_id")
             .select(*BATCH_COLUMNS))
 
@@ -106,7 +113,7 @@ def serve_stored_reports(panel: DataFrame, index: DataFrame, requests: DataFrame
     time of their request. Returns the batch columns with ``served_by``, the request whose report it is.
     """
     spark = requests.sparkSession
-    served = cut_lineage(reuse_fresh_reports(requests, ttl_seconds))
+    served = cut_lineage(reuse_fresh_reports(requests, ttl_seconds, spec_column()))
     computing = requests.join(served.where(~F.col("hit")), "request_id", "left_semi")
     computed = (compare_report_batch(panel, index, computing)
                 .join(computing.select("request_id", F.col("submitted_at").alias("computed_at")), "request_id"))

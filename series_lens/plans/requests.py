@@ -7,7 +7,7 @@ worth of form submissions is answered as one job instead of one call each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from series_lens.functions.dates import choose_grain
@@ -75,11 +75,11 @@ def request_keys(requests: DataFrame) -> DataFrame:
     return valid_requests(requests).select("request_id", key_column().alias("request_key"))
 
 
-def request_specs(requests: DataFrame) -> DataFrame:
+def request_specs(requests: DataFrame, *keep: str) -> DataFrame:
     """Valid requests with the report spec they ask for: ``spec_id`` (see ``spec_column``),
-    ``start, end, metric, grain``. Identical requests share a ``spec_id``."""
+    ``start, end, metric, grain``, and the columns to keep. Identical requests share a ``spec_id``."""
     return valid_requests(requests).select(
-        "request_id", "entities",
+        "request_id", "entities", *keep,
         spec_column().alias("spec_id"),
         F.col("start_date").alias("start"), F.col("end_date").alias("end"),
         metric_name("measure", "relative").alias("metric"),
@@ -136,9 +136,12 @@ def _later_entries(rows: DataFrame, summary: DataFrame, ttl: int) -> DataFrame:
     return entries
 
 
-def reuse_fresh_reports(requests: DataFrame, ttl_seconds: int = CACHE_SECONDS) -> DataFrame:
+def reuse_fresh_reports(requests: DataFrame, ttl_seconds: int = CACHE_SECONDS,
+                        identity: Column | None = None) -> DataFrame:
     """Which valid requests a result cache of ``ttl_seconds`` would have served.
 
+    Requests are for the same report when their ``identity`` is equal, by default the published key text.
+
     Requests for the same report are taken in submission order (ties by id). A request arriving at
     least the lifetime after the previous identical one starts a *burst* and is always a miss, so
     bursts are independent.
@@ -153,7 +156,7 @@ def reuse_fresh_reports(requests: DataFrame, ttl_seconds: int = CACHE_SECONDS) -
     """
     ttl = ttl_seconds * 1_000_000
     rows = valid_requests(requests).select(
-        spec_column().alias("request_key"), "request_id",
+        (key_column() if identity is None else identity).alias("request_key"), "request_id",
         F.unix_micros(F.col("submitted_at")).alias("t"))
     rows = cut_lineage(rows.withColumn("bucket", F.floor(F.col("t") / F.lit(ttl)).cast("long")))
     summary = rows.groupBy("request_key", "bucket").agg(
@@ -189,7 +192,7 @@ def request_traffic(requests: DataFrame, ttl_seconds: int = CACHE_SECONDS) -> Da
     base = requests.select("request_id", day.alias("day"),
                            reject_reason().isNotNull().cast("int").alias("rejected"),
                            F.when(reject_reason().isNull(), spec_column()).alias("key"))
-    decisions = reuse_fresh_reports(requests, ttl_seconds)
+    decisions = reuse_fresh_reports(requests, ttl_seconds, spec_column())
     joined = base.join(decisions, "request_id", "left")
     return joined.groupBy("day").agg(
         F.count("*").cast("long").alias("requests"),

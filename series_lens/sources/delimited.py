@@ -34,6 +34,8 @@ QUOTE_TYPES = {
 }
 
 
+# A file is read by one task, so files hold at most so many rows.
+MAX_FILE_ROWS = 1_000_000
 # Quotes are doubled inside quoted values, and text is neither trimmed nor cut at line breaks.
 _EMPTY = "\0"  # stands for a quoted empty text while reading, as Spark takes "" for NULL
 _EXACT_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -62,7 +64,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";",
     column missing from the header is an error. Without ``types`` every header column is
     returned as text, or with inferred types when ``infer_types`` (an extra pass over the
     data). Empty fields read as NULL; without ``empty_is_missing`` a quoted empty text stays. A
-    value may hold line breaks, so each file is read by one task.
+    value may hold line breaks, so each file is read by one task; a single huge file can't be split.
     """
     raw = (spark.read.option("header", True).option("sep", sep).option("encoding", "UTF-8")
            .option("inferSchema", infer_types and types is None).option("mode", "PERMISSIVE")
@@ -95,7 +97,7 @@ def write_landing(df: DataFrame, path: str, columns: list[str] | None = None) ->
     """
     out = df.select(*columns) if columns else df
     return write_version(df.sparkSession, path, lambda target: (
-        out.write.mode("errorifexists").option("header", True).option("sep", ";")
+        out.write.mode("errorifexists").option("header", True).option("sep", ";").option("maxRecordsPerFile", MAX_FILE_ROWS)
         .option("encoding", "UTF-8").options(**_EXACT_TEXT).csv(target)))
 
 
@@ -104,19 +106,20 @@ def write_result(df: DataFrame, path: str, single_file: bool = False,
     """Write a comma-separated result folder with headers, replacing its current contents.
 
     ``single_file`` gathers the rows into one part file, sorted by ``sort_by``; use it only for
-    tables with a bounded row count such as the daily index. ``parts`` spreads a large table
-    over that many part files; otherwise they follow the table's own partitions. Like landings, results are versioned; returns the id.
+    tables with a bounded row count such as the daily index. Otherwise the rows are spread over ``parts``
+    part files, by default as many as the cluster runs tasks at once and at least two, or more if they get
+    large. Like landings, results are versioned; returns the id.
     """
     out = df
     if single_file:
         out = out.repartition(1)
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
-    elif parts:
-        out = out.repartition(parts)
+    else:
+        out = out.repartition(parts or max(2, df.sparkSession.sparkContext.defaultParallelism))
     return write_version(df.sparkSession, path, lambda target: (
         out.write.mode("errorifexists").option("header", True).option("sep", ",")
-        .options(**_EXACT_TEXT).csv(target)))
+        .option("maxRecordsPerFile", 0 if single_file else MAX_FILE_ROWS).options(**_EXACT_TEXT).csv(target)))
 
 
 def read_result(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,7 +52,18 @@ def test_a_name_with_a_comma_is_one_name(spark):
         "relative boolean, entities array<string>")
     specs = {r.request_id: r.spec_id for r in requests.request_specs(df).collect()}
     assert specs[1] != specs[2] == specs[3]
-    assert {r.request_id: r.hit for r in requests.reuse_fresh_reports(df).collect()} == {1: False, 2: False, 3: True}
+    hits = requests.reuse_fresh_reports(df, identity=requests.spec_column()).collect()
+    assert {r.request_id: r.hit for r in hits} == {1: False, 2: False, 3: True}
+    # The published key text doesn't tell the first two apart.
+    assert {r.request_id: r.hit for r in requests.reuse_fresh_reports(df).collect()} == {1: False, 2: True, 3: True}
+
+
+def test_result_tables_are_written_in_several_part_files(spark, scratch):
+    df = spark.range(3).repartition(1)
+    version = delimited.write_result(df, f"{scratch}/r")
+    parts = list(pathlib.Path(f"{scratch}/r/v={version}").glob("part-*.csv"))
+    assert len(parts) >= 2 and all(p.read_text().startswith("id\n") for p in parts)
+    assert delimited.read_result(spark, f"{scratch}/r", {"id": "long"}).count() == 3
 
 
 def test_text_survives_result_folders(spark, scratch):
