@@ -17,9 +17,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from series_lens.operators import basket, filters, merge, panel, quality, stats, totals
+from series_lens.operators import basket, filters, incidence, merge, panel, quality, stats, totals
 from series_lens.operators.joins import join_daily_index
-from series_lens.plans import batch, history, landing, overview, refresh, report, requests, versions
+from series_lens.plans import batch, cycle, history, landing, overview, refresh, report, requests, versions
 from series_lens.plans.snapshots import INDEX_TABLE, PANEL_TABLE, read_serving, write_snapshot
 from series_lens.sources import tables as T
 from series_lens.sources.documents import rejected_documents as rejected_docs
@@ -37,6 +37,8 @@ EXCLUDED_NAMES = ["Reports_from_transit_vessels", "Velkarad"]
 QUOTE_START, QUOTE_END = "2020-01-01", "2021-12-31"
 # Last day of the landed case feed; staleness is counted from this day.
 FEED_AS_OF = "2021-11-30"
+# Forecasts start the day after the feed ends, and are shown for the weeks since this day.
+FORECAST_WEEK, FIRST_FORECAST = "2021-12-01", "2021-01-06"
 # The flagship saved report: weekly cases of the hot country's territories.
 REPORT_START, REPORT_END = "2020-09-01", "2021-02-28"
 REPORT_CODE = "VLK"
@@ -250,6 +252,13 @@ def refresh_serving_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
         T.table_path(tables_dir, T.SHARE_QUOTES), run)
 
 
+def import_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole cycle from fetched feeds to answered requests; returns every valid request's report."""
+    feeds = cycle.Feeds(*(_table(spark, tables_dir, name) for name in (
+        T.FEED_DOCUMENTS, T.CASE_RECORDS, T.SHARE_QUOTES, T.SHARE_LIST, T.REPORT_REQUESTS)), QUOTE_START, QUOTE_END)
+    return cycle.run_import_cycle(feeds, new_run_dir(spark, "import-cycle"), "first")
+
+
 def result_folder_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the panel as a multi-part CSV folder and the index as one sorted file; read the
     panel folder back."""
@@ -574,3 +583,39 @@ def reports_as_served(spark: SparkSession, tables_dir: str) -> DataFrame:
         _typed_cases(spark, tables_dir), _updates(spark, tables_dir), _served_index(spark, tables_dir),
         _requests(spark, tables_dir), _table(spark, tables_dir, "refresh_runs"),
         f"{new_run_dir(spark, 'served-reports')}/reports")
+
+
+# Quotes, incidence and names ---------------------------------------------------------------
+
+def weighted_basket_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A weighted daily index whose level doesn't jump when a share joins, leaves or misses a day."""
+    return basket.weighted_basket_index(_typed_quotes(spark, tables_dir), _table(spark, tables_dir, "share_weights"))
+
+
+def quote_calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading days that a share has no quote for, and quotes dated off the exchange calendar."""
+    return quality.quote_calendar_gaps(_typed_quotes(spark, tables_dir), _table(spark, tables_dir, "exchange_calendar"))
+
+
+def territory_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases of the last 14 calendar days per 100,000 residents, for every territory and day."""
+    return incidence.territory_incidence(_daily(spark, tables_dir), _table(spark, tables_dir, T.CASE_RECORDS))
+
+
+def case_waves_beside_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every territory's case waves, each with the index move from its first to its last day."""
+    daily = cut_lineage(_daily(spark, tables_dir))
+    rates = incidence.territory_incidence(daily, _table(spark, tables_dir, T.CASE_RECORDS))
+    return incidence.case_waves(rates, daily, _served_index(spark, tables_dir))
+
+
+def forecast_weekly_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast cases of every served territory for the coming week, and for past weeks beside the reported ones."""
+    return incidence.forecast_weekly_cases(_panel(spark, tables_dir), FORECAST_WEEK, FIRST_FORECAST)
+
+
+def unmatched_requested_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested names that match no served territory, with served names that differ only in case."""
+    typed = _typed_cases(spark, tables_dir)
+    served = filters.filter_region(typed, PANEL_CONTINENT).where(F.col("date").isNotNull() & F.col("country").isNotNull())
+    return requests.unmatched_requested_names(_requests(spark, tables_dir), served.select("country"), typed.select("country"))

@@ -8,7 +8,7 @@ per date and task. Prices are exact decimals, so sums do not depend on addition
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from series_lens.functions.columns import intraday_move
@@ -41,13 +41,6 @@ def build_basket_index(typed_quotes: DataFrame) -> DataFrame:
     return daily_sums(distinct_quotes(typed_quotes))
 
 
-def to_serving_names(index: DataFrame) -> DataFrame:
-    """Rename ``Date, open_sum, close_sum, abs_diff`` to the serving names when needed."""
-    renames = {"Date": "date", "open_sum": "open", "close_sum": "close", "abs_diff": "diff"}
-    present = {k: v for k, v in renames.items() if k in index.columns}
-    return index.withColumnsRenamed(present) if present else index
-
-
 def share_contributions(typed_quotes: DataFrame) -> DataFrame:
     """Per share, calendar year and Sunday week: how much the share moved the basket.
 
@@ -70,3 +63,25 @@ def share_contributions(typed_quotes: DataFrame) -> DataFrame:
         F.col("quotes").cast("long"), F.col("contribution").cast("decimal(38,4)"),
         F.try_divide(F.col("contribution").cast("double"), F.col("_total").cast("double"))
         .alias("weight"))
+
+
+def weighted_basket_index(typed_quotes: DataFrame, share_weights: DataFrame) -> DataFrame:
+    """``date, shares, move, level`` of a weighted index that doesn't jump when a share joins, leaves or misses a day.
+
+    A share's return compares its close with that on its latest earlier day among days with weights. A day's
+    move is the weighted mean of the returns, and the level chains the moves from 100. Of repeated quotes the greatest
+    close counts; copies of a weight count once.
+    """
+    weights = (share_weights.where(F.col("Weight") > 0).groupBy(F.col("Date").alias("date"), F.col("Share").alias("share"))
+               .agg(F.max("Weight").alias("weight")))
+    days = share_weights.select(F.col("Date").alias("date")).distinct()
+    closes = (typed_quotes.where((F.col("close") > 0) & F.col("date").isNotNull()).join(small_side(days), "date", "left_semi")
+              .groupBy("date", "share").agg(F.max("close").cast("double").alias("close")))
+    # One row per share and day at most.
+    before = F.lag("close").over(Window.partitionBy("share").orderBy("date"))
+    returns = closes.select("date", "share", (F.col("close") / before - 1).alias("gain")).where(F.col("gain").isNotNull())
+    moves = returns.join(weights, ["date", "share"]).groupBy("date").agg(
+        F.count("*").alias("shares"), (F.sum(F.col("weight") * F.col("gain")) / F.sum("weight")).alias("move"))
+    # One row per day: the running product as a sum of logarithms.
+    upto = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return moves.select("date", "shares", "move", (100 * F.exp(F.sum(F.log1p("move")).over(upto))).alias("level"))

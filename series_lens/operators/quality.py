@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from series_lens.operators.joins import small_side
+
 from series_lens.functions.dates import parse_day_first, parse_iso_date
 from series_lens.sources.tables import CASE_COLUMNS, QUOTE_COLUMNS
 
@@ -118,3 +120,23 @@ def unquoted_listed_shares(share_list: DataFrame, share_quotes: DataFrame) -> Da
     """Listed symbols without a single quote row (exact, case-sensitive match)."""
     quoted = share_quotes.select("Share").distinct()
     return share_list.select("Share", "company").join(quoted, "Share", "left_anti")
+
+
+def quote_calendar_gaps(typed_quotes: DataFrame, calendar: DataFrame, late_days: int = 7) -> DataFrame:
+    """``share, date, issue, late_for``: trading days that a share misses, and its quotes dated off the calendar.
+
+    A quote off the calendar was probably delivered late for the latest trading day of the ``late_days`` before
+    it that the share has no quote for; without such a day it is a stray quote.
+    """
+    quoted = typed_quotes.where(F.col("date").isNotNull()).select("share", "date").distinct()
+    trading = small_side(calendar.where(F.col("Day_Type") == "trading").select(F.col("Date").alias("date")).distinct())
+    spans = quoted.groupBy("share").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    missing = (spans.select("share", F.explode(F.sequence("first", "last")).alias("date")).join(trading, "date", "left_semi")
+               .join(quoted, ["share", "date"], "left_anti"))
+    off = quoted.join(trading, "date", "left_anti")
+    free = (off.select("share", F.col("date").alias("off"), F.explode(F.sequence(
+        F.date_sub("date", late_days), F.date_sub("date", 1))).alias("date"))
+        .join(trading, "date", "left_semi").join(quoted, ["share", "date"], "left_anti")
+        .groupBy("share", F.col("off").alias("date")).agg(F.max("date").alias("late_for")))
+    return missing.select("share", "date", F.lit("missing").alias("issue"), F.lit(None).cast("date").alias("late_for")).unionByName(
+        off.join(free, ["share", "date"], "left").select("share", "date", F.lit("off_calendar").alias("issue"), "late_for"))

@@ -21,7 +21,7 @@ from series_lens.sources.documents import (
     parsed_documents,
     rejected_documents,
 )
-from series_lens.sources.tables import CASE_COLUMNS, QUOTE_COLUMNS, full_quote_rows
+from series_lens.sources.tables import CASE_COLUMNS, QUOTE_COLUMNS, full_quote_rows, read_quotes
 from series_lens.sources.versions import write_version
 from series_lens.workspace import cut_lineage
 
@@ -62,6 +62,14 @@ def ingest_share_quotes(share_quotes: DataFrame, symbols: DataFrame, start, end,
     return landed
 
 
+def land_quotes_by_symbol(spark: SparkSession, histories_path: str, symbols: DataFrame, start, end,
+                          landing_path: str) -> DataFrame:
+    """Land the listed symbols' fetched histories (see ``read_quotes``) as one table; returns the landed rows."""
+    landed = read_quotes(spark, histories_path, symbols, start, end).select(*QUOTE_COLUMNS)
+    write_landing(landed, landing_path)
+    return landed
+
+
 def notice_frame(spark: SparkSession, topic: str = NOTICE_TOPIC,
                  token: str = NOTICE_TOKEN) -> DataFrame:
     """The one-row notification: ``topic`` and the token's UTF-8 bytes as ``value``."""

@@ -94,6 +94,21 @@ def popular_territories(requests: DataFrame) -> DataFrame:
     return names.where(F.col("name").isNotNull()).groupBy("name").agg(F.count("*").cast("long").alias("requests"))
 
 
+def unmatched_requested_names(requests: DataFrame, served: DataFrame, known: DataFrame) -> DataFrame:
+    """Requested names that no served territory has exactly, with the requests that name them.
+
+    ``served`` and ``known`` hold the names of the panel and of the whole feed in ``country``. ``in_feed`` tells a
+    territory that isn't served from an unknown name; ``suggestions`` are the served names that differ only in case.
+    """
+    asked = popular_territories(requests).join(served.select(F.col("country").alias("name")).distinct(), "name", "left_anti")
+    in_feed = known.select(F.col("country").alias("name"), F.lit(True).alias("in_feed")).distinct()
+    alike = served.distinct().groupBy(F.lower("country").alias("folded")).agg(
+        F.array_sort(F.collect_list("country")).alias("suggestions"))
+    return (asked.join(in_feed, "name", "left").withColumn("folded", F.lower("name")).join(alike, "folded", "left")
+            .select("name", "requests", F.coalesce("in_feed", F.lit(False)).alias("in_feed"),
+                    F.coalesce("suggestions", F.array().cast("array<string>")).alias("suggestions")))
+
+
 def _later_entries(rows: DataFrame, summary: DataFrame, ttl: int) -> DataFrame:
     """Requests that open a further entry in bursts that outlast the first: ``request_key, entry``.
 

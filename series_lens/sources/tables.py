@@ -7,10 +7,13 @@ Selecting only the needed columns right after the scan lets Parquet prune the re
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from series_lens.functions.dates import parse_day_first, parse_iso_date
+from series_lens.operators.joins import small_side
 
 # Names of the landed and auxiliary tables, stored as <tables_dir>/<name>.parquet.
 CASE_RECORDS = "case_records"
@@ -94,16 +97,22 @@ def union_tagged(frames: dict[str, DataFrame], tag: str = "Share") -> DataFrame:
     return out
 
 
-def read_quotes(spark: SparkSession, path: str, symbols, start, end,
-                fmt: str = "parquet") -> DataFrame:
-    """Landed quotes of the given symbols within ``start..end`` (inclusive), all columns typed.
+# What a symbol's history may hold; the symbol itself is the name of its folder.
+HISTORY_SCHEMA = "Date string, Share string, " + ", ".join(
+    f"{name} double" for name in QUOTE_COLUMNS if name not in ("Date", "Share"))
+
+
+def read_quotes(spark: SparkSession, path: str, symbols: DataFrame | Iterable[str], start, end) -> DataFrame:
+    """The histories of the given symbols within ``start..end`` (inclusive), stacked, all columns typed.
 
-    ``path`` is a quote landing; when it is partitioned by ``Share`` (``Share=<symbol>/``) the
-    symbol filter prunes whole folders. ``symbols`` is a list, or a DataFrame with ``Share``.
+    ``path`` holds one folder of Parquet files per symbol, ``Share=<symbol>/``. One scan reads them all by column
+    name: a column that a history lacks is NULL in its rows. Symbols are declared as text, so one that looks like a
+    number or a date stays as listed. A listed symbol without a history adds no rows. ``symbols`` is a list, or
+    a DataFrame with ``Share``; folders of other symbols are skipped.
     """
-    raw = spark.read.format(fmt).load(path)
+    raw = spark.read.schema(HISTORY_SCHEMA).parquet(path)
     if isinstance(symbols, DataFrame):
-        raw = raw.join(symbols.select("Share").distinct(), "Share", "left_semi")
+        raw = raw.join(small_side(symbols.select("Share").distinct()), "Share", "left_semi")
     else:
         raw = raw.where(F.col("Share").isin(list(symbols)))
     rows = full_quote_rows(raw)

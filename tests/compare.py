@@ -11,7 +11,7 @@ import duckdb
 from series_lens.sources.tables import table_path
 
 TABLES = ["case_records", "feed_documents", "share_list", "share_quotes", "report_requests",
-          "notices", "refresh_runs"]
+          "notices", "refresh_runs", "share_weights", "exchange_calendar"]
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

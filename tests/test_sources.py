@@ -7,11 +7,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from series_lens.plans.landing import land_quotes_by_symbol
+from series_lens.sources.delimited import read_landed_quotes
 from series_lens.operators.filters import exclude_entities, filter_date_range, filter_entities
 from series_lens.plans.overview import running_total
 from series_lens.sources.delimited import read_delimited
 from series_lens.sources.documents import document_records, read_json_records
-from series_lens.sources.tables import read_quotes, read_table, union_tagged
+from series_lens.sources.tables import QUOTE_COLUMNS, read_quotes, read_table, union_tagged
 from tests import fixtures
 
 D = dt.date
@@ -47,6 +49,23 @@ def test_quote_landing_by_symbol_folder(spark, root, scratch):
     assert got.count() == want.count() and set(got.columns) >= {"Date", "Share", "Open"}
 
 
+def test_histories_with_different_columns_are_stacked(spark, scratch):
+    # Made-up symbols that look like a number, a date and a path.
+    rows = {"007": [("2020-03-05", 1.25, None)], "2020-01-01": [("2020-03-05", None, 2.0), ("2020-03-05", None, 2.0)],
+            "a/b c=d%": [("2020-03-06", 3.0, 4.0), ("2019-12-31", 3.0, 4.0)], "unlisted": [("2020-03-06", 1.0, 1.0)]}
+    for symbol, history in rows.items():
+        df = spark.createDataFrame(history, "Date string, Open double, Close double").withColumn("Share", F.lit(symbol))
+        held = [c for c, at in (("Open", 1), ("Close", 2)) if any(r[at] is not None for r in history)]
+        df.select("Date", "Share", *held).write.partitionBy("Share").mode("append").parquet(f"{scratch}/fetched")
+    listed = spark.createDataFrame([(s,) for s in (*rows, "no history") if s != "unlisted"], "Share string")
+    got = land_quotes_by_symbol(spark, f"{scratch}/fetched", listed, "2020-01-01", "2021-12-31", f"{scratch}/landing")
+    assert got.columns == QUOTE_COLUMNS
+    want = [(D(2020, 3, 5), "007", 1.25, None), (D(2020, 3, 5), "2020-01-01", None, 2), (D(2020, 3, 5), "2020-01-01", None, 2),
+            (D(2020, 3, 6), "a/b c=d%", 3, 4)]
+    for df in (got, read_landed_quotes(spark, f"{scratch}/landing")):
+        assert sorted(tuple(r) for r in df.select("Date", "Share", "Open", "Close").collect()) == want
+
+
 def test_union_tagged_keeps_duplicates(spark):
     a = fixtures.share_quotes(spark).drop("Share").limit(2)
     b = fixtures.share_quotes(spark).drop("Share", "Open").limit(3)
