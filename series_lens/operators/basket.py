@@ -32,8 +32,13 @@ def daily_sums(quotes: DataFrame) -> DataFrame:
     Open and close each skip NULLs independently, so a share without an open still adds its
     close; ``diff`` is the difference of the sums, never a sum of per-row differences.
     """
-    sums = quotes.groupBy("date").agg(F.sum("open").alias("open"), F.sum("close").alias("close"))
-    return sums.select("date", "open", "close", intraday_move("open", "close").alias("diff"))
+    sums = quotes.groupBy("date").agg(F.sum("open").alias("open_sum"), F.sum("close").alias("close_sum"))
+    return to_serving_names(sums.withColumn("abs_diff", intraday_move("open_sum", "close_sum")))
+
+
+def to_serving_names(index: DataFrame) -> DataFrame:
+    """The daily sums under the names of the serving table."""
+    return index.withColumnsRenamed({"open_sum": "open", "close_sum": "close", "abs_diff": "diff"})
 
 
 def build_basket_index(typed_quotes: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from series_lens.functions.columns import relative_change
+from series_lens.functions.dates import previous_date
 from series_lens.operators.filters import filter_region
 
 PANEL_COLUMNS = [
@@ -142,7 +143,7 @@ def previous_day_join(typed: DataFrame, continent: str = "Europe") -> DataFrame:
                        & F.col("date").isNotNull() & F.col("country").isNotNull())
     counted = rows.groupBy("date", "country", "cases", "deaths").agg(F.count("*").alias("_n"))
     cur = counted.select("date", "country", "cases", "deaths", "_n",
-                         F.date_sub("date", 1).alias("_prev_date"))
+                         previous_date("date").alias("_prev_date"))
     prev = counted.select(F.col("date").alias("_p_date"), F.col("country").alias("_p_country"),
                           F.col("cases").alias("cases_prev"), F.col("deaths").alias("dead_prev"),
                           F.col("_n").alias("_m"))

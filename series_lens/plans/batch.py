@@ -66,31 +66,33 @@ def compare_report_batch(panel: DataFrame, index: DataFrame, requests: DataFrame
     return answer_requests(report_rollup(panel, index), requests)
 
 
-STORED_COLUMNS = ["request_key", "computed_at", *REPORT_COLUMNS]
+STORED_COLUMNS = ["request_key", "snapshot_id", "computed_at", *REPORT_COLUMNS]
 
 
-def store_reports(reports: DataFrame, requests: DataFrame, computed_at) -> DataFrame:
-    """Report rows keyed for reuse: ``request_key, computed_at`` and the report columns, one
-    set of rows per distinct key."""
+def store_reports(reports: DataFrame, requests: DataFrame, snapshot_id: str, computed_at) -> DataFrame:
+    """Report rows keyed for reuse: ``STORED_COLUMNS``, one set of rows per distinct key.
+
+    ``snapshot_id`` names the serving snapshot that the reports were computed from.
+    """
     keys = request_specs(requests).select("request_id", F.col("spec_id").alias("request_key"))
     keyed = reports.join(keys, "request_id")
     first = keyed.groupBy("request_key").agg(F.min("request_id").alias("request_id"))
     return (keyed.join(first, ["request_key", "request_id"], "left_semi")
-            .select("request_key", F.lit(computed_at).cast("timestamp").alias("computed_at"),
-                    *REPORT_COLUMNS))
+            .select("request_key", F.lit(snapshot_id).alias("snapshot_id"),
+                    F.lit(computed_at).cast("timestamp").alias("computed_at"), *REPORT_COLUMNS))
 
 
-def serve_with_stored_reports(panel: DataFrame, index: DataFrame, requests: DataFrame,
-                              stored: DataFrame, as_of, ttl_seconds: int = 300) -> DataFrame:
+def serve_with_stored_reports(rollup: DataFrame, requests: DataFrame, stored: DataFrame, snapshot_id: str, as_of,
+                              ttl_seconds: int = 300) -> DataFrame:
     """Answer requests, reusing stored reports that are still fresh and computing the rest.
 
-    ``stored`` holds ``STORED_COLUMNS``. A stored report is fresh when it was computed at most
-    ``ttl_seconds`` before ``as_of`` (and not after it); of several fresh computations of one key
-    the latest is used. Requests without a fresh report are answered by the batch engine.
+    ``stored`` holds ``STORED_COLUMNS``. A stored report is fresh when it comes from the same snapshot as ``rollup``,
+    named ``snapshot_id``, and was computed less than ``ttl_seconds`` before ``as_of`` (and not after it); so a
+    refresh ends the life of every older report. Of several fresh computations of one key the latest is used.
     Returns the batch columns plus ``reused``.
     """
     as_of_ts = F.lit(as_of).cast("timestamp")
-    fresh_window = ((F.col("computed_at") <= as_of_ts)
+    fresh_window = ((F.col("snapshot_id") == snapshot_id) & (F.col("computed_at") <= as_of_ts)
                     & (F.col("computed_at") > as_of_ts - F.make_interval(secs=F.lit(ttl_seconds))))
     fresh = stored.where(fresh_window)
     latest = fresh.groupBy("request_key").agg(F.max("computed_at").alias("computed_at"))
@@ -99,8 +101,7 @@ def serve_with_stored_reports(panel: DataFrame, index: DataFrame, requests: Data
     hits = keyed.join(latest.select("request_key"), "request_key", "left_semi")
     reused = hits.join(fresh, "request_key").select(*BATCH_COLUMNS, F.lit(True).alias("reused"))
     misses = requests.join(hits.select("request_id"), "request_id", "left_anti")
-    computed = compare_report_batch(panel, index, misses).select(
-        *BATCH_COLUMNS, F.lit(False).alias("reused"))
+    computed = answer_requests(rollup, misses).select(*BATCH_COLUMNS, F.lit(False).alias("reused"))
     return reused.unionByName(computed)
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from series_lens.functions.dates import day_label, month_label, sunday_week, week_label
+from series_lens.functions.dates import day_label, month_label, sunday_week, week_label, year_month
 from series_lens.operators.joins import join_daily_index
 from series_lens.plans.report import MOVE_TYPE
 
@@ -48,8 +48,7 @@ def monthly_reports_all_territories(panel: DataFrame, index: DataFrame) -> DataF
     """Per territory and month: case total, summed index move and the territory's running
     index, over every date that has an index row."""
     joined = join_daily_index(panel.select("date", "country", "cases"), index, ["diff"])
-    g = joined.groupBy("country", F.year("date").alias("year"),
-                       F.month("date").alias("month")).agg(
+    g = joined.withColumn("of", year_month("date")).groupBy("country", "of.year", "of.month").agg(
         F.sum("cases").alias("metric"), F.sum("diff").alias("index_move"))
     w = (Window.partitionBy("country").orderBy("year", "month")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

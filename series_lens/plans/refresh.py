@@ -7,6 +7,7 @@ a new snapshot; nothing is appended to an existing table, so no row is ever doub
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,9 +132,16 @@ def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame],
 
     Values are bound as named parameters (``:name``), never pasted into the text.
     """
+    # The names hold for this text alone; the caller's views of the same names stay as they are.
+    views = {name: f"{name}_{uuid.uuid4().hex}" for name in tables}
     for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text, args=dict(args) if args else None)
+        df.createTempView(views[name])
+    named = ", ".join(f"`{name}` AS (SELECT * FROM `{view}`)" for name, view in views.items())
+    try:
+        return spark.sql(f"WITH {named} ({text})" if views else text, args=dict(args) if args else None)
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
 
 
 def refresh_from_landings(spark: SparkSession, cases_path: str, quotes_path: str,

@@ -12,14 +12,22 @@ from pyspark.sql import functions as F
 from series_lens.functions import (
     choose_grain,
     period_label,
+    previous_date,
     request_key,
     round_outward,
     sunday_week,
+    year_month,
 )
 
 D = dt.date
 
 
+def test_previous_date_and_year_month(spark):
+    row = spark.range(1).select(previous_date(F.lit(D(2020, 3, 1))).alias("p"), previous_date(F.lit(D(2020, 1, 3)), 3).alias("q"),
+                                year_month(F.lit(D(2020, 12, 31))).alias("m"), previous_date(F.lit(None).cast("date")).alias("n")).first()
+    assert (row.p, row.q, tuple(row.m), row.n) == (D(2020, 2, 29), D(2019, 12, 31), (2020, 12), None)
+
+
 def test_sunday_weeks_at_year_ends(spark):
     cases = {D(2020, 1, 1): 0, D(2020, 12, 31): 52, D(2021, 1, 1): 0, D(2023, 1, 1): 1,
              D(2023, 12, 31): 53}

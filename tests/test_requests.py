@@ -104,6 +104,7 @@ def test_a_batch_scans_the_panel_once(spark, root):
 
 def test_stored_reports_are_reused_only_while_fresh(spark):
     from series_lens.plans.batch import serve_with_stored_reports, store_reports
+    from series_lens.plans.rollup import report_rollup
 
     panel = build_case_panel(typed_case_rows(fixtures.case_records(spark)))
     index = build_basket_index(typed_quote_rows(fixtures.share_quotes(spark)))
@@ -112,14 +113,16 @@ def test_stored_reports_are_reused_only_while_fresh(spark):
         (2, T0, D(2020, 3, 1), D(2020, 3, 31), "deaths", False, ["Germany"]),
     ])
     answered = compare_report_batch(panel, index, reqs)
-    stored = store_reports(answered.where("request_id = 1"), reqs, T0).cache()
+    stored = store_reports(answered.where("request_id = 1"), reqs, "before", T0).cache()
+    rollup = report_rollup(panel, index)
     later = _requests(spark, [
         (3, T0, D(2020, 3, 5), D(2020, 3, 11), "cases", False, ["Germany", "France"]),
         (4, T0, D(2020, 3, 1), D(2020, 3, 31), "deaths", False, ["Germany"]),
     ])
-    for age, reused in ((299, {3: True, 4: False}), (301, {3: False, 4: False})):
-        got = serve_with_stored_reports(panel, index, later, stored,
-                                        T0 + dt.timedelta(seconds=age))
+    # A report from an earlier snapshot is never served after a refresh.
+    for snapshot, age, reused in (("before", 299, True), ("before", 301, False), ("after", 10, False)):
+        reused = {3: reused, 4: False}
+        got = serve_with_stored_reports(rollup, later, stored, snapshot, T0 + dt.timedelta(seconds=age))
         assert {r.request_id: r.reused for r in got.collect()} == reused
         fresh = compare_report_batch(panel, index, later)
         assert_same_rows(*spark_rows(got.drop("reused")), *spark_rows(fresh))

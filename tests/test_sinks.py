@@ -119,3 +119,12 @@ def test_sql_read_back_is_split_by_date(spark, served):
     back = read_sql_table(spark, url, "infects", partition_column="date", max_connections=4)
     assert back.rdd.getNumPartitions() == 4
     assert back.count() == panel.count()
+
+
+def test_run_sql_leaves_the_callers_views_alone(spark):
+    spark.range(3).createOrReplaceTempView("infects")
+    other = spark.range(5)
+    got = refresh.run_sql(spark, "WITH x AS (SELECT * FROM infects) SELECT id FROM x ORDER BY id DESC", {"infects": other})
+    assert [r.id for r in got.collect()] == [4, 3, 2, 1, 0]
+    assert spark.table("infects").count() == 3
+    spark.catalog.dropTempView("infects")
