@@ -9,9 +9,12 @@ class Memo(dict):
     """``memo[word]`` computes a word's result once and keeps the most recent ones.
 
     At most ``2 * size`` results are held: when ``size`` new ones have gathered, the generation
-    before them is dropped, so frequent words stay.
+    before them is dropped, so frequent words stay. Words of more than ``LONGEST`` characters, such as
+    whole lines of scripts without blanks, seldom recur and are never held, which also bounds the bytes.
     """
 
+    LONGEST = 48
+
     def __init__(self, compute: Callable, size: int = 300_000):
         super().__init__()
         self.compute, self.size, self.older = compute, size, {}
@@ -23,5 +26,6 @@ class Memo(dict):
         value = self.older.get(word)
         if value is None:
             value = self.compute(word)
-        self[word] = value
+        if len(word) <= self.LONGEST:
+            self[word] = value
         return value
