@@ -34,7 +34,7 @@ def shared_specs(requests: DataFrame, *keep: str) -> DataFrame:
 
     Requests that differ in a column to keep don't share a spec.
     """
-    asked = cut_lineage(request_specs(requests, *keep))
+    asked = request_specs(requests, *keep)
     leaders = asked.groupBy("spec_id", *keep).agg(F.min("request_id").alias("leader"))
     return cut_lineage(asked.join(leaders, ["spec_id", *keep]).drop("spec_id"))
 

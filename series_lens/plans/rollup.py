@@ -35,11 +35,15 @@ def span_bounds(span: Column, day: Column) -> tuple[Column, Column]:
 
 
 def cell_totals(joined: DataFrame, *keys: str) -> DataFrame:
-    """Sums per territory and span of daily rows with the panel's measures, ``diff``, ``n_rows`` and ``n_diffs``."""
+    """Sums per territory and span of daily rows with the panel's measures, ``diff``, ``n_rows`` and ``n_diffs``.
+
+    Single days stay as they are: whoever reads a cell adds its rows up, so only weeks and months are shuffled.
+    """
+    days = joined.select("country", F.lit("day").alias("span"), F.col("date").alias("first_day"), *keys, *_TOTALS)
     spans = [F.struct(F.lit(s).alias("span"), span_bounds(F.lit(s), F.col("date"))[0].alias("first_day"))
-             for s in ("day", "week", "month")]
-    cells = joined.select("country", F.inline(F.array(*spans)), *keys, *_TOTALS)
-    return cells.groupBy(*CELL, *keys).agg(*(F.sum(c).alias(c) for c in _TOTALS))
+             for s in ("week", "month")]
+    longer = joined.select("country", F.inline(F.array(*spans)), *keys, *_TOTALS)
+    return days.unionByName(longer.groupBy(*CELL, *keys).agg(*(F.sum(c).alias(c) for c in _TOTALS)))
 
 
 def joined_days(panel: DataFrame, index: DataFrame) -> DataFrame:
