@@ -1,13 +1,15 @@
 """Documents linked by the Jaccard similarity of their word n-grams.
 
-Documents with equal n-gram sets form one node. Nodes that share a band of MinHash values are
-gathered in blocks, and each block multiplies its sparse document by n-gram matrix with itself, some
-columns at a time. That gives exact overlap counts; pairs below the overlap that their sizes demand
-are discarded. A block with many documents is cut into tiles of bounded size that meet in pairs, and
-a tile returns no more links than it has documents, enough to keep its documents connected.
+Documents with equal n-gram sets form one node. All n-grams are ordered from rare to common, and each
+set proposes only its first ones, as many as its size demands: two sets that are similar enough share
+one of those, whatever the order. Text that many documents have in common comes last in the order and
+so gathers nobody, unless it makes up most of a document.
 
-Two sets exactly at a required similarity of 0.85 share no band with a probability of 6e-11, at 0.8
-with one of 5e-8, and more similar sets even less.
+Nodes that share a proposed n-gram are gathered in blocks, and each block multiplies its sparse
+document by n-gram matrix with itself, some columns at a time. That gives exact overlap counts; pairs
+below the overlap that their sizes demand are discarded. A block with many documents is cut into tiles
+of bounded size that meet in pairs, and a tile returns no more links than it has documents, enough to
+keep its documents connected.
 
 Null and empty texts have no n-grams and are linked with nothing. Repeated rows belong to one group.
 Rows without a doc_id take part, but never name a group.
@@ -26,17 +28,15 @@ from pyspark.sql import functions as F
 
 from series_lens.llm.components import components
 from series_lens.llm.storage import stored
-from series_lens.llm.words import hash_runs, hash_words, mix, slices, text_bytes, word_spans
+from series_lens.llm.words import hash_runs, hash_words, slices, text_bytes, word_spans
 
 WORDS = 4
 PERCENT = 85
-BANDS, ROWS = 32, 4
+# N-grams are counted in this many cells of one table; those that share a cell count as equally common.
+CELL_BITS, CHUNK_BITS = 22, 12
 TILE_DOCUMENTS, TILE_NGRAMS = 1024, 4_000_000
 BLOCK_COLUMNS = 4096
 _NO_ID = -(2**63)
-_draw = np.random.Generator(np.random.PCG64(6)).integers(1, 2**63, (2, BANDS * ROWS)).astype(np.uint64)
-_FACTORS, _SHIFTS = _draw[0] | np.uint64(1), _draw[1]
-_BAND = np.arange(BANDS, dtype=np.uint64)
 
 
 def ngram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -60,33 +60,67 @@ def set_digest(ngrams: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(ngrams.tobytes())
 
 
-def bands(ngrams: np.ndarray) -> np.ndarray:
-    """One hash per band of MinHash values; similar sets share some."""
-    lowest = np.full(BANDS * ROWS, 2**64 - 1, np.uint64)
-    for k in range(0, len(ngrams), 2048):
-        lowest = np.minimum(lowest, (ngrams[k:k + 2048, None] * _FACTORS ^ _SHIFTS).min(0))
-    return mix(hash_rows(lowest.reshape(BANDS, ROWS)) + _BAND)
+def cells(ngrams: np.ndarray) -> np.ndarray:
+    """The cell of the count table that each n-gram falls into."""
+    return (ngrams & np.uint64(2**CELL_BITS - 1)).astype(np.int64)
 
 
-def hash_rows(values: np.ndarray) -> np.ndarray:
-    """A hash of each row."""
-    total = np.zeros(len(values), np.uint64)
-    for column in values.T:
-        total = mix(total ^ column)
-    return total
+def proposals(ngrams: np.ndarray, commonness: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest n-grams of a set, of which every set at least ``percent`` % similar proposes one too.
+
+    Such a set shares at least ``percent`` % of these n-grams, so it can't miss more than the rest.
+    """
+    if not len(ngrams):
+        return ngrams
+    order = np.argsort(commonness[cells(ngrams)], kind="stable")
+    return ngrams[order[:len(ngrams) + 1 + -len(ngrams) * percent // 100]]
+
+
+def _count_cells(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """How many documents of a partition hold n-grams of each cell, up to 255, by chunks of cells."""
+    counts = np.zeros(2**CELL_BITS, np.int64)
+    for batch in batches:
+        for part in slices(batch):
+            held = np.concatenate([np.empty(0, np.uint64), *ngram_sets(part.column("text"), words)])
+            counts += np.bincount(cells(held), minlength=len(counts))
+    chunks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, 2**CHUNK_BITS)
+    used = np.flatnonzero(chunks.any(1))
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array([chunks[k].tobytes() for k in used], pa.binary())],
+                                     names=["chunk", "counts"])
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The commonness of each cell, eight steps to a doubling of its count."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts"), strict=True):
+            total = totals.setdefault(chunk, np.zeros(2**CHUNK_BITS, np.int64))
+            total += np.frombuffer(counts.as_buffer(), np.uint8)
+    steps = [np.minimum(8 * np.log2(1 + total), 255).astype(np.uint8).tobytes() for total in totals.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array(steps, pa.binary())], names=["chunk", "steps"])
+
+
+def ngram_commonness(texts: DataFrame, words: int) -> np.ndarray:
+    """How common the n-grams of each cell are in all texts, a table of fixed size."""
+    counts = texts.select("text").mapInArrow(partial(_count_cells, words=words), "chunk long, counts binary")
+    table = np.zeros((2**(CELL_BITS - CHUNK_BITS), 2**CHUNK_BITS), np.uint8)
+    for row in counts.repartition("chunk").mapInArrow(_add_counts, "chunk long, steps binary").collect():
+        table[row.chunk] = np.frombuffer(row.steps, np.uint8)
+    return table.reshape(-1)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int, commonness: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             sets = ngram_sets(part.column("text"), words)
-            keys = np.concatenate([bands(s) if len(s) else np.empty(0, np.uint64) for s in sets] or [np.empty(0, np.uint64)])
-            cuts = np.concatenate([[0], np.cumsum([BANDS if len(s) else 0 for s in sets])]).astype(np.int32)
+            rarest = [proposals(s, commonness, percent) for s in sets]
+            cuts = np.cumsum([0, *map(len, rarest)]).astype(np.int32)
+            keys = np.concatenate([np.empty(0, np.uint64), *rarest])
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([set_digest(s) for s in sets], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys.view(np.int64)))],
-                names=["doc_id", "text_key", "n_shingles", "node", "bands"])
+                names=["doc_id", "text_key", "n_shingles", "node", "rarest"])
 
 
 def links_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -150,16 +184,17 @@ def group_documents(documents: DataFrame, words: int = WORDS, percent: int = PER
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     rows = stored(keyed.select("doc_id", "text", "text_key").mapInArrow(
-        partial(_describe, words=words), f"doc_id {kind}, text_key long, n_shingles long, node binary, bands array<long>"), "ngram-sets")
+        partial(_describe, words=words, percent=percent, commonness=ngram_commonness(documents, words)),
+        f"doc_id {kind}, text_key long, n_shingles long, node binary, rarest array<long>"), "ngram-sets")
 
     # One row per distinct set, with the row whose text stands for it.
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc")
     nodes = stored(rows.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct(doc, "text_key")).alias("text_row"),
-        F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "ngram-nodes")
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    near = components(banded.join(shared, "band").select(F.col("node").alias("a"), F.col("low").alias("b")))
+        F.first("n_shingles").alias("n_shingles"), F.first("rarest").alias("rarest")), "ngram-nodes")
+    proposed = nodes.select("node", F.explode("rarest").alias("ngram"))
+    shared = proposed.groupBy("ngram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    near = components(proposed.join(shared, "ngram").select(F.col("node").alias("a"), F.col("low").alias("b")))
 
     members = near.unionByName(near.select(F.col("component").alias("node"), "component").distinct())
     members = stored(members.join(nodes, "node").select("node", "component", "n_shingles", "text_row.*"), "block-members")
