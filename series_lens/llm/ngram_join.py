@@ -5,11 +5,15 @@ set proposes only its first ones, as many as its size demands: two sets that are
 one of those, whatever the order. Text that many documents have in common comes last in the order and
 so gathers nobody, unless it makes up most of a document.
 
-Nodes that share a proposed n-gram are gathered in blocks, and each block multiplies its sparse
-document by n-gram matrix with itself, some columns at a time. That gives exact overlap counts; pairs
-below the overlap that their sizes demand are discarded. A block with many documents is cut into tiles
-of bounded size that meet in pairs, and a tile returns no more links than it has documents, enough to
-keep its documents connected.
+Nodes that share a proposed n-gram form chains. Within a chain, those that share a band of MinHash
+values are gathered in blocks: a few common words or one common passage join nobody that way. Two sets
+exactly at a required similarity of 0.85 share no band with a probability of 6e-11, at 0.8 with one of
+5e-8, and more similar sets even less.
+
+Each block multiplies its sparse document by n-gram matrix with itself, some columns at a time. That
+gives exact overlap counts; pairs below the overlap that their sizes demand are discarded. A block with
+many documents is cut into tiles of bounded size that meet in pairs, and a tile returns no more links
+than it has documents, enough to keep its documents connected.
 
 Null and empty texts have no n-grams and are linked with nothing. Repeated rows belong to one group.
 Rows without a doc_id take part, but never name a group.
@@ -23,20 +27,26 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from series_lens.llm.components import components
 from series_lens.llm.storage import stored
-from series_lens.llm.words import hash_runs, hash_words, slices, text_bytes, word_spans
+from series_lens.llm.words import hash_runs, hash_words, mix, slices, text_bytes, word_spans
 
 WORDS = 4
 PERCENT = 85
+BANDS, ROWS = 32, 4
 # N-grams are counted in this many cells of one table; those that share a cell count as equally common.
 CELL_BITS, CHUNK_BITS = 22, 12
 TILE_DOCUMENTS, TILE_NGRAMS = 1024, 4_000_000
 BLOCK_COLUMNS = 4096
+# Proposals that a task compares among themselves before it passes them on.
+HELD_PROPOSALS = 2_000_000
 _NO_ID = -(2**63)
+_draw = np.random.Generator(np.random.PCG64(6)).integers(1, 2**63, (2, BANDS * ROWS)).astype(np.uint64)
+_FACTORS, _SHIFTS = _draw[0] | np.uint64(1), _draw[1]
+_BAND = np.arange(BANDS, dtype=np.uint64)
 
 
 def ngram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -60,6 +70,22 @@ def set_digest(ngrams: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(ngrams.tobytes())
 
 
+def bands(ngrams: np.ndarray) -> np.ndarray:
+    """One hash per band of MinHash values; similar sets share some."""
+    lowest = np.full(BANDS * ROWS, 2**64 - 1, np.uint64)
+    for k in range(0, len(ngrams), 2048):
+        lowest = np.minimum(lowest, (ngrams[k:k + 2048, None] * _FACTORS ^ _SHIFTS).min(0))
+    return mix(hash_rows(lowest.reshape(BANDS, ROWS)) + _BAND)
+
+
+def hash_rows(values: np.ndarray) -> np.ndarray:
+    """A hash of each row."""
+    total = np.zeros(len(values), np.uint64)
+    for column in values.T:
+        total = mix(total ^ column)
+    return total
+
+
 def cells(ngrams: np.ndarray) -> np.ndarray:
     """The cell of the count table that each n-gram falls into."""
     return (ngrams & np.uint64(2**CELL_BITS - 1)).astype(np.int64)
@@ -116,11 +142,40 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int, commo
             rarest = [proposals(s, commonness, percent) for s in sets]
             cuts = np.cumsum([0, *map(len, rarest)]).astype(np.int32)
             keys = np.concatenate([np.empty(0, np.uint64), *rarest])
+            banded = [bands(s).view(np.int64) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([set_digest(s) for s in sets], pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys.view(np.int64)))],
-                names=["doc_id", "text_key", "n_shingles", "node", "rarest"])
+                 pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys.view(np.int64))),
+                 pa.array(banded, pa.list_(pa.int64()))],
+                names=["doc_id", "text_key", "n_shingles", "node", "rarest", "bands"])
+
+
+def _first_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each set to the first one at hand that proposes the same n-gram; the first is linked to itself.
+
+    So an n-gram reaches the shuffle once per ``HELD_PROPOSALS``, however many documents propose it.
+    """
+    def links(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        lists = pa.chunked_array([part.column("rarest") for part in parts]).combine_chunks()
+        sets = np.concatenate([part.column("set_key").to_numpy() for part in parts])
+        ngram, holder = lists.flatten().to_numpy(), np.repeat(sets, lists.value_lengths().to_numpy())
+        order = np.lexsort((holder, ngram))
+        ngram, holder = ngram[order], holder[order]
+        first = np.append(True, ngram[1:] != ngram[:-1])[:len(ngram)]
+        lowest = holder[first][np.cumsum(first) - 1]
+        kept = first | (holder != lowest)
+        return pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (ngram, holder, lowest)], names=["ngram", "a", "b"])
+
+    parts, held = [], 0
+    for batch in batches:
+        parts.append(batch)
+        held += len(batch.column("rarest").flatten())
+        if held >= HELD_PROPOSALS:
+            yield links(parts)
+            parts, held = [], 0
+    if parts:
+        yield links(parts)
 
 
 def links_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -185,19 +240,29 @@ def group_documents(documents: DataFrame, words: int = WORDS, percent: int = PER
     kind = documents.schema["doc_id"].dataType.simpleString()
     rows = stored(keyed.select("doc_id", "text", "text_key").mapInArrow(
         partial(_describe, words=words, percent=percent, commonness=ngram_commonness(documents, words)),
-        f"doc_id {kind}, text_key long, n_shingles long, node binary, rarest array<long>"), "ngram-sets")
+        f"doc_id {kind}, text_key long, n_shingles long, node binary, rarest array<long>, bands array<long>"), "ngram-sets")
 
     # One row per distinct set, with the row whose text stands for it.
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc")
     nodes = stored(rows.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct(doc, "text_key")).alias("text_row"),
-        F.first("n_shingles").alias("n_shingles"), F.first("rarest").alias("rarest")), "ngram-nodes")
-    proposed = nodes.select("node", F.explode("rarest").alias("ngram"))
-    shared = proposed.groupBy("ngram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    near = components(proposed.join(shared, "ngram").select(F.col("node").alias("a"), F.col("low").alias("b")))
-
-    members = near.unionByName(near.select(F.col("component").alias("node"), "component").distinct())
-    members = stored(members.join(nodes, "node").select("node", "component", "n_shingles", "text_row.*"), "block-members")
+        F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "ngram-nodes")
+    # Candidates go by short keys; two sets with one key would only share a block.
+    set_key = F.xxhash64("node").alias("set_key")
+    holders = rows.where("n_shingles > 0").select(set_key, "rarest").mapInArrow(_first_holders, "ngram long, a long, b long")
+    across = holders.where("a = b").select("a", F.min("a").over(Window.partitionBy("ngram")).alias("b"))
+    near = components(holders.where("a != b").select("a", "b").unionByName(across))
+
+    near = near.unionByName(near.select(F.col("component").alias("node"), "component").distinct())
+    candidates = stored(near.select(F.col("node").alias("set_key"), F.col("component").alias("chain"))
+                        .join(nodes.withColumn("set_key", set_key), "set_key").drop("set_key", "first_id"), "candidates")
+
+    # Within such a chain of sets, only those that also share MinHash values belong to one block.
+    banded = candidates.select("node", "chain", F.explode("bands").alias("band"))
+    shared = banded.groupBy("chain", "band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    blocks = components(banded.join(shared, ["chain", "band"]).select(F.col("node").alias("a"), F.col("low").alias("b")))
+    members = blocks.unionByName(blocks.select(F.col("component").alias("node"), "component").distinct())
+    members = stored(members.join(candidates, "node").select("node", "component", "n_shingles", "text_row.*"), "block-members")
     sizes = members.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / TILE_DOCUMENTS), F.ceil(F.sum("n_shingles") / TILE_NGRAMS)).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
