@@ -2,8 +2,10 @@
 
 A rule names a host and the start of a path; it fits the host, its subdomains, and paths that begin
 so. URLs that a rule decides are the labelled examples. The trees learn from all of them and judge
-the rest by length, depth, digit ratio, entropy, parameter counts and statistics of the host's
-suffix.
+the rest by length, depth, digit ratio, entropy, parameter counts and suffix statistics: how many
+URLs share the host's suffix, the path's first folder, or both and the character that follows, and
+which share of them is blocked. URLs are dealt into folds, and these shares leave out the URL's own
+fold, so no label takes part in its own prediction.
 
 A null URL, or one without ``://``, has an empty host and path and is judged by the trees too.
 Repeated rows are judged alike; all other columns are kept. If the rules label no URL, or all alike,
@@ -14,16 +16,16 @@ from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from series_lens.llm.storage import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-SUFFIX_BUCKETS = 1024
+SUFFIX_BUCKETS, FOLDS = 1024, 5
 TREES, DEPTH = 20, 3
-FEATURES = ("url_length", "host_length", "depth", "labels", "digit_ratio", "entropy", "parameters",
-            "hyphens", "suffix_urls", "suffix_blocked")
+LEXICAL = ("url_length", "host_length", "depth", "labels", "digit_ratio", "entropy", "parameters", "hyphens")
+SHARED_PARTS = ("suffix", "folder", "corner")
 
 
 def with_host_and_path(pages: DataFrame) -> DataFrame:
@@ -57,8 +59,14 @@ def _entropy(text: Column) -> Column:
 
 
 def with_lexical_features(pages: DataFrame) -> DataFrame:
-    """Add the lexical features and the suffix bucket of rows with url, host and path."""
+    """Add the lexical features, the fold and the buckets of shared parts of rows with url, host and path."""
     url = F.coalesce(F.col("url"), F.lit(""))
+    suffix = F.regexp_extract("host", r"[^.]*\.?[^.]*$", 0)
+    folder = F.regexp_extract("path", r"^/[^/]*/", 0)
+
+    def bucket(*parts: Column) -> Column:
+        return F.pmod(F.xxhash64(*parts), F.lit(SUFFIX_BUCKETS))
+
     return (pages
             .withColumn("url_length", F.length(url).cast("double"))
             .withColumn("host_length", F.length("host").cast("double"))
@@ -68,34 +76,53 @@ def with_lexical_features(pages: DataFrame) -> DataFrame:
             .withColumn("entropy", _entropy(F.col("host")))
             .withColumn("parameters", F.length(F.regexp_replace(url, "[^=]", "")).cast("double"))
             .withColumn("hyphens", F.length(F.regexp_replace("host", "[^-]", "")).cast("double"))
-            .withColumn("suffix_bucket", F.pmod(F.xxhash64(F.regexp_extract("host", r"[^.]*\.?[^.]*$", 0)),
-                                                F.lit(SUFFIX_BUCKETS))))
+            .withColumn("fold", F.pmod(F.xxhash64(F.lit("fold"), url), F.lit(FOLDS)))
+            .withColumn("suffix", bucket(suffix))
+            .withColumn("folder", bucket(folder))
+            .withColumn("corner", bucket(suffix, F.regexp_extract("path", r"^/[^/]*/.?", 0))))
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
-    """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to rows with ``url``."""
-    columns = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    text, verdict = longest_rule(rules)
-    judged = with_host_and_path(pages.select(*columns)).withColumn("rule", text).withColumn("verdict", verdict)
+def shared_part_statistics(rated: DataFrame, part: str, blocked: Column) -> DataFrame:
+    """Per bucket of ``part`` and fold: URLs and the blocked share of labelled ones in the other folds.
+
+    At most SUFFIX_BUCKETS * FOLDS rows.
+    """
+    folds = rated.groupBy(part, "fold").agg(F.count("*").alias("urls"), F.count(blocked).alias("known"),
+                                            F.coalesce(F.sum(blocked), F.lit(0.0)).alias("blocked"))
+
+    def elsewhere(column: str) -> Column:
+        return F.sum(column).over(Window.partitionBy(part)) - F.col(column)
+
+    return folds.select(part, "fold", F.log1p(elsewhere("urls").cast("double")).alias(f"{part}_urls"),
+                        ((elsewhere("blocked") + 1) / (elsewhere("known") + 2)).alias(f"{part}_blocked"))
+
+
+def learn_verdicts(judged: DataFrame) -> DataFrame:
+    """Fill each null ``verdict`` of rows with url, host and path by trees fitted to the other rows."""
     # The features go beside the row, under one name, so that no column of the input can clash.
-    row = F.struct(*judged.columns).alias("page")
-    rated = with_lexical_features(judged.select("url", "host", "path", row))
-    ruled = F.col("page.verdict").isNotNull()
+    rated = stored(with_lexical_features(judged.select("url", "host", "path", F.struct(*judged.columns).alias("page")))
+                   .select("page", "fold", *SHARED_PARTS, *LEXICAL), "url-features")
     blocked = (F.col("page.verdict") == "block").cast("double")
-    suffixes = rated.groupBy("suffix_bucket").agg(
-        F.log1p(F.count("*").cast("double")).alias("suffix_urls"),
-        ((F.coalesce(F.sum(blocked), F.lit(0.0)) + 1) / (F.count(F.when(ruled, 1)) + 2)).alias("suffix_blocked"))
-    # One row per bucket: at most SUFFIX_BUCKETS.
-    rated = stored(rated.select("page", "suffix_bucket", *FEATURES[:-2]), "url-features").join(
-        F.broadcast(stored(suffixes, "url-suffixes")), "suffix_bucket")
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    labelled = rated.where(ruled).withColumn("label", blocked)
+    statistics = [stored(shared_part_statistics(rated, part, blocked), f"url-{part}") for part in SHARED_PARTS]
+    for part, table in zip(SHARED_PARTS, statistics, strict=True):
+        rated = rated.join(F.broadcast(table), [part, "fold"])
+    features = [*LEXICAL, *(f"{part}_{what}" for part in SHARED_PARTS for what in ("urls", "blocked"))]
+    vectors = VectorAssembler(inputCols=features, outputCol="features")
+    labelled = rated.where(blocked.isNotNull()).withColumn("label", blocked)
     seen = {row["label"] for row in labelled.select("label").distinct().collect()}
     if len(seen) < 2:
-        return rated.select("page.*").fillna({"verdict": "block" if seen == {1.0} else "allow"})
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(
-        vectors.transform(labelled).select("features", "label"))
-    found = F.when(F.col("prediction") > 0.5, "block").otherwise("allow")
-    return (model.transform(vectors.transform(rated))
-            .select("page.*", found.alias("tree_verdict"))
-            .withColumn("verdict", F.coalesce("verdict", "tree_verdict")).drop("tree_verdict"))
+        found = F.lit("block" if seen == {1.0} else "allow")
+    else:
+        model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(
+            vectors.transform(labelled).select("features", "label"))
+        rated = model.transform(vectors.transform(rated))
+        found = F.when(F.col("prediction") > 0.5, "block").otherwise("allow")
+    return rated.select(F.col("page").withField("verdict", F.coalesce("page.verdict", found)).alias("page")).select("page.*")
+
+
+def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
+    """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to rows with ``url``."""
+    columns = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    text, verdict = longest_rule(rules)
+    return learn_verdicts(
+        with_host_and_path(pages.select(*columns)).withColumn("rule", text).withColumn("verdict", verdict))
