@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from series_lens.functions.columns import round_outward
+from series_lens.operators.joins import large_side
 from series_lens.plans.report import REPORT_COLUMNS, finished_rows
 from series_lens.plans.requests import (
     CACHE_SECONDS,
@@ -36,7 +37,7 @@ def shared_specs(requests: DataFrame, *keep: str) -> DataFrame:
     """
     asked = request_specs(requests, *keep)
     leaders = asked.groupBy("spec_id", *keep).agg(F.min("request_id").alias("leader"))
-    return cut_lineage(asked.join(leaders, ["spec_id", *keep]).drop("spec_id"))
+    return cut_lineage(asked.join(large_side(leaders), ["spec_id", *keep]).drop("spec_id"))
 
 
 def leading_specs(shared: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def answer_requests(rollup: DataFrame, requests: DataFrame, as_of: str | None =
     """
     shared = shared_specs(requests, *([as_of] if as_of else []))
     rows = finished_rows(period_sums(covering_cells(leading_specs(shared), rollup), rollup, as_of))
-    return (shared.select("request_id", F.col("leader").alias("spec_id")).join(rows, "spec_id")
+    return (shared.select("request_id", F.col("leader").alias("spec_id")).join(large_side(rows), "spec_id")
             .select(*BATCH_COLUMNS))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from series_lens.functions.dates import period_of
-from series_lens.operators.joins import join_daily_index
+from series_lens.operators.joins import join_daily_index, large_side
 from series_lens.plans.report import METRICS, MOVE_TYPE, metric_value
 from series_lens.workspace import written
 
@@ -84,7 +84,7 @@ def period_sums(cells: DataFrame, rollup: DataFrame, as_of: str | None = None) -
 
     With ``as_of``, a column of ``cells``, only totals and changes that had taken effect by then count.
     """
-    joined = cells.join(rollup, CELL)
+    joined = large_side(cells).join(rollup, CELL)
     if as_of:
         joined = joined.where(F.col("since").isNull() | (F.col("since") <= F.col(as_of)))
     period = period_of(F.col("grain"), F.col("first_day")).alias("period")
