@@ -217,5 +217,5 @@ def report_json_series(reports: DataFrame, requests: DataFrame) -> DataFrame:
     series = per_request.select(
         "request_id", F.to_json(shaped, {"ignoreNullFields": "false"}).alias("series"))
     ids = valid_requests(requests).select("request_id")
-    return ids.join(series, "request_id", "left").select(
+    return ids.join(large_side(series), "request_id", "left").select(
         "request_id", F.coalesce("series", F.lit("[]")).alias("series"))
