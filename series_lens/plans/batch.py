@@ -76,9 +76,9 @@ def store_reports(reports: DataFrame, requests: DataFrame, snapshot_id: str, com
     ``snapshot_id`` names the serving snapshot that the reports were computed from.
     """
     keys = request_specs(requests).select("request_id", F.col("spec_id").alias("request_key"))
-    keyed = reports.join(keys, "request_id")
+    keyed = reports.join(large_side(keys), "request_id")
     first = keyed.groupBy("request_key").agg(F.min("request_id").alias("request_id"))
-    return (keyed.join(first, ["request_key", "request_id"], "left_semi")
+    return (keyed.join(large_side(first), ["request_key", "request_id"], "left_semi")
             .select("request_key", F.lit(snapshot_id).alias("snapshot_id"),
                     F.lit(computed_at).cast("timestamp").alias("computed_at"), *REPORT_COLUMNS))
 
@@ -97,11 +97,11 @@ def serve_with_stored_reports(rollup: DataFrame, requests: DataFrame, stored: Da
                     & (F.col("computed_at") > as_of_ts - F.make_interval(secs=F.lit(ttl_seconds))))
     fresh = stored.where(fresh_window)
     latest = fresh.groupBy("request_key").agg(F.max("computed_at").alias("computed_at"))
-    fresh = fresh.join(latest, ["request_key", "computed_at"], "left_semi")
+    fresh = fresh.join(large_side(latest), ["request_key", "computed_at"], "left_semi")
     keyed = request_specs(requests).select("request_id", F.col("spec_id").alias("request_key"))
-    hits = keyed.join(latest.select("request_key"), "request_key", "left_semi")
-    reused = hits.join(fresh, "request_key").select(*BATCH_COLUMNS, F.lit(True).alias("reused"))
-    misses = requests.join(hits.select("request_id"), "request_id", "left_anti")
+    hits = keyed.join(large_side(latest.select("request_key")), "request_key", "left_semi")
+    reused = hits.join(large_side(fresh), "request_key").select(*BATCH_COLUMNS, F.lit(True).alias("reused"))
+    misses = requests.join(large_side(hits.select("request_id")), "request_id", "left_anti")
     computed = answer_requests(rollup, misses).select(*BATCH_COLUMNS, F.lit(False).alias("reused"))
     return reused.unionByName(computed)
 
@@ -116,12 +116,12 @@ def serve_stored_reports(panel: DataFrame, index: DataFrame, requests: DataFrame
     """
     spark = requests.sparkSession
     served = cut_lineage(reuse_fresh_reports(requests, ttl_seconds, spec_column()))
-    computing = requests.join(served.where(~F.col("hit")), "request_id", "left_semi")
+    computing = requests.join(large_side(served.where(~F.col("hit"))), "request_id", "left_semi")
     computed = (compare_report_batch(panel, index, computing)
-                .join(computing.select("request_id", F.col("submitted_at").alias("computed_at")), "request_id"))
+                .join(large_side(computing.select("request_id", F.col("submitted_at").alias("computed_at"))), "request_id"))
     write_version(spark, reports_path, lambda target: computed.write.mode("errorifexists").parquet(target))
     stored = spark.read.parquet(resolve(spark, reports_path)).withColumnRenamed("request_id", "served_by")
-    return served.join(stored, "served_by").select("request_id", "served_by", *REPORT_COLUMNS)
+    return served.join(large_side(stored), "served_by").select("request_id", "served_by", *REPORT_COLUMNS)
 
 
 def run_report_batch(panel: DataFrame, index: DataFrame, requests: DataFrame,

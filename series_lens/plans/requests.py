@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from series_lens.functions.dates import choose_grain
 from series_lens.functions.keys import metric_name, request_key
+from series_lens.operators.joins import large_side
 from series_lens.workspace import cut_lineage
 
 MISSING_DATES = "missing_dates"
@@ -124,7 +125,7 @@ def _later_entries(rows: DataFrame, summary: DataFrame, ttl: int) -> DataFrame:
         F.when(F.lead("burst", 2).over(by_key) == F.col("burst"), F.lead("first", 2).over(by_key)).alias("after"),
         F.max("last_t").over(of_burst).alias("burst_end"),
     ).where(F.col("burst_end") - F.col("opener.t") >= ttl)
-    moments = (rows.join(long, ["request_key", "bucket"])
+    moments = (rows.join(large_side(long), ["request_key", "bucket"])
                .groupBy("request_key", "burst", "bucket", "t").agg(
                    F.min(F.struct("t", "request_id")).alias("entry"), F.first("after").alias("after")))
     # A request's successor lies in the next bucket at or after the same place, or opens the one after.
@@ -142,11 +143,11 @@ def _later_entries(rows: DataFrame, summary: DataFrame, ttl: int) -> DataFrame:
     entries = found.limit(0)
     while not links.isEmpty():
         found = found.withColumn("t", F.col("entry.t"))
-        reached = cut_lineage(found.join(links, ["request_key", "t"]).select("request_key", F.col("next").alias("entry")))
+        reached = cut_lineage(found.join(large_side(links), ["request_key", "t"]).select("request_key", F.col("next").alias("entry")))
         entries = entries.unionByName(reached)
         found = found.drop("t").unionByName(reached)
         following = links.select("request_key", F.col("t").alias("via"), F.col("next").alias("beyond"))
-        links = cut_lineage(links.withColumn("via", F.col("next.t")).join(following, ["request_key", "via"])
+        links = cut_lineage(links.withColumn("via", F.col("next.t")).join(large_side(following), ["request_key", "via"])
                             .select("request_key", "t", F.col("beyond").alias("next")))
     return entries
 
@@ -192,7 +193,7 @@ def reuse_fresh_reports(requests: DataFrame, ttl_seconds: int = CACHE_SECONDS,
         F.max(F.when(F.col("opened") == F.col("bucket"), F.col("entry"))).alias("own"),
         F.max(F.when(F.col("opened") < F.col("bucket"), F.col("entry"))).alias("before"))
     served_by = F.when(F.col("own.t") <= F.col("t"), F.col("own.request_id")).otherwise(F.col("before.request_id"))
-    return (rows.join(serving, ["request_key", "bucket"]).withColumn("served_by", served_by)
+    return (rows.join(large_side(serving), ["request_key", "bucket"]).withColumn("served_by", served_by)
             .select("request_id", (F.col("request_id") != F.col("served_by")).alias("hit"), "served_by"))
 
 
@@ -208,7 +209,7 @@ def request_traffic(requests: DataFrame, ttl_seconds: int = CACHE_SECONDS) -> Da
                            reject_reason().isNotNull().cast("int").alias("rejected"),
                            F.when(reject_reason().isNull(), spec_column()).alias("key"))
     decisions = reuse_fresh_reports(requests, ttl_seconds, spec_column())
-    joined = base.join(decisions, "request_id", "left")
+    joined = base.join(large_side(decisions), "request_id", "left")
     return joined.groupBy("day").agg(
         F.count("*").cast("long").alias("requests"),
         F.sum("rejected").cast("long").alias("rejected"),
