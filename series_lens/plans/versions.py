@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from series_lens.functions.columns import relative_change
 from series_lens.functions.dates import period_label, period_of
-from series_lens.operators.joins import join_daily_index
+from series_lens.operators.joins import join_daily_index, large_side
 from series_lens.operators.merge import base_history
 from series_lens.operators.panel import case_panel_from_daily
 from series_lens.plans.batch import answer_requests, leading_specs, shared_specs
@@ -60,14 +60,14 @@ def panel_changes(typed: DataFrame, updates: DataFrame, continent: str = "Europe
     following = F.explode(F.array(F.col("date"), F.date_add("date", 1))).alias("date")
     touched = fetched.select(following, "country").distinct()
     needed = touched.select(F.explode(F.array(F.col("date"), F.date_sub("date", 1))).alias("date"), "country").distinct()
-    landed = base_history(typed.join(needed, ["date", "country"], "left_semi"))
+    landed = base_history(typed.join(large_side(needed), ["date", "country"], "left_semi"))
     states = landed.select("date", "country", F.lit(None).cast("timestamp").alias("since"), *counts).unionByName(fetched)
 
     # Every state counts for its own day and, as the previous day, for the next.
     slots = F.array(F.struct(F.col("date"), F.lit("own").alias("slot")),
                     F.struct(F.date_add("date", 1).alias("date"), F.lit("before").alias("slot")))
     events = (states.select(F.inline(slots), "country", "since", F.struct(*counts).alias("state"))
-              .join(touched, ["date", "country"], "left_semi")
+              .join(large_side(touched), ["date", "country"], "left_semi")
               .groupBy("date", "country", "since").agg(
                   F.max(F.when(F.col("slot") == "own", F.col("state"))).alias("own"),
                   F.max(F.when(F.col("slot") == "before", F.col("state"))).alias("before")))
@@ -109,15 +109,16 @@ def report_corrections(old: DataFrame, new: DataFrame, index: DataFrame, request
     rollup = rollup_with_changes(old, changes, index)
     shared = shared_specs(requests)
     cells = cut_lineage(covering_cells(leading_specs(shared), rollup))
-    touched = cells.join(rollup.where(F.col("since").isNotNull()).select(*CELL).distinct(), CELL, "left_semi")
-    asked = cells.join(touched.select("spec_id").distinct(), "spec_id", "left_semi")
+    changed = rollup.where(F.col("since").isNotNull()).select(*CELL).distinct()
+    touched = cells.join(large_side(changed), CELL, "left_semi")
+    asked = cells.join(large_side(touched.select("spec_id").distinct()), "spec_id", "left_semi")
 
     first, metric = F.col("since").isNull(), metric_value("metric")
 
     def move(rows: Column) -> Column:
         return F.when(F.sum(F.when(rows, F.col("n_diffs"))) > 0, F.sum(F.when(rows, F.col("diff")))).cast(MOVE_TYPE)
 
-    answers = asked.join(rollup, CELL).groupBy(
+    answers = large_side(asked).join(rollup, CELL).groupBy(
         "spec_id", "grain", F.year("first_day").alias("year"),
         period_of(F.col("grain"), F.col("first_day")).alias("period")).agg(
         F.sum(F.when(first, F.col("n_rows"))).alias("old_rows"), F.sum("n_rows").alias("new_rows"),
@@ -131,7 +132,7 @@ def report_corrections(old: DataFrame, new: DataFrame, index: DataFrame, request
         "spec_id", "grain", "year", "period", period_label(F.col("grain"), F.col("year"), F.col("period")).alias("label"),
         F.when(had, F.col("old_metric")).alias("old_metric"), F.when(has, F.col("new_metric")).alias("new_metric"),
         F.when(had, F.col("old_index_move")).alias("old_index_move"), F.when(has, F.col("new_index_move")).alias("new_index_move"))
-    return shared.select("request_id", F.col("leader").alias("spec_id")).join(differing, "spec_id").drop("spec_id")
+    return shared.select("request_id", F.col("leader").alias("spec_id")).join(large_side(differing), "spec_id").drop("spec_id")
 
 
 def reports_as_served(typed: DataFrame, updates: DataFrame, index: DataFrame, requests: DataFrame,
@@ -144,16 +145,16 @@ def reports_as_served(typed: DataFrame, updates: DataFrame, index: DataFrame, re
     """
     spark = requests.sparkSession
     answered = report_request_latency(requests, refresh_runs).where(F.col("run_id").isNotNull()).select("request_id", "run_id")
-    runs = answered.join(refresh_runs.select("run_id", "started_at"), "run_id")
-    dated = cut_lineage(requests.join(runs, "request_id"))
+    runs = answered.join(large_side(refresh_runs.select("run_id", "started_at")), "run_id")
+    dated = cut_lineage(requests.join(large_side(runs), "request_id"))
     identity = F.concat_ws("/", F.col("run_id").cast("string"), spec_column())
     served = cut_lineage(reuse_fresh_reports(dated, ttl_seconds, identity))
-    computing = dated.join(served.where(~F.col("hit")), "request_id", "left_semi")
+    computing = dated.join(large_side(served.where(~F.col("hit"))), "request_id", "left_semi")
 
     base = case_panel_from_daily(base_history(typed))
     rollup = rollup_with_changes(base, panel_changes(typed, updates), index)
     computed = answer_requests(rollup, computing, as_of="started_at").join(
-        computing.select("request_id", "run_id", F.col("submitted_at").alias("computed_at")), "request_id")
+        large_side(computing.select("request_id", "run_id", F.col("submitted_at").alias("computed_at"))), "request_id")
     write_version(spark, reports_path, lambda target: computed.write.mode("errorifexists").parquet(target))
     stored = spark.read.parquet(resolve(spark, reports_path)).withColumnRenamed("request_id", "served_by")
-    return served.join(stored, "served_by").select("request_id", "run_id", "served_by", *REPORT_COLUMNS)
+    return served.join(large_side(stored), "served_by").select("request_id", "run_id", "served_by", *REPORT_COLUMNS)
