@@ -9,7 +9,7 @@ other group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from series_lens.operators.joins import small_side
@@ -18,19 +18,26 @@ from series_lens.functions.dates import parse_day_first, parse_iso_date
 from series_lens.sources.tables import CASE_COLUMNS, QUOTE_COLUMNS
 
 
+def _row_digest(case_records: DataFrame) -> Column:
+    """A 128-bit digest of all landed columns; NULL differs from empty text, and 0.0 equals -0.0."""
+    fractions = {f.name for f in case_records.schema if f.dataType.typeName() in ("float", "double")}
+    values = [(F.col(c) + F.lit(0.0)).alias(c) if c in fractions else F.col(c) for c in CASE_COLUMNS]
+    return F.unhex(F.md5(F.to_json(F.struct(*values))))
+
+
 def duplicate_case_keys(case_records: DataFrame) -> DataFrame:
     """(date, country) keys held by more than one row, with the count of distinct rows.
 
     ``distinct_rows`` compares all twelve landed columns, NULL equal to NULL, so 1 means exact
-    repeats only. First each distinct full row is counted, then the counts roll up per key.
+    repeats only. Rows are told apart by a digest, so the one shuffle carries no full rows, and
+    exact repeats collapse before it.
     """
     keyed = case_records.select(parse_day_first("dateRep").alias("date"),
                                 F.col("countriesAndTerritories").alias("country"),
-                                *CASE_COLUMNS)
+                                _row_digest(case_records).alias("row"))
     keyed = keyed.where(F.col("date").isNotNull() & F.col("country").isNotNull())
-    per_row = keyed.groupBy("date", "country", *CASE_COLUMNS).agg(F.count("*").alias("n"))
-    per_key = per_row.groupBy("date", "country").agg(F.sum("n").alias("rows"),
-                                                     F.count("*").alias("distinct_rows"))
+    per_key = keyed.groupBy("date", "country").agg(F.count("*").alias("rows"),
+                                                   F.size(F.collect_set("row")).alias("distinct_rows"))
     return per_key.where(F.col("rows") > 1).select(
         "date", "country", F.col("rows").cast("long"), F.col("distinct_rows").cast("long"))
 
