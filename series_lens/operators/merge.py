@@ -1,11 +1,11 @@
 """Merging later feed fetches into the landed case history.
 
-Every candidate row -- landed rows and fetched updates alike -- carries a priority struct, and
-one grouped ``max`` per (date, country) picks the winner: any update beats the landed row; among
-updates the latest ``fetched_at`` wins, then the larger ``doc_id``, then the later record of the
-document; among landed rows the most cases, then the most deaths. ``max`` is commutative and
-idempotent, so the merge gives the same table in any arrival order and when documents are
-applied twice, and it runs as one shuffle with partial aggregation.
+One row per (date, country) wins: any update beats the landed row; among updates the latest ``fetched_at``
+wins, then the larger ``doc_id``, then the later record of the document; among landed rows the most cases,
+then the most deaths. The merge gives the same table in any arrival order and when documents are applied twice.
+
+Landed rows and updates are ranked apart, so the many landed rows are sorted without the updates' columns. Both
+are then laid out by (date, country) already, and their join shuffles nothing again.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from series_lens.functions.dates import parse_day_first
+from series_lens.operators.panel import one_row_per_key
 from series_lens.workspace import cut_lineage
 
 MERGED_COLUMNS = ["date", "country", "continent", "cases", "deaths", "doc_id"]
@@ -21,6 +22,7 @@ MERGED_COLUMNS = ["date", "country", "continent", "cases", "deaths", "doc_id"]
 HISTORY_COLUMNS = [*MERGED_COLUMNS, "fetched_at", "record_pos"]
 
 _CARRY = ["continent", "cases", "deaths", "doc_id", "fetched_at", "record_pos"]
+_PRIORITY = ["fetched_at", "doc_id", "record_pos"]
 
 
 def case_updates(records: DataFrame) -> DataFrame:
@@ -36,39 +38,30 @@ def case_updates(records: DataFrame) -> DataFrame:
             .where(F.col("date").isNotNull() & F.col("country").isNotNull()))
 
 
-def _base_candidates(typed: DataFrame) -> DataFrame:
+def base_history(typed: DataFrame) -> DataFrame:
+    """The landed rows as a stored history before any document: one row per key."""
     usable = typed.where(F.col("date").isNotNull() & F.col("country").isNotNull())
-    prio = F.struct(F.lit(0).alias("is_update"), F.lit(None).cast("timestamp").alias("t"),
-                    F.lit(None).cast("long").alias("d"), F.lit(None).cast("long").alias("p"),
-                    F.col("cases").alias("c"), F.col("deaths").alias("k"))
-    return usable.select("date", "country", prio.alias("prio"), "continent", "cases", "deaths",
-                         F.lit(None).cast("long").alias("doc_id"),
-                         F.lit(None).cast("timestamp").alias("fetched_at"),
-                         F.lit(None).cast("long").alias("record_pos"))
+    best = one_row_per_key(usable, ["date", "country"], ["cases", "deaths"], ["continent"])
+    none = {"doc_id": "long", "fetched_at": "timestamp", "record_pos": "long"}
+    return best.withColumns({c: F.lit(None).cast(t) for c, t in none.items()}).select(*HISTORY_COLUMNS)
 
 
-def _update_candidates(updates: DataFrame) -> DataFrame:
-    prio = F.struct(F.lit(1).alias("is_update"), F.col("fetched_at").alias("t"),
-                    F.col("doc_id").alias("d"), F.col("record_pos").alias("p"),
-                    F.lit(None).cast("long").alias("c"), F.lit(None).cast("long").alias("k"))
-    return updates.select("date", "country", prio.alias("prio"), "continent", "cases", "deaths",
-                          "doc_id", "fetched_at", "record_pos")
-
-
-def _history_candidates(history: DataFrame) -> DataFrame:
-    """Stored history rows: a landed row (no document) or a past winning update."""
-    is_update = F.col("doc_id").isNotNull().cast("int")
-    prio = F.struct(is_update.alias("is_update"), F.col("fetched_at").alias("t"),
-                    F.col("doc_id").alias("d"), F.col("record_pos").alias("p"),
-                    F.col("cases").alias("c"), F.col("deaths").alias("k"))
-    return history.select("date", "country", prio.alias("prio"), "continent", "cases",
-                          "deaths", "doc_id", "fetched_at", "record_pos")
+def winning_updates(updates: DataFrame) -> DataFrame:
+    """Per (date, country) the winning update alone, with its document's ``fetched_at``."""
+    return one_row_per_key(updates, ["date", "country"], _PRIORITY, ["continent", "cases", "deaths"]).select(
+        "date", "country", *_CARRY)
 
 
-def _winners(candidates: DataFrame) -> DataFrame:
-    best = F.max(F.struct("prio", *_CARRY)).alias("_w")
-    return candidates.groupBy("date", "country").agg(best).select(
-        "date", "country", *[F.col(f"_w.{c}").alias(c) for c in _CARRY])
+def merge_into_history(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply updates to a stored history (``HISTORY_COLUMNS``, one row per key); same rules as the full merge,
+    so applying documents in several steps, in any order, gives the same table."""
+    keys = ["date", "country"]
+    stored = history.select(*keys, F.struct(*_CARRY).alias("stored"))
+    won = winning_updates(updates).select(*keys, F.struct(*_CARRY).alias("won"))
+    stored_at, won_at = (F.struct(*(F.col(f"{side}.{c}") for c in _PRIORITY)) for side in ("stored", "won"))
+    latest = F.when(F.col("won").isNotNull() & (won_at >= stored_at), F.col("won")).otherwise(F.coalesce("stored", "won"))
+    return stored.join(won, keys, "full").select(*keys, latest.alias("_w")).select(
+        *keys, *(F.col(f"_w.{c}").alias(c) for c in _CARRY)).select(*HISTORY_COLUMNS)
 
 
 def merge_case_updates(typed: DataFrame, updates: DataFrame) -> DataFrame:
@@ -77,25 +70,7 @@ def merge_case_updates(typed: DataFrame, updates: DataFrame) -> DataFrame:
     ``doc_id`` names the winning document and is NULL where the landed row stands. An update's
     NULL count stays NULL.
     """
-    merged = _winners(_base_candidates(typed).unionByName(_update_candidates(updates)))
-    return merged.select(*MERGED_COLUMNS)
-
-
-def base_history(typed: DataFrame) -> DataFrame:
-    """The landed rows as a stored history before any document: one row per key."""
-    return _winners(_base_candidates(typed)).select(*HISTORY_COLUMNS)
-
-
-def merge_into_history(history: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply updates to a stored history (``HISTORY_COLUMNS``); same rules as the full merge,
-    so applying documents in several steps, in any order, gives the same table."""
-    merged = _winners(_history_candidates(history).unionByName(_update_candidates(updates)))
-    return merged.select(*HISTORY_COLUMNS)
-
-
-def winning_updates(updates: DataFrame) -> DataFrame:
-    """Per (date, country) the winning update alone, with its document's ``fetched_at``."""
-    return _winners(_update_candidates(updates))
+    return merge_into_history(base_history(typed), updates).select(*MERGED_COLUMNS)
 
 
 def feed_revisions(typed: DataFrame, updates: DataFrame) -> DataFrame:
@@ -107,7 +82,7 @@ def feed_revisions(typed: DataFrame, updates: DataFrame) -> DataFrame:
     won = cut_lineage(winning_updates(updates))
     # Only landed rows of updated days are ranked.
     updated = typed.join(won.select("date", "country"), ["date", "country"], "left_semi")
-    base = _winners(_base_candidates(updated)).select(
+    base = base_history(updated).select(
         "date", "country", F.col("cases").alias("landed_cases"),
         F.col("deaths").alias("landed_deaths"))
     joined = base.join(won, ["date", "country"], "inner")

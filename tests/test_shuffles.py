@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from series_lens.operators.merge import merge_case_updates
 from series_lens.operators.quality import duplicate_case_keys
 from series_lens.sources.tables import CASE_COLUMNS
 
@@ -27,3 +28,17 @@ def test_repeated_reports_are_told_apart_without_shuffling_full_rows(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
     assert grouped and all("geoId" not in line for line in grouped)
+
+
+def test_landed_rows_are_ranked_without_the_columns_of_updates(spark):
+    typed = spark.createDataFrame([(DAY, "A", 1, 0, "Europe"), (DAY, "A", 3, None, "Europe"), (DAY, "B", 5, 1, "Asia")],
+                                  "date date, country string, cases long, deaths long, continent string")
+    moment = dt.datetime(2021, 4, 1)
+    updates = spark.createDataFrame(
+        [(DAY, "B", "Asia", None, 2, 7, moment, 1), (DAY, "B", "Asia", 9, 2, 7, moment, 0), (DAY, "N", "Asia", 4, 4, 6, moment, 0)],
+        "date date, country string, continent string, cases long, deaths long, doc_id long, fetched_at timestamp, record_pos long")
+    merged = merge_case_updates(typed, updates)
+    assert sorted(tuple(r) for r in merged.collect()) == [
+        (DAY, "A", "Europe", 3, None, None), (DAY, "B", "Asia", None, 2, 7), (DAY, "N", "Asia", 4, 4, 6)]
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan
