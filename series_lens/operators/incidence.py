@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from series_lens.operators.joins import join_daily_index
+from series_lens.operators.joins import join_daily_index, large_side
+from series_lens.workspace import cut_lineage
 
 PERIOD_DAYS, PER_RESIDENTS = 14, 100_000
 # A day belongs to a wave from this incidence on.
@@ -20,8 +21,8 @@ WAVE_THRESHOLD = 120
 KEPT_GROWTH, SMALL_WEEK = 0.6, 5
 
 
-def territory_incidence(daily: DataFrame, case_records: DataFrame) -> DataFrame:
-    """``country, date, population, cases_14d, incidence_14d`` for every row of ``daily``.
+def territory_incidence(daily: DataFrame, case_records: DataFrame, *keep: str) -> DataFrame:
+    """``country, date, population, cases_14d, incidence_14d`` for every row of ``daily``, and its columns to keep.
 
     The window spans calendar days, not rows, so missing days count as 0. A territory's first 13 days have no sum.
     Of several published populations the greatest counts.
@@ -31,32 +32,33 @@ def territory_incidence(daily: DataFrame, case_records: DataFrame) -> DataFrame:
                   .agg(F.max("popData2019").cast("long").alias("population")))
     of_country = Window.partitionBy("country")
     last_days = of_country.orderBy("day").rangeBetween(1 - PERIOD_DAYS, 0)
-    numbered = daily.select("country", "date", "cases", F.unix_date("date").alias("day"))
+    numbered = daily.select("country", "date", *dict.fromkeys(["cases", *keep]), F.unix_date("date").alias("day"))
     started = F.col("day") - F.min("day").over(of_country) >= PERIOD_DAYS - 1
-    summed = numbered.select("country", "date", F.when(started, F.sum(F.coalesce("cases", F.lit(0))).over(last_days))
+    summed = numbered.select("country", "date", *keep, F.when(started, F.sum(F.coalesce("cases", F.lit(0))).over(last_days))
                              .cast("long").alias("cases_14d"))
     rate = F.col("cases_14d") * PER_RESIDENTS / F.col("population")
     return summed.join(population, "country", "left").select(
-        "country", "date", "population", "cases_14d", rate.cast("double").alias("incidence_14d"))
+        "country", "date", "population", "cases_14d", rate.cast("double").alias("incidence_14d"), *keep)
 
 
-def case_waves(incidence: DataFrame, daily: DataFrame, index: DataFrame, threshold: int = WAVE_THRESHOLD) -> DataFrame:
+def case_waves(incidence: DataFrame, index: DataFrame, threshold: int = WAVE_THRESHOLD) -> DataFrame:
     """Every territory's longest unbroken runs of rows with an incidence of at least ``threshold``, beside the index.
 
-    ``index_move`` sums the index moves of all days from a wave's first to its last, also of those without a case row.
+    ``incidence`` also holds each day's ``cases``. ``index_move`` sums the index moves of all days from a wave's
+    first to its last, also of those without a case row.
     """
     high = F.coalesce(F.col("cases_14d") * PER_RESIDENTS >= threshold * F.col("population"), F.lit(False))
     in_time = Window.partitionBy("country").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = incidence.join(daily.select("country", "date", "cases"), ["country", "date"])
-    # Rows of one wave have the same number of lower rows before them.
-    waves = (rows.withColumn("high", high).withColumn("lower", F.count_if(~F.col("high")).over(in_time)).where("high")
-             .groupBy("country", "lower").agg(
-                 F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("days"),
-                 F.sum(F.coalesce("cases", F.lit(0))).alias("cases"),
-                 F.max(F.struct("incidence_14d", (-F.unix_date("date")).alias("back"))).alias("peak")))
+    # Rows of one wave have the same number of lower rows before them. Waves are few, and are read twice.
+    waves = cut_lineage(
+        incidence.withColumn("high", high).withColumn("lower", F.count_if(~F.col("high")).over(in_time)).where("high")
+        .groupBy("country", "lower").agg(
+            F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("days"),
+            F.sum(F.coalesce("cases", F.lit(0))).alias("cases"),
+            F.max(F.struct("incidence_14d", (-F.unix_date("date")).alias("back"))).alias("peak")))
     days = waves.select("country", "first_date", F.explode(F.sequence("first_date", "last_date")).alias("date"))
     moves = join_daily_index(days, index, ["diff"]).groupBy("country", "first_date").agg(F.sum("diff").alias("index_move"))
-    return waves.join(moves, ["country", "first_date"], "left").select(
+    return waves.join(large_side(moves), ["country", "first_date"], "left").select(
         "country", "first_date", "last_date", "days", "cases", F.date_from_unix_date(-F.col("peak.back")).alias("peak_date"),
         F.col("peak.incidence_14d").alias("peak_incidence"), F.col("index_move").cast("decimal(38,4)").alias("index_move"))
 

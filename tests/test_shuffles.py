@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from series_lens.operators.incidence import case_waves
 from series_lens.operators.merge import merge_case_updates
 from series_lens.operators.quality import duplicate_case_keys
 from series_lens.sources.tables import CASE_COLUMNS
@@ -42,3 +43,12 @@ def test_landed_rows_are_ranked_without_the_columns_of_updates(spark):
         (DAY, "A", "Europe", 3, None, None), (DAY, "B", "Asia", None, 2, 7), (DAY, "N", "Asia", 4, 4, 6)]
     plan = merged._jdf.queryExecution().optimizedPlan().toString()
     assert "Union" not in plan
+
+
+def test_waves_take_their_cases_from_the_incidence_rows(spark):
+    days = [DAY + dt.timedelta(k) for k in range(4)]
+    rates = spark.createDataFrame([("A", d, 1000, n, n * 100.0, n) for d, n in zip(days, (2, 3, 1, 2))],
+                                  "country string, date date, population long, cases_14d long, incidence_14d double, cases long")
+    index = spark.createDataFrame([(d, 1) for d in days], "date date, diff int")
+    waves = case_waves(rates, index).select("first_date", "days", "cases", "peak_date", F.col("index_move").cast("int"))
+    assert sorted(tuple(r) for r in waves.collect()) == [(days[0], 2, 5, days[1], 2), (days[3], 1, 2, days[3], 1)]
