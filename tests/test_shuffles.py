@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from series_lens.operators.incidence import case_waves
 from series_lens.operators.merge import merge_case_updates
+from series_lens.operators.panel import one_row_per_key
 from series_lens.operators.quality import duplicate_case_keys
 from series_lens.sources.tables import CASE_COLUMNS
 
@@ -52,3 +53,12 @@ def test_waves_take_their_cases_from_the_incidence_rows(spark):
     index = spark.createDataFrame([(d, 1) for d in days], "date date, diff int")
     waves = case_waves(rates, index).select("first_date", "days", "cases", "peak_date", F.col("index_move").cast("int"))
     assert sorted(tuple(r) for r in waves.collect()) == [(days[0], 2, 5, days[1], 2), (days[3], 1, 2, days[3], 1)]
+
+
+def test_repeated_rows_are_ranked_after_the_shuffle_alone(spark):
+    rows = spark.createDataFrame([(DAY, "A", 1, "x"), (DAY, "A", 2, "y"), (DAY, None, 1, "z")], "date date, country string, cases long, note string")
+    best = one_row_per_key(rows, ["date", "country"], ["cases"], ["note"])
+    assert sorted(best.collect(), key=str) == [(DAY, "A", 2, "y"), (DAY, None, 1, "z")]
+    plan = best._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    # What comes last in the text runs first.
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
