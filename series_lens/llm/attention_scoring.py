@@ -2,13 +2,14 @@
 
 Every lower-cased word becomes SentencePiece ids. Each next id is predicted by a few experts: tables of
 which class of ids follows which, counted over all learning documents that belong to the expert's topic.
-Self-attention over the ids so far weighs the experts. It is trained in numpy, and sees each id as the
-evidence that it gives for every topic. Ids too rare for a class of their own share one and are told apart by their
+Self-attention over the ids so far weighs the experts. It sees each id as the evidence that it gives for
+every topic. Ids too rare for a class of their own share one and are told apart by their
 frequency. Texts are cut into blocks of ``BLOCK`` ids that also attend to the block before, so that windows
 overlap and every id is scored once, in batches with a causal mask.
 
-A word-frequency baseline is scored beside it. Counts of words and pairs cover all learning documents; topics
-and attention are fitted to extracts of at most ``FITTED_DOCUMENTS`` of them, the same ones in every run.
+A word-frequency baseline is scored beside it. Counts, topics and attention are all learnt from every id of every
+learning document. Topics start at single documents and are fitted in ``ROUNDS`` passes. Attention is trained in
+numpy where the ids lie, each task going through all of its own, and the tasks' weights are averaged.
 
 Null and empty texts hold only the end token. Repeated rows score alike. Without learning documents all ids
 are equally likely. Other columns are kept; input columns named like the added ones are replaced.
@@ -19,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,12 @@ from pyspark.sql import functions as F
 from series_lens.llm.storage import stored
 from series_lens.llm.words import hash_words, slices, text_bytes, word_spans
 
-FITTED_DOCUMENTS, EXTRACT = 3000, 512
 TOPICS, CLASSES = 8, 1024
+ROUNDS = 6
+#: Topics start at some of so many documents' openings of so many ids.
+_STARTS, _OPENING = 256, 512
 BLOCK = 16
+#: Tasks with few ids go through them again until they have made so many steps.
 STEPS, BATCH, RATE = 300, 256, 0.03
 DISCOUNT = 0.6
 #: A word with a larger share of all tokens is looked up in every task; there are at most as many as its inverse.
@@ -39,7 +44,7 @@ FREQUENT = 2.0 ** -19
 _REMEMBERED, _LONGEST_REMEMBERED = 300_000, 64
 _END_KEY = 1
 _BLOCKS_AT_ONCE = 256
-_WORDS, _PAIRS = 0, 1
+_IDS_AT_ONCE = 200_000
 _ADDED = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
 
@@ -114,17 +119,19 @@ def _previous(ids: np.ndarray, first: np.ndarray, begin: int) -> np.ndarray:
     return before
 
 
-def fit_topics(extracts: list[np.ndarray], size: int) -> np.ndarray:
-    """Log probabilities of ids in each topic, from a mixture fitted to the extracts."""
-    if not extracts:
+def first_topics(openings: list[np.ndarray], size: int) -> np.ndarray:
+    """Log probabilities of ids in each topic, each taken from one document's opening.
+
+    Each topic starts at the one of a few openings that explains most of what the topics so far don't.
+    """
+    if not openings:
         return np.zeros((size, TOPICS), np.float32)
-    used, column = np.unique(np.concatenate(extracts), return_inverse=True)
-    row = np.repeat(np.arange(len(extracts)), [len(x) for x in extracts])
-    counts = np.zeros((len(extracts), len(used)), np.float32)
+    used, column = np.unique(np.concatenate(openings), return_inverse=True)
+    row = np.repeat(np.arange(len(openings)), [len(x) for x in openings])
+    counts = np.zeros((len(openings), len(used)), np.float32)
     np.add.at(counts, (row, column), 1)
     overall = counts.sum(0) + 0.5
     overall /= overall.sum()
-    # Each topic starts at the one of a few extracts that explains most of what the topics so far don't.
     rate, fit = np.empty((len(used), 0)), counts @ np.log(overall)
     draw = np.random.default_rng(5)
     for _ in range(TOPICS):
@@ -133,17 +140,55 @@ def fit_topics(extracts: list[np.ndarray], size: int) -> np.ndarray:
         fits = np.maximum(counts @ seeds, fit[:, None])
         best = fits.sum(0).argmax()
         rate, fit = np.concatenate([rate, seeds[:, best:best + 1]], 1), fits[:, best]
-    for _ in range(30):
-        odds = counts @ rate
-        share = np.exp(odds - odds.max(1, keepdims=True))
-        share /= share.sum(1, keepdims=True)
-        seen = counts.T @ share + 20 * overall[:, None]
-        rate = np.log(seen / seen.sum(0))
     out = np.full((size, TOPICS), np.log(0.5 / counts.sum()), np.float32)
     out[used] = rate
     return out
 
 
+def _id_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids of stored texts and where each text starts, about ``_IDS_AT_ONCE`` at a time or one longer text."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        texts = batch.column("ids").cast(pa.large_binary())
+        upto = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1] // 4
+        ids = np.frombuffer(texts.buffers()[2], np.int32, upto[-1])
+        cuts = np.unique(np.append(np.searchsorted(upto, np.arange(upto[0], upto[-1], _IDS_AT_ONCE)), len(texts)))
+        for a, b in pairwise(cuts.tolist()):
+            yield ids[upto[a]:upto[b]], upto[a:b + 1] - upto[a]
+
+
+def _topic_of(ids: np.ndarray, first: np.ndarray, topics: np.ndarray) -> np.ndarray:
+    """The topic that explains each text best."""
+    return np.stack([np.add.reduceat(rate[ids], first[:-1]) for rate in np.ascontiguousarray(topics.T)]).argmax(0)
+
+
+def fit_topics(texts: DataFrame, size: int) -> np.ndarray:
+    """Log probabilities of ids in each topic, when every text belongs to the topic that explains it best."""
+    openings = (texts.select(F.xxhash64("ids").alias("draw"), F.substring("ids", 1, 4 * _OPENING).alias("ids"))
+                .orderBy("draw", "ids").limit(_STARTS).toArrow())
+    topics = first_topics([np.frombuffer(x, np.int32) for x in openings.column("ids").to_pylist()], size)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(size * TOPICS, np.int64)
+        for ids, first in _id_slices(batches):
+            topic = np.repeat(_topic_of(ids, first, topics), np.diff(first))
+            seen += np.bincount(ids * TOPICS + topic, minlength=len(seen))
+        place = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(seen[place])], names=["place", "n"])
+
+    for _ in range(ROUNDS if openings.num_rows else 0):
+        # At most one row per id and topic.
+        rows = texts.mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+        seen = np.zeros(size * TOPICS)
+        seen[rows.column("place").to_numpy()] = rows.column("n").to_numpy()
+        seen = seen.reshape(size, TOPICS)
+        overall = seen.sum(1, keepdims=True) + 0.5
+        rate = seen + 20 * overall / overall.sum()
+        topics = np.log(rate / rate.sum(0)).astype(np.float32)
+    return topics
+
+
 @dataclass
 class Attention:
     """Weights of the attention over topic evidence."""
@@ -178,7 +223,7 @@ def _blocks(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _attend(query: np.ndarray, key: np.ndarray, opening: np.ndarray) -> np.ndarray:
     """Attention of each id in a block to itself and those before it, as far back as the last block; not yet shares."""
     weight = query @ key.transpose(0, 2, 1)
-    np.minimum(weight, 60, out=weight)
+    np.clip(weight, -60, 60, out=weight)
     np.exp(weight, out=weight)
     weight *= _CAUSAL
     weight[opening, :, :BLOCK] = 0
@@ -191,32 +236,47 @@ def _with_block_before(values: np.ndarray) -> np.ndarray:
     return np.concatenate([before, values], 1)
 
 
-def fit_attention(evidence: np.ndarray, likely: np.ndarray, real: np.ndarray, opening: np.ndarray) -> Attention:
-    """Maximise the mixed probability of the next ids by gradient steps with momentum.
-
-    ``evidence`` holds that of each id read, by block, ``likely`` every expert's probability of the id after it.
-    """
-    model = Attention.start()
-    if not len(evidence):
-        return model
-    values = [model.query, model.key, model.seen, model.last]
-    mean, spread = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-    one = np.ones((*evidence.shape[:2], 1), np.float32)
-    read, context = np.concatenate([evidence, one], 2), _with_block_before(evidence)
-    draw = np.random.default_rng(7)
-    for k in range(1, STEPS + 1):
-        at = draw.integers(0, len(evidence), BATCH)
-        own, near, p, there = read[at], context[at], likely[at], real[at][:, :, None]
-        query, key = own @ model.query, near @ model.key
-        weight = _attend(query, key, opening[at])
+class Training:
+    """Maximises the mixed probability of the next ids by gradient steps with momentum."""
+
+    def __init__(self, experts: Experts, begin: int):
+        self.experts, self.begin = experts, begin
+        self.model, self.steps, self.blocks = Attention.start(), 0, 0
+        self.values = [self.model.query, self.model.key, self.model.seen, self.model.last]
+        self.mean, self.spread = [np.zeros_like(v) for v in self.values], [np.zeros_like(v) for v in self.values]
+        self.draw = np.random.default_rng(7)
+
+    def learn(self, ids: np.ndarray, first: np.ndarray) -> None:
+        """Go through all blocks of some texts once, in any order."""
+        place, real, opening = _blocks(first)
+        read, kind = _previous(ids, first, self.begin), self.experts.kind
+        for at in np.array_split(self.draw.permutation(len(place)), -(-len(place) // BATCH)):
+            own = read[place[at]]
+            # What lies before an opening block belongs to another text, and is not attended to.
+            near = np.concatenate([read[place[at - 1]], own], 1)
+            self.step(self.experts.evidence[own], self.experts.evidence[near],
+                      self.experts.follows[kind[own], kind[ids[place[at]]]], real[at][:, :, None].astype(np.float32), opening[at])
+        self.blocks += len(place)
+
+    def step(self, own: np.ndarray, near: np.ndarray, likely: np.ndarray, there: np.ndarray, opening: np.ndarray) -> None:
+        """One step on blocks with the evidence of their ids and of those attended to, and every expert's probability of
+        the id after each."""
+        model = self.model
+        own = np.concatenate([own, np.ones((*own.shape[:2], 1), np.float32)], 2)
+
+        def times(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            return (x.reshape(-1, x.shape[2]) @ y).reshape(*x.shape[:2], -1)
+
+        query, key = times(own, model.query), times(near, model.key)
+        weight = _attend(query, key, opening)
         weight /= weight.sum(2, keepdims=True)
         seen = weight @ near
-        gate = seen @ model.seen + own @ model.last
+        gate = times(seen, model.seen) + times(own, model.last)
         gate = np.exp(gate - gate.max(2, keepdims=True))
         gate /= gate.sum(2, keepdims=True)
-        joint = gate * p
-        slope = (joint / joint.sum(2, keepdims=True) - gate) * there / there.sum()
-        back = slope @ model.seen.T
+        joint = gate * likely
+        slope = (joint / joint.sum(2, keepdims=True) - gate) * (there / float(there.sum()))
+        back = times(slope, model.seen.T)
         through = back @ near.transpose(0, 2, 1)
         through = weight * (through - (weight * through).sum(2, keepdims=True))
 
@@ -225,10 +285,41 @@ def fit_attention(evidence: np.ndarray, likely: np.ndarray, real: np.ndarray, op
 
         slopes = [outer(own, through @ key), outer(near, through.transpose(0, 2, 1) @ query),
                   outer(seen, slope), outer(own, slope)]
+        self.steps += 1
+        rate = RATE * min(1, (STEPS / self.steps) ** 0.5)
         for i, s in enumerate(slopes):
-            mean[i] = 0.9 * mean[i] + 0.1 * s
-            spread[i] = 0.99 * spread[i] + 0.01 * s ** 2
-            values[i] += RATE * (mean[i] / (1 - 0.9 ** k)) / (np.sqrt(spread[i] / (1 - 0.99 ** k)) + 1e-8)
+            self.mean[i] = 0.9 * self.mean[i] + 0.1 * s
+            self.spread[i] = 0.99 * self.spread[i] + 0.01 * s ** 2
+            self.values[i] += (rate * (self.mean[i] / (1 - 0.9 ** self.steps))
+                               / (np.sqrt(self.spread[i] / (1 - 0.99 ** self.steps)) + 1e-8))
+
+
+def fit_attention(texts: DataFrame, experts: Experts, begin: int) -> Attention:
+    """Train on every stored text: each task on its own texts, then their weights are averaged by numbers of blocks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        training, again = Training(experts, begin), []
+        for ids, first in _id_slices(batches):
+            if training.steps < STEPS:
+                again.append((ids.copy(), first))
+            training.learn(ids, first)
+        blocks = training.blocks
+        while again and training.steps < STEPS:
+            for ids, first in again:
+                training.learn(ids, first)
+        if blocks:
+            values = np.concatenate([v.ravel() for v in training.values]).astype(float)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values * blocks),
+                                              pa.array(np.full(len(values), blocks))], names=["place", "value", "blocks"])
+
+    rows = (texts.mapInArrow(run, "place long, value double, blocks long").groupBy("place")
+            .agg((F.sum("value") / F.sum("blocks")).alias("value")).toArrow().sort_by("place"))
+    model = Attention.start()
+    if rows.num_rows:
+        values, upto = rows.column("value").to_numpy().astype(np.float32), 0
+        for weights in (model.query, model.key, model.seen, model.last):
+            weights[:] = values[upto:upto + weights.size].reshape(weights.shape)
+            upto += weights.size
     return model
 
 
@@ -302,60 +393,44 @@ def score_texts(tokens: Tokens, experts: Experts, model: Attention, begin: int)
     return np.add.reduceat(log.astype(float), tokens.first[:-1]) if len(log) else np.zeros(0)
 
 
-def _extracts(documents: DataFrame, learn: Column, model_bytes: bytes) -> list[np.ndarray]:
-    """Ids from a place chosen by hash in each of a bounded number of learning documents."""
-    chosen = (documents.where(learn & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(FITTED_DOCUMENTS))
+def _corpus_tokens(documents: DataFrame, learn: Column, model_bytes: bytes) -> DataFrame:
+    """Occurrences of words in some learning documents and in some of all, and, in other rows, the ids of each
+    learning document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _piece_ids(model_bytes)
         for batch in batches:
             for part in slices(batch):
-                if not part.num_rows:
-                    continue
-                found = tokens_of(part.column("text"), pieces)
-                length = np.diff(found.first)
-                at = part.column("draw").to_numpy().view(np.uint64) % np.maximum(length - EXTRACT + 1, 1).astype(np.uint64)
-                yield pa.RecordBatch.from_arrays([part.column("draw"), pa.array(
-                    [found.ids[f + a:f + min(n, a + EXTRACT)].tobytes() for f, a, n in
-                     zip(found.first.tolist(), at.tolist(), length.tolist(), strict=False)], pa.binary())],
-                    names=["draw", "ids"])
-
-    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select(F.xxhash64("doc_id").alias("draw"), "text")
-            .mapInArrow(run, "draw long, ids binary").toArrow().sort_by([("draw", "ascending"), ("ids", "ascending")]))
-    return [np.frombuffer(x, np.int32) for x in rows.column("ids").to_pylist()]
-
-
-def _corpus_counts(documents: DataFrame, learn: Column, model_bytes: bytes, topics: np.ndarray) -> DataFrame:
-    """Occurrences of words in learning documents and in all, and of id pairs by topic in learning ones."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _piece_ids(model_bytes)
-        for batch in batches:
-            for part in slices(batch, limit=12_000_000):
                 if not part.num_rows:
                     continue
                 found = tokens_of(part.column("text"), pieces)
                 learnt = part.column("learn").to_numpy(zero_copy_only=False)
                 words, kind = np.unique(found.words, return_inverse=True)
                 inside = np.repeat(learnt, np.diff(found.before))
-                topic = np.add.reduceat(topics[found.ids], found.first[:-1]).argmax(1)
-                sizes = np.diff(found.first)
-                before = _previous(found.ids, found.first, pieces.begin).astype(np.int64)
-                pairs = (np.repeat(topic, sizes) * pieces.size + before) * pieces.size + found.ids
-                pairs, n = np.unique(pairs[np.repeat(learnt, sizes)], return_counts=True)
-                keys = np.concatenate([words.view(np.int64), [_END_KEY], pairs])
-                n_words, n_pairs = len(words) + 1, len(pairs)
+                texts = pa.array([found.ids[found.first[i]:found.first[i + 1]].tobytes() for i in np.flatnonzero(learnt)],
+                                 pa.binary())
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat([_WORDS, _PAIRS], [n_words, n_pairs]).astype(np.int32)), pa.array(keys),
-                    pa.array(np.concatenate([np.bincount(kind, inside, len(words)), [learnt.sum()], n]).astype(np.int64)),
-                    pa.array(np.concatenate([np.bincount(kind, minlength=len(words)), [len(learnt)], n]).astype(np.int64))],
-                    names=["kind", "key", "learnt", "seen"])
+                    pa.array(np.append(words.view(np.int64), _END_KEY)),
+                    pa.array(np.append(np.bincount(kind, inside, len(words)), learnt.sum()).astype(np.int64)),
+                    pa.array(np.append(np.bincount(kind, minlength=len(words)), len(learnt)).astype(np.int64)),
+                    pa.nulls(len(words) + 1, pa.binary())], names=["key", "learnt", "seen", "ids"])
+                none = pa.nulls(len(texts), pa.int64())
+                yield pa.RecordBatch.from_arrays([none, none, none, texts], names=["key", "learnt", "seen", "ids"])
 
     rows = documents.select("text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    return (rows.mapInArrow(run, "kind int, key long, learnt long, seen long").groupBy("kind", "key")
-            .agg(F.sum("learnt").alias("learnt"), F.sum("seen").alias("seen")))
+    return rows.mapInArrow(run, "key long, learnt long, seen long, ids binary")
+
+
+def _pair_counts(texts: DataFrame, topics: np.ndarray, size: int, begin: int) -> DataFrame:
+    """How often each id follows each other one in the texts of every topic."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, first in _id_slices(batches):
+            topic = np.repeat(_topic_of(ids, first, topics), np.diff(first))
+            pairs, n = np.unique((topic * size + _previous(ids, first, begin)) * size + ids, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["key", "learnt"])
+
+    return texts.mapInArrow(run, "key long, learnt long").groupBy("key").agg(F.sum("learnt").alias("learnt"))
 
 
 def _experts(pairs: DataFrame, size: int) -> Experts:
@@ -374,17 +449,6 @@ def _experts(pairs: DataFrame, size: int) -> Experts:
     return Experts.count(id_counts, *(rows.column(c).to_numpy() for c in ("topic", "a", "b", "n")), kind)
 
 
-def _attention(extracts: list[np.ndarray], experts: Experts, begin: int) -> Attention:
-    if not extracts:
-        return Attention.start()
-    ids = np.concatenate(extracts)
-    first = np.concatenate([[0], np.cumsum([len(x) for x in extracts])])
-    place, real, opening = _blocks(first)
-    read = _previous(ids, first, begin)[place]
-    return fit_attention(experts.evidence[read], experts.follows[experts.kind[read], experts.kind[ids[place]]],
-                         real, opening)
-
-
 def score_documents(documents: DataFrame, learn: Column, model_file: str) -> DataFrame:
     """Add ``score``, the log10 probability of the text, to rows of ``doc_id, text``, learning from rows that ``learn`` marks.
 
@@ -395,11 +459,13 @@ def score_documents(documents: DataFrame, learn: Column, model_file: str) -> Dat
     with open(model_file, "rb") as f:
         model_bytes = f.read()
     pieces = _piece_ids(model_bytes)
-    extracts = _extracts(plain, learn, model_bytes)
-    counts = stored(_corpus_counts(plain, learn, model_bytes, fit_topics(extracts, pieces.size)), "corpus-counts")
-    words = counts.where(F.col("kind") == _WORDS)
-    experts = _experts(counts.where(F.col("kind") == _PAIRS), pieces.size)
-    model = _attention(extracts, experts, pieces.begin)
+    tokens = stored(_corpus_tokens(plain, learn, model_bytes), "corpus-tokens")
+    words = stored(tokens.where(F.col("key").isNotNull()).groupBy("key").agg(
+        F.sum("learnt").alias("learnt"), F.sum("seen").alias("seen")), "corpus-words")
+    texts = tokens.where(F.col("ids").isNotNull()).select("ids")
+    topics = fit_topics(texts, pieces.size)
+    experts = _experts(stored(_pair_counts(texts, topics, pieces.size, pieces.begin), "pair-counts"), pieces.size)
+    model = fit_attention(texts, experts, pieces.begin)
 
     learnt, distinct, seen = words.agg(F.sum("learnt"), F.count_if(F.col("learnt") > 0), F.sum("seen")).first()
     learnt, seen = learnt or 0, seen or 0

@@ -83,3 +83,20 @@ def test_an_empty_table_and_one_without_learning_rows(spark):
     got = scoring.score_documents(df, F.lit(False), _model()).collect()
     assert [(r.n_known, r.train_tokens, r.base_score) for r in got] == [(0, 0, 0.0)] * 2
     assert scoring.score_documents(df.where("false"), F.lit(True), _model()).collect() == []
+
+
+def test_topics_and_attention_learn_from_every_id_of_every_text(spark):
+    size, common = 4000, 3
+    texts = [np.array([common] * 700 + [100 + i], np.int32) for i in range(3200)]
+    stored = spark.createDataFrame([(x.tobytes(),) for x in texts], "ids binary")
+    topics = scoring.fit_topics(stored, size)
+    # Each of these ids stands once, at the end of one text.
+    assert topics[100:3300].max(1).min() > topics[3300:].max()
+    id_counts = np.ones((size, scoring.TOPICS))
+    none = np.zeros(0, int)
+    experts = scoring.Experts.count(id_counts, none, none, none, none, scoring._classes(id_counts))
+    training = scoring.Training(experts, 1)
+    ids, first = np.concatenate(texts[:50]), np.arange(51) * 701
+    training.learn(ids, first)
+    assert training.blocks == 50 * math.ceil(701 / scoring.BLOCK)
+    assert training.steps == math.ceil(training.blocks / scoring.BATCH)
