@@ -18,9 +18,9 @@ are equally likely. Other columns are kept; input columns named like the added o
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,6 @@ STEPS, BATCH, RATE = 300, 256, 0.03
 DISCOUNT = 0.6
 #: A word with a larger share of all tokens is looked up in every task; there are at most as many as its inverse.
 FREQUENT = 2.0 ** -19
-_REMEMBERED, _LONGEST_REMEMBERED = 300_000, 64
 _END_KEY = 1
 _BLOCKS_AT_ONCE = 256
 _IDS_AT_ONCE = 200_000
@@ -49,27 +48,23 @@ _ADDED = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
 
 class PieceIds:
-    """Subword ids of words, by word hash; frequent words are remembered."""
+    """Subword ids of words."""
 
     def __init__(self, model_bytes: bytes):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model_bytes)
         self.size = self.library.vocab_size()
         self.begin, self.end = self.library.bos_id(), self.library.eos_id()
-        self.known: dict[int, bytes] = {}
-
-    def encode(self, body: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> list[bytes]:
-        """Ids of each word as 32-bit integers."""
-        keys = hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        texts = [body[starts[i]:ends[i]].tobytes().lower().decode("utf-8", "replace") for i in new]
-        fresh = {keys[i]: np.array(ids, np.int32).tobytes()
-                 for i, ids in zip(new, self.library.encode(texts, num_threads=1), strict=True)} if new else {}
-        known = self.known
-        out = [fresh[key] if key in fresh else known[key] for key in keys]
-        if len(known) + len(new) > _REMEMBERED:
-            known.clear()
-        known.update((keys[i], fresh[keys[i]]) for i in new[:_REMEMBERED] if ends[i] - starts[i] <= _LONGEST_REMEMBERED)
-        return out
+
+    def encode(self, body: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has."""
+        if not len(starts):
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        lengths = ends - starts + 1
+        spaced = body.take(_ranges(starts, lengths), mode="clip")
+        spaced[np.cumsum(lengths) - 1] = ord(" ")
+        found = self.library.encode(spaced[:-1].tobytes().lower().decode("utf-8", "replace").split(" "), num_threads=1)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
 
 
 @cache
@@ -79,12 +74,16 @@ def _piece_ids(model_bytes: bytes) -> PieceIds:
 
 @dataclass
 class Tokens:
-    """Words and subword ids of some texts; every text ends with the end id."""
+    """Words and subword ids of some texts; every text ends with the end id.
+
+    ``words`` are hashes of distinct words, and ``kind`` tells which of them stands at each place.
+    """
 
     words: np.ndarray
     before: np.ndarray
     ids: np.ndarray
     first: np.ndarray
+    kind: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -93,15 +92,19 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(upto[-1] if len(upto) else 0) + np.repeat(starts - upto + lengths, lengths)
 
 
+def _distinct_words(body: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the distinct words, and which of them stands at each place."""
+    return np.unique(hash_words(body, starts, ends, lower=True), return_inverse=True)
+
+
 def tokens_of(texts: pa.Array, pieces: PieceIds) -> Tokens:
     """Word hashes and subword ids of every text."""
     body, offsets = text_bytes(texts)
     starts, ends, before = word_spans(body, offsets)
-    words = hash_words(body, starts, ends, lower=True)
-    distinct, place, kind = np.unique(words, return_index=True, return_inverse=True)
-    encoded = pieces.encode(body, starts[place], ends[place], distinct)
-    sizes = np.array([len(x) // 4 for x in encoded], np.int64)
-    flat = np.frombuffer(b"".join(encoded), np.int32)
+    words, kind = _distinct_words(body, starts, ends)
+    place = np.empty(len(words), np.int64)
+    place[kind] = np.arange(len(kind))
+    flat, sizes = pieces.encode(body, starts[place], ends[place])
     per_word = sizes[kind]
     upto = np.concatenate([[0], np.cumsum(per_word)])[before]
     first = upto + np.arange(len(upto))
@@ -109,7 +112,7 @@ def tokens_of(texts: pa.Array, pieces: PieceIds) -> Tokens:
     inside = np.ones(len(ids), bool)
     inside[first[1:] - 1] = False
     ids[inside] = flat[_ranges((np.cumsum(sizes) - sizes)[kind], per_word)]
-    return Tokens(words, before, ids, first)
+    return Tokens(words, before, ids, first, kind)
 
 
 def _previous(ids: np.ndarray, first: np.ndarray, begin: int) -> np.ndarray:
@@ -220,9 +223,14 @@ def _blocks(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.minimum(place, max(first[-1] - 1, 0)), real, opening
 
 
+def _turned(values: np.ndarray) -> np.ndarray:
+    """Each block's matrix transposed; products with a copy in order are faster."""
+    return np.ascontiguousarray(values.transpose(0, 2, 1))
+
+
 def _attend(query: np.ndarray, key: np.ndarray, opening: np.ndarray) -> np.ndarray:
     """Attention of each id in a block to itself and those before it, as far back as the last block; not yet shares."""
-    weight = query @ key.transpose(0, 2, 1)
+    weight = query @ _turned(key)
     np.clip(weight, -60, 60, out=weight)
     np.exp(weight, out=weight)
     weight *= _CAUSAL
@@ -230,6 +238,11 @@ def _attend(query: np.ndarray, key: np.ndarray, opening: np.ndarray) -> np.ndarr
     return weight
 
 
+def _sums(values: np.ndarray) -> np.ndarray:
+    """Sums over the last axis in every place of it; a product is faster than a sum over so few values."""
+    return (values.reshape(-1, TOPICS) @ np.ones((TOPICS, TOPICS), np.float32)).reshape(values.shape)
+
+
 def _with_block_before(values: np.ndarray) -> np.ndarray:
     before = np.zeros_like(values)
     before[1:] = values[:-1]
@@ -241,6 +254,8 @@ class Training:
 
     def __init__(self, experts: Experts, begin: int):
         self.experts, self.begin = experts, begin
+        # The last column adds up the attention and holds the weights that don't depend on evidence.
+        self.evidence = np.concatenate([experts.evidence, np.ones((len(experts.evidence), 1), np.float32)], 1)
         self.model, self.steps, self.blocks = Attention.start(), 0, 0
         self.values = [self.model.query, self.model.key, self.model.seen, self.model.last]
         self.mean, self.spread = [np.zeros_like(v) for v in self.values], [np.zeros_like(v) for v in self.values]
@@ -250,40 +265,39 @@ class Training:
         """Go through all blocks of some texts once, in any order."""
         place, real, opening = _blocks(first)
         read, kind = _previous(ids, first, self.begin), self.experts.kind
+        pair, follows = kind[read] * CLASSES + kind[ids], self.experts.follows.reshape(-1, TOPICS)
         for at in np.array_split(self.draw.permutation(len(place)), -(-len(place) // BATCH)):
-            own = read[place[at]]
+            own = place[at]
             # What lies before an opening block belongs to another text, and is not attended to.
-            near = np.concatenate([read[place[at - 1]], own], 1)
-            self.step(self.experts.evidence[own], self.experts.evidence[near],
-                      self.experts.follows[kind[own], kind[ids[place[at]]]], real[at][:, :, None].astype(np.float32), opening[at])
+            near = self.evidence.take(read[np.concatenate([place[at - 1], own], 1)], 0)
+            self.step(near, follows.take(pair[own], 0), real[at][:, :, None].astype(np.float32), opening[at])
         self.blocks += len(place)
 
-    def step(self, own: np.ndarray, near: np.ndarray, likely: np.ndarray, there: np.ndarray, opening: np.ndarray) -> None:
-        """One step on blocks with the evidence of their ids and of those attended to, and every expert's probability of
-        the id after each."""
-        model = self.model
-        own = np.concatenate([own, np.ones((*own.shape[:2], 1), np.float32)], 2)
+    def step(self, near: np.ndarray, likely: np.ndarray, there: np.ndarray, opening: np.ndarray) -> None:
+        """One step on blocks with the evidence of the ids attended to, the last of which are their own, and every expert's
+        probability of the id after each."""
+        model, own = self.model, np.ascontiguousarray(near[:, BLOCK:])
 
         def times(x: np.ndarray, y: np.ndarray) -> np.ndarray:
             return (x.reshape(-1, x.shape[2]) @ y).reshape(*x.shape[:2], -1)
 
-        query, key = times(own, model.query), times(near, model.key)
+        query, key = times(own, model.query), times(near, np.pad(model.key, ((0, 1), (0, 0))))
         weight = _attend(query, key, opening)
-        weight /= weight.sum(2, keepdims=True)
         seen = weight @ near
-        gate = times(seen, model.seen) + times(own, model.last)
-        gate = np.exp(gate - gate.max(2, keepdims=True))
-        gate /= gate.sum(2, keepdims=True)
+        total = np.repeat(seen[:, :, -1], TOPICS).reshape(*seen.shape[:2], TOPICS)
+        seen = seen[:, :, :-1] / total
+        gate = np.exp(np.clip(times(seen, model.seen) + times(own, model.last), -60, 60))
+        gate /= _sums(gate)
         joint = gate * likely
-        slope = (joint / joint.sum(2, keepdims=True) - gate) * (there / float(there.sum()))
-        back = times(slope, model.seen.T)
-        through = back @ near.transpose(0, 2, 1)
-        through = weight * (through - (weight * through).sum(2, keepdims=True))
+        slope = (joint / _sums(joint) - gate) * (there / float(there.sum()))
+        back = times(slope, model.seen.T) / total
+        through = np.concatenate([back, -_sums(back * seen)[:, :, :1]], 2) @ _turned(near)
+        through *= weight
 
         def outer(x: np.ndarray, y: np.ndarray) -> np.ndarray:
             return x.reshape(-1, x.shape[2]).T @ y.reshape(-1, y.shape[2])
 
-        slopes = [outer(own, through @ key), outer(near, through.transpose(0, 2, 1) @ query),
+        slopes = [outer(own, through @ key), outer(near, through.transpose(0, 2, 1) @ query)[:-1],
                   outer(seen, slope), outer(own, slope)]
         self.steps += 1
         rate = RATE * min(1, (STEPS / self.steps) ** 0.5)
@@ -382,8 +396,8 @@ def score_texts(tokens: Tokens, experts: Experts, model: Attention, begin: int)
         context = _with_block_before(own)
         if start:
             context[0, :BLOCK] = read[place[start - 1]]
-        gate = _attend(query[own], key[context], opening[chunk]) @ seen[context]
-        gate = gate[:, :, :-1] / gate[:, :, -1:] + last[own]
+        gate = _attend(query.take(own, 0), key.take(context, 0), opening[chunk]) @ seen.take(context, 0)
+        gate = gate[:, :, :-1] / gate[:, :, -1:] + last.take(own, 0)
         gate = np.exp(np.clip(gate, -60, 60))
         after = following[place[chunk]]
         likely = follows.take(rows[own] + experts.kind[after], 0)
@@ -395,7 +409,7 @@ def score_texts(tokens: Tokens, experts: Experts, model: Attention, begin: int)
 
 def _corpus_tokens(documents: DataFrame, learn: Column, model_bytes: bytes) -> DataFrame:
     """Occurrences of words in some learning documents and in some of all, and, in other rows, the ids of each
-    learning document."""
+    document, with ``learnt`` 1 for learning ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _piece_ids(model_bytes)
@@ -405,20 +419,35 @@ def _corpus_tokens(documents: DataFrame, learn: Column, model_bytes: bytes) -> D
                     continue
                 found = tokens_of(part.column("text"), pieces)
                 learnt = part.column("learn").to_numpy(zero_copy_only=False)
-                words, kind = np.unique(found.words, return_inverse=True)
+                words, kind = found.words, found.kind
                 inside = np.repeat(learnt, np.diff(found.before))
-                texts = pa.array([found.ids[found.first[i]:found.first[i + 1]].tobytes() for i in np.flatnonzero(learnt)],
-                                 pa.binary())
+                texts = pa.array([found.ids[a:b].tobytes() for a, b in pairwise(found.first.tolist())], pa.binary())
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.append(words.view(np.int64), _END_KEY)),
                     pa.array(np.append(np.bincount(kind, inside, len(words)), learnt.sum()).astype(np.int64)),
                     pa.array(np.append(np.bincount(kind, minlength=len(words)), len(learnt)).astype(np.int64)),
-                    pa.nulls(len(words) + 1, pa.binary())], names=["key", "learnt", "seen", "ids"])
+                    *[pa.nulls(len(words) + 1, pa.binary())] * 2], names=["key", "learnt", "seen", "ids", "text_key"])
                 none = pa.nulls(len(texts), pa.int64())
-                yield pa.RecordBatch.from_arrays([none, none, none, texts], names=["key", "learnt", "seen", "ids"])
+                yield pa.RecordBatch.from_arrays([none, pa.array(learnt.astype(np.int64)), none, texts, part.column("text_key").cast(
+                    pa.binary())], names=["key", "learnt", "seen", "ids", "text_key"])
 
-    rows = documents.select("text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    return rows.mapInArrow(run, "key long, learnt long, seen long, ids binary")
+    rows = documents.select("text", "text_key", F.coalesce(learn, F.lit(False)).alias("learn"))
+    return rows.mapInArrow(run, "key long, learnt long, seen long, ids binary, text_key binary")
+
+
+def _text_scores(texts: DataFrame, experts: Experts, model: Attention, begin: int) -> DataFrame:
+    """The score of each distinct text, by its key."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.zeros(0, np.int64)
+        for batch in batches:
+            scores = [score_texts(Tokens(none, none, ids, first), experts, model, begin) for ids, first in _id_slices(iter([batch]))]
+            if scores:
+                yield pa.RecordBatch.from_arrays([batch.column("text_key"), pa.array(np.concatenate(scores))],
+                                                 names=["text_key", "score"])
+
+    return texts.select("text_key", "ids").mapInArrow(run, "text_key binary, score double").groupBy("text_key").agg(
+        F.max("score").alias("score"))
 
 
 def _pair_counts(texts: DataFrame, topics: np.ndarray, size: int, begin: int) -> DataFrame:
@@ -455,14 +484,17 @@ def score_documents(documents: DataFrame, learn: Column, model_file: str) -> Dat
     Also adds ``n_tokens`` (words and one end), ``n_known`` (those of learning documents), ``train_tokens`` (all tokens
     there) and ``base_score``, the log10 probability by smoothed word frequencies.
     """
-    plain = documents.drop(*_ADDED)
+    names = documents.drop(*_ADDED).columns
+    # Equal texts score alike, so scores are brought back to the rows by a digest of the text.
+    plain = documents.drop(*_ADDED).withColumn("text_key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
     with open(model_file, "rb") as f:
         model_bytes = f.read()
     pieces = _piece_ids(model_bytes)
     tokens = stored(_corpus_tokens(plain, learn, model_bytes), "corpus-tokens")
     words = stored(tokens.where(F.col("key").isNotNull()).groupBy("key").agg(
         F.sum("learnt").alias("learnt"), F.sum("seen").alias("seen")), "corpus-words")
-    texts = tokens.where(F.col("ids").isNotNull()).select("ids")
+    every = tokens.where(F.col("ids").isNotNull())
+    texts = every.where(F.col("learnt") == 1).select("ids")
     topics = fit_topics(texts, pieces.size)
     experts = _experts(stored(_pair_counts(texts, topics, pieces.size, pieces.begin), "pair-counts"), pieces.size)
     model = fit_attention(texts, experts, pieces.begin)
@@ -473,42 +505,42 @@ def score_documents(documents: DataFrame, learn: Column, model_file: str) -> Dat
     # At most 1 / FREQUENT words.
     frequent = words.where(F.col("seen") >= seen * FREQUENT).select("key", "learnt").toArrow().sort_by("key")
     keys, times = frequent.column("key").to_numpy(), frequent.column("learnt").to_numpy()
-    names = plain.columns
+    kept_names = [n for n in plain.columns if n != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _piece_ids(model_bytes)
         end_times = times[np.searchsorted(keys, _END_KEY)]
         for batch in batches:
             for part in slices(batch):
                 if not part.num_rows:
                     continue
-                found = tokens_of(part.column("text"), pieces)
-                words, kind = np.unique(found.words.view(np.int64), return_inverse=True)
+                body, offsets = text_bytes(part.column("text"))
+                starts, ends, before = word_spans(body, offsets)
+                words, kind = _distinct_words(body, starts, ends)
+                words = words.view(np.int64)
                 at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
                 listed = keys[at] == words
                 value = np.where(listed, np.log10(times[at] + 0.5), 0)[kind]
                 known = (listed & (times[at] > 0))[kind]
-                upto = np.concatenate([[0], np.cumsum(value)])[found.before]
-                n_known = np.concatenate([[0], np.cumsum(known)])[found.before]
+                upto = np.concatenate([[0], np.cumsum(value)])[before]
+                n_known = np.concatenate([[0], np.cumsum(known)])[before]
                 rare = ~listed[kind]
                 lists = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(rare)])[found.before], pa.int32()),
-                    pa.array(found.words.view(np.int64)[rare]))
-                n_tokens = np.diff(found.before) + 1
-                kept = [part.column(n) for n in names if n != "text"]
+                    pa.array(np.concatenate([[0], np.cumsum(rare)])[before], pa.int32()),
+                    pa.array(words[kind[rare]]))
+                n_tokens = np.diff(before) + 1
                 yield pa.RecordBatch.from_arrays([
-                    *kept, pa.array(n_tokens), pa.array(np.diff(n_known) + (end_times > 0)),
-                    pa.array(np.diff(upto) + np.log10(end_times + 0.5) - n_tokens * scale),
-                    pa.array(score_texts(found, experts, model, pieces.begin)), lists],
-                    names=[*(n for n in names if n != "text"), "n_tokens", "n_known", "base_score", "score", "rare"])
+                    *(part.column(n) for n in kept_names), pa.array(n_tokens), pa.array(np.diff(n_known) + (end_times > 0)),
+                    pa.array(np.diff(upto) + np.log10(end_times + 0.5) - n_tokens * scale), lists],
+                    names=[*kept_names, "n_tokens", "n_known", "base_score", "rare"])
 
     zero = F.lit(0).cast("long")
     schema = plain.drop("text").select("*", zero.alias("n_tokens"), zero.alias("n_known"), F.lit(0.0).alias("base_score"),
-                                       F.lit(0.0).alias("score"), F.array(zero).alias("rare")).schema
+                                       F.array(zero).alias("rare")).schema
     scored = stored(plain.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     rare = (scored.select("row", F.explode("rare").alias("key")).join(words.select("key", "learnt"), "key")
             .groupBy("row").agg(F.sum(F.log10(F.col("learnt") + 0.5)).alias("more"), F.count_if(F.col("learnt") > 0).alias("n")))
-    return scored.join(rare, "row", "left").select(
+    scores = _text_scores(every, experts, model, pieces.begin)
+    return scored.drop("rare").join(rare, "row", "left").join(scores, "text_key").select(
         *(n for n in names if n != "text"), "n_tokens", (F.col("n_known") + F.coalesce("n", zero)).alias("n_known"),
         F.lit(learnt).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score")

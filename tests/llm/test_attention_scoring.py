@@ -78,6 +78,15 @@ def test_ids_are_those_of_each_lower_cased_word():
     assert found.ids.tolist() == [*want, pieces.end, *want]
 
 
+def test_distinct_words_are_encoded_without_a_call_for_each():
+    pieces = scoring.PieceIds(open(_model(), "rb").read())
+    body = np.frombuffer("Ümlaut the \u00a0x 😀".encode(), np.uint8)
+    starts, ends, _ = scoring.word_spans(body, np.array([0, len(body)]))
+    ids, sizes = pieces.encode(body, starts, ends)
+    want = [pieces.library.encode(w) for w in ("Ümlaut", "the", "\u00a0x", "😀")]
+    assert ids.tolist() == sum(want, []) and sizes.tolist() == [len(w) for w in want]
+
+
 def test_an_empty_table_and_one_without_learning_rows(spark):
     df = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
     got = scoring.score_documents(df, F.lit(False), _model()).collect()
