@@ -25,6 +25,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,8 @@ FREQUENT = 2.0 ** -19
 _END_KEY = 1
 _BLOCKS_AT_ONCE = 256
 _IDS_AT_ONCE = 200_000
+#: Bytes of text worked on at once; taking words apart needs over twenty times as much memory.
+_TEXT_AT_ONCE = 2_000_000
 _ADDED = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
 
@@ -308,11 +311,11 @@ class Training:
                                / (np.sqrt(self.spread[i] / (1 - 0.99 ** self.steps)) + 1e-8))
 
 
-def fit_attention(texts: DataFrame, experts: Experts, begin: int) -> Attention:
+def fit_attention(texts: DataFrame, experts: Broadcast[Experts], begin: int) -> Attention:
     """Train on every stored text: each task on its own texts, then their weights are averaged by numbers of blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        training, again = Training(experts, begin), []
+        training, again = Training(experts.value, begin), []
         for ids, first in _id_slices(batches):
             if training.steps < STEPS:
                 again.append((ids.copy(), first))
@@ -414,7 +417,7 @@ def _corpus_tokens(documents: DataFrame, learn: Column, model_bytes: bytes) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _piece_ids(model_bytes)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=_TEXT_AT_ONCE):
                 if not part.num_rows:
                     continue
                 found = tokens_of(part.column("text"), pieces)
@@ -435,13 +438,14 @@ def _corpus_tokens(documents: DataFrame, learn: Column, model_bytes: bytes) -> D
     return rows.mapInArrow(run, "key long, learnt long, seen long, ids binary, text_key binary")
 
 
-def _text_scores(texts: DataFrame, experts: Experts, model: Attention, begin: int) -> DataFrame:
+def _text_scores(texts: DataFrame, experts: Broadcast[Experts], model: Attention, begin: int) -> DataFrame:
     """The score of each distinct text, by its key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.zeros(0, np.int64)
         for batch in batches:
-            scores = [score_texts(Tokens(none, none, ids, first), experts, model, begin) for ids, first in _id_slices(iter([batch]))]
+            scores = [score_texts(Tokens(none, none, ids, first), experts.value, model, begin)
+                      for ids, first in _id_slices(iter([batch]))]
             if scores:
                 yield pa.RecordBatch.from_arrays([batch.column("text_key"), pa.array(np.concatenate(scores))],
                                                  names=["text_key", "score"])
@@ -496,7 +500,9 @@ def score_documents(documents: DataFrame, learn: Column, model_file: str) -> Dat
     every = tokens.where(F.col("ids").isNotNull())
     texts = every.where(F.col("learnt") == 1).select("ids")
     topics = fit_topics(texts, pieces.size)
-    experts = _experts(stored(_pair_counts(texts, topics, pieces.size, pieces.begin), "pair-counts"), pieces.size)
+    # Tasks share one copy of the tables; as part of their functions each worker would hold them twice.
+    experts = documents.sparkSession.sparkContext.broadcast(
+        _experts(stored(_pair_counts(texts, topics, pieces.size, pieces.begin), "pair-counts"), pieces.size))
     model = fit_attention(texts, experts, pieces.begin)
 
     learnt, distinct, seen = words.agg(F.sum("learnt"), F.count_if(F.col("learnt") > 0), F.sum("seen")).first()
@@ -510,7 +516,7 @@ def score_documents(documents: DataFrame, learn: Column, model_file: str) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end_times = times[np.searchsorted(keys, _END_KEY)]
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=_TEXT_AT_ONCE):
                 if not part.num_rows:
                     continue
                 body, offsets = text_bytes(part.column("text"))

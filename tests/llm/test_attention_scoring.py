@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from series_lens.llm import attention_scoring as scoring
@@ -109,3 +110,13 @@ def test_topics_and_attention_learn_from_every_id_of_every_text(spark):
     training.learn(ids, first)
     assert training.blocks == 50 * math.ceil(701 / scoring.BLOCK)
     assert training.steps == math.ceil(training.blocks / scoring.BATCH)
+
+
+def test_workers_get_the_probability_tables_apart_from_their_functions(spark, monkeypatch):
+    df = spark.createDataFrame([(1, "a b"), (2, "b a")], "doc_id long, text string")
+    sizes, plain = [], type(df).mapInArrow
+    monkeypatch.setattr(type(df), "mapInArrow", lambda rows, run, *rest: (
+        sizes.append(len(cloudpickle.dumps(run))), plain(rows, run, *rest))[1])
+    scoring.score_documents(df, F.lit(True), _model())
+    table = 4 * scoring.TOPICS * scoring.CLASSES ** 2
+    assert sizes and max(sizes) < table / 4
