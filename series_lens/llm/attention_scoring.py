@@ -47,6 +47,8 @@ _BLOCKS_AT_ONCE = 256
 _IDS_AT_ONCE = 200_000
 #: Bytes of text worked on at once; taking words apart needs over twenty times as much memory.
 _TEXT_AT_ONCE = 2_000_000
+#: Words whose counts a task adds up before it hands them on.
+_WORDS_AT_ONCE = 500_000
 _ADDED = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
 
@@ -414,8 +416,20 @@ def _corpus_tokens(documents: DataFrame, learn: Column, model_bytes: bytes) -> D
     """Occurrences of words in some learning documents and in some of all, and, in other rows, the ids of each
     document, with ``learnt`` 1 for learning ones."""
 
+    names = ["key", "learnt", "seen", "ids", "text_key"]
+
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        """Each word of some slices once; most of them stand in several."""
+        key, learnt, seen = np.concatenate(found, 1)
+        order = np.argsort(key)
+        key = key[order]
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        none = pa.nulls(len(first), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(key[first]), pa.array(np.add.reduceat(learnt[order], first)),
+                                           pa.array(np.add.reduceat(seen[order], first)), none, none], names=names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _piece_ids(model_bytes)
+        pieces, held, size = _piece_ids(model_bytes), [], 0
         for batch in batches:
             for part in slices(batch, limit=_TEXT_AT_ONCE):
                 if not part.num_rows:
@@ -425,14 +439,19 @@ def _corpus_tokens(documents: DataFrame, learn: Column, model_bytes: bytes) -> D
                 words, kind = found.words, found.kind
                 inside = np.repeat(learnt, np.diff(found.before))
                 texts = pa.array([found.ids[a:b].tobytes() for a, b in pairwise(found.first.tolist())], pa.binary())
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.append(words.view(np.int64), _END_KEY)),
-                    pa.array(np.append(np.bincount(kind, inside, len(words)), learnt.sum()).astype(np.int64)),
-                    pa.array(np.append(np.bincount(kind, minlength=len(words)), len(learnt)).astype(np.int64)),
-                    *[pa.nulls(len(words) + 1, pa.binary())] * 2], names=["key", "learnt", "seen", "ids", "text_key"])
+                held.append(np.stack([
+                    np.append(words.view(np.int64), _END_KEY),
+                    np.append(np.bincount(kind, inside, len(words)), learnt.sum()).astype(np.int64),
+                    np.append(np.bincount(kind, minlength=len(words)), len(learnt))]))
+                size += len(words)
+                if size > _WORDS_AT_ONCE:
+                    yield counted(held)
+                    held, size = [], 0
                 none = pa.nulls(len(texts), pa.int64())
                 yield pa.RecordBatch.from_arrays([none, pa.array(learnt.astype(np.int64)), none, texts, part.column("text_key").cast(
-                    pa.binary())], names=["key", "learnt", "seen", "ids", "text_key"])
+                    pa.binary())], names=names)
+        if held:
+            yield counted(held)
 
     rows = documents.select("text", "text_key", F.coalesce(learn, F.lit(False)).alias("learn"))
     return rows.mapInArrow(run, "key long, learnt long, seen long, ids binary, text_key binary")
